@@ -1,0 +1,22 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped to every task; about a few MB of
+# narrow dimension rows.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  Above the bound the side
+    is returned unmarked and Spark plans a shuffled join, with adaptive
+    execution still free to broadcast it if its runtime size is small.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
