@@ -233,3 +233,19 @@ def approx_balance_quantiles(spark: SparkSession, root: str, as_of=BILLING_AS_OF
     balances = outstanding_balances(spark, root, as_of)
     return profiling.approx_quantiles_long(balances, "balance", (0.5, 0.9, 0.99),
                                            value_name="balance_estimate")
+
+
+def debtor_risk_model(spark: SparkSession, root: str, as_of=BILLING_AS_OF) -> DataFrame:
+    """Risk score per member of owing money at the next run.
+
+    Trained on whether each billed member owes more than 1 at ``as_of``, then
+    applied to every member.
+    """
+    from clubtally.operators import models
+    b = _books(spark, root)
+    balances = billing.outstanding_balances(_summary(b, as_of, DEFAULT_LABELS))
+    tiers = billing.membership_tiers(b.members, b.dues, as_of)
+    features = models.member_features(b.members, b.attendance, b.charges, b.payments, tiers, as_of)
+    model = models.train_debtor_risk(features, balances)
+    return (models.score_debtor_risk(model, features)
+                  .join(balances.select("member_id", "is_debtor"), "member_id", "left"))
