@@ -91,15 +91,19 @@ def member_usage(item_totals: DataFrame, sessions: DataFrame,
 
 
 def priced_lines(members: DataFrame, attendance: DataFrame, dues: DataFrame,
-                 prices: DataFrame, charges: DataFrame, as_of,
-                 labels: BillingLabels = DEFAULT_LABELS) -> DataFrame:
+                 prices: DataFrame, charges: DataFrame | None, as_of,
+                 labels: BillingLabels = DEFAULT_LABELS,
+                 item_totals: DataFrame | None = None) -> DataFrame:
     """Tier rows x usage rows x the item's prices in that tier (a bag).
 
     ``qty_adjusted`` takes the employee's free session off practice-fee
     lines, without a floor.  Items with no price in the member's tier give
-    no line; an item with two prices in a tier gives two.
+    no line; an item with two prices in a tier gives two.  Pass
+    ``item_totals`` (as ``item_usage_totals`` returns) instead of
+    ``charges`` when the charge totals are maintained elsewhere.
     """
-    usage = member_usage(item_usage_totals(charges), session_counts(attendance), labels)
+    totals = item_usage_totals(charges) if item_totals is None else item_totals
+    usage = member_usage(totals, session_counts(attendance), labels)
     tiers = tier_rows(members, dues, as_of, labels)
     lines = (tiers.join(usage.select("member_id", "item", "qty"), "member_id")
                   .join(checked_broadcast(prices.select("item", "tier", "amount")),

@@ -57,9 +57,14 @@ def read_sheets(spark: SparkSession, root: str, with_notices: bool = False) -> S
 
 
 def load_books(sheets: Sheets) -> Books:
-    """Load all six books tables; rejected rows of every loader are unioned."""
+    """Load all six books tables; rejected rows of every loader are unioned.
+
+    The member table is checkpointed (reliably, in the checkpoint directory)
+    because every other loader checks its ids against it: the roster is
+    then read and deduplicated once instead of once per consumer.
+    """
     roster = loading.load_roster(sheets.roster)
-    members = roster.table
+    members = roster.table.checkpoint(eager=True)
     attendance = loading.unpivot_attendance(sheets.attendance_grid, members)
     dues = loading.load_dues(sheets.dues_sheet, members)
     prices = loading.load_prices(sheets.price_sheet)
