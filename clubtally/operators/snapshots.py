@@ -29,7 +29,7 @@ def merge_expense_batch(spark: SparkSession, batch: DataFrame, target: str,
     """Upsert landed expense rows into the current-state table at ``target``."""
     checkpoint_root(spark)
     incoming = type_expenses(latest_versions(batch)).withColumn("bucket", _bucket(buckets))
-    if path_exists(spark, f"{target}/_SUCCESS"):
+    if path_exists(spark, target):
         touched = incoming.select("bucket").distinct()
         stored = spark.read.parquet(target).join(F.broadcast(touched), "bucket", "left_semi")
         incoming = latest_versions(stored.unionByName(incoming).drop("bucket")) \
