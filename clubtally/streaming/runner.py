@@ -50,7 +50,9 @@ def run_file_stream(spark: SparkSession, source: str, schema: T.StructType,
     ``timeout`` seconds pass.
     """
     source = _as_stream_path(spark, source)
-    reader = spark.readStream.schema(schema).format(fmt)
+    # Landed batches may be folders of files; hidden and underscore-prefixed
+    # entries (writers' temporary files) are skipped by the file source.
+    reader = spark.readStream.schema(schema).format(fmt).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":
