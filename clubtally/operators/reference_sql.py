@@ -1,0 +1,40 @@
+"""DuckDB statements that restate what some jobs return.
+
+Each statement runs over the raw tables registered as views under their own
+names (``roster``, ``charge_sheet``, ``shared_expenses`` ...).  They are an
+independent formulation of the results, written the way a relational
+database user would, and the test suite compares the Spark jobs with them.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "sql"
+
+# Statement name -> the CTE prelude it continues.
+BOOKS_STATEMENTS = (
+    "load_roster", "unpivot_attendance", "load_dues", "load_prices", "load_charges",
+    "load_payments", "item_usage_totals", "session_counts", "paid_totals", "membership_tiers",
+    "attendance_report", "expense_detail", "account_summary",
+)
+EXPENSE_STATEMENTS = (
+    "pairwise_debts", "user_net_position", "relevant_repayments", "expense_user_shares",
+)
+
+
+def _read(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def statement(name: str) -> str:
+    """Full DuckDB statement for job ``name``."""
+    if name in BOOKS_STATEMENTS:
+        return _read("books_tables") + "\n" + _read(name)
+    if name in EXPENSE_STATEMENTS:
+        return _read("shared_expenses_current") + "\n" + _read(name)
+    raise KeyError(name)
+
+
+def statements() -> dict[str, str]:
+    return {name: statement(name) for name in BOOKS_STATEMENTS + EXPENSE_STATEMENTS}
