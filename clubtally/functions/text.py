@@ -52,8 +52,8 @@ def map_category(name, mapping: dict | None = None, default: tuple = DEFAULT_CAT
 
 def raw_cells(columns) -> Column:
     """Map of column name to raw text for the row's non-null cells."""
-    entries = F.array(*[
-        F.struct(F.lit(c).alias("key"), F.col(c).cast("string").alias("value"))
-        for c in columns
-    ])
-    return F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull()))
+    from clubtally.functions.parsing import quoted, sql_string
+    entries = ", ".join(
+        f"named_struct('key', {sql_string(c)}, 'value', CAST({quoted(c)} AS STRING))"
+        for c in columns)
+    return F.expr(f"map_from_entries(filter(array({entries}), e -> e.value IS NOT NULL))")

@@ -24,8 +24,8 @@ from clubtally.config import (
 )
 from clubtally.functions.dates import parse_service_time
 from clubtally.functions.parsing import (
-    DECIMAL_PATTERN, MONEY_PATTERN, char_length, na_to_null, normalize_birthday,
-    parse_date, parse_decimal, parse_integer,
+    DECIMAL_PATTERN, MONEY_PATTERN, char_length_sql, na_to_null, na_to_null_sql, normalize_birthday,
+    parse_date, parse_decimal, parse_integer, quoted,
 )
 from clubtally.functions.text import raw_cells
 
@@ -60,9 +60,12 @@ def _any(conds) -> Column:
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
 
 
-def _too_long(sheet: str, cols: dict[str, Column]) -> Column:
+def _too_long(sheet: str, cols) -> Column:
+    """True when any of the named text columns exceeds its declared width."""
     widths = SHEET_WIDTHS.get(sheet, {})
-    return _any([char_length(cols[c]) > w for c, w in widths.items() if c in cols])
+    tests = [f"coalesce({char_length_sql(quoted(c))} > {w}, false)"
+             for c, w in widths.items() if c in cols]
+    return F.expr(" OR ".join(tests)) if tests else F.lit(False)
 
 
 def _quarantine(df: DataFrame, sheet: str) -> DataFrame:
@@ -74,9 +77,12 @@ def _quarantine(df: DataFrame, sheet: str) -> DataFrame:
 
 def _with_raw(df: DataFrame, columns) -> DataFrame:
     """Text view of the sheet plus the raw cells kept for the quarantine."""
-    text = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
-    return text.withColumn("_cells", raw_cells(columns)).withColumn(
-        "_raw_member_id", F.col("member_id") if "member_id" in columns else F.lit(None).cast("string"))
+    types = dict(df.dtypes)
+    text = df.selectExpr(*[
+        quoted(c) if types.get(c) == "string" else f"CAST({quoted(c)} AS STRING) AS {quoted(c)}"
+        for c in columns])
+    raw_id = "member_id" if "member_id" in columns else "CAST(NULL AS STRING)"
+    return text.select("*", raw_cells(columns).alias("_cells"), F.expr(raw_id).alias("_raw_member_id"))
 
 
 def _known_members(df: DataFrame, member_col: Column, members: DataFrame) -> DataFrame:
@@ -101,13 +107,11 @@ def load_roster(sheet: DataFrame) -> Loaded:
     a member_id that still has differing rows is rejected.
     """
     df = _with_raw(sheet, ROSTER_COLUMNS)
-    text = {c: F.coalesce(na_to_null(c), F.lit("")) for c in ROSTER_COLUMNS}
-    birthday = normalize_birthday(text["birthday"], UNKNOWN_BIRTHDAY)
-    typed = df.select(
-        *[text[c].alias(c) if c != "birthday" else birthday.alias("birthday") for c in ROSTER_COLUMNS],
-        "_cells", "_raw_member_id",
-    )
-    width_cols = {c: F.col(c) for c in ROSTER_COLUMNS if c != "birthday"}
+    text = df.selectExpr(
+        *[f"coalesce({na_to_null_sql(quoted(c))}, '') AS {quoted(c)}" for c in ROSTER_COLUMNS],
+        "_cells", "_raw_member_id")
+    typed = text.withColumn("birthday", normalize_birthday("birthday", UNKNOWN_BIRTHDAY))
+    width_cols = [c for c in ROSTER_COLUMNS if c != "birthday"]
     typed = typed.withColumn("_reason", _first_reason(
         (F.col("birthday").isNull(), "bad_value"),
         (_too_long("roster", width_cols), "too_long"),
@@ -143,21 +147,18 @@ def grid_cells(grid: DataFrame, na_marks_absent: bool = True) -> DataFrame:
     ``na_marks_absent`` cells holding an NA token are dropped as absent.
     The unpivot is a narrow generator, so no data moves between tasks.
     """
-    sessions = session_columns(grid)
+    sessions = [c for c, _ in session_columns(grid)]
     if not sessions:
         schema = "member_id string, raw_member_id string, practice_date date, mark string"
         return grid.sparkSession.createDataFrame([], schema)
-    cells = F.array(*[
-        F.struct(F.lit(d).alias("practice_date"), F.col(c).cast("string").alias("mark"))
-        for c, d in sessions
-    ])
-    long = grid.select(
-        na_to_null(F.col("member_id").cast("string")).alias("member_id"),
-        F.col("member_id").cast("string").alias("raw_member_id"),
-        F.inline(cells),
-    )
+    text = grid.selectExpr(
+        "CAST(member_id AS STRING) AS raw_member_id",
+        *[f"CAST({quoted(c)} AS STRING) AS {quoted(c)}" for c in sessions])
+    long = text.unpivot(["raw_member_id"], sessions, "session", "mark")
     present = na_to_null("mark") if na_marks_absent else F.col("mark")
-    return long.where(present.isNotNull())
+    return long.where(present.isNotNull()).select(
+        na_to_null("raw_member_id").alias("member_id"), "raw_member_id",
+        F.expr("to_date(substring(session, 5), 'yyyy_MM_dd')").alias("practice_date"), "mark")
 
 
 def unpivot_attendance(grid: DataFrame, members: DataFrame) -> Loaded:
@@ -197,7 +198,7 @@ def load_dues(sheet: DataFrame, members: DataFrame) -> Loaded:
     df = _known_members(df, F.col("member_id"), members)
     df = df.withColumn("_reason", _first_reason(
         (F.col("paid_date").isNull(), "bad_value"),
-        (_too_long("dues_sheet", {"member_id": F.col("member_id")}), "too_long"),
+        (_too_long("dues_sheet", ["member_id"]), "too_long"),
         (~F.col("_known"), "orphan"),
     ))
     dues = df.where(F.col("_reason").isNull()).select("member_id", "paid_date").distinct()
@@ -216,7 +217,7 @@ def load_prices(sheet: DataFrame) -> Loaded:
         (F.col("_amount_text").isNotNull() & F.col("amount").isNull(), "bad_value"),
         (F.col("item").isNull() | F.col("_amount_text").isNull() | F.col("tier").isNull(),
          "missing_required"),
-        (_too_long("price_sheet", {"item": F.col("item"), "tier": F.col("tier")}), "too_long"),
+        (_too_long("price_sheet", ["item", "tier"]), "too_long"),
     ))
     prices = df.where(F.col("_reason").isNull()).select("item", "amount", "tier").distinct()
     return Loaded(prices, _quarantine(df.where(F.col("_reason").isNotNull()), "price_sheet"))
@@ -236,8 +237,7 @@ def load_charges(sheet: DataFrame, members: DataFrame) -> Loaded:
     df = df.withColumn("_reason", _first_reason(
         ((F.col("_qty_text").isNotNull() & F.col("qty").isNull())
          | (F.col("_date_text").isNotNull() & F.col("update_date").isNull()), "bad_value"),
-        (_too_long("charge_sheet", {c: F.col(c) for c in ("local_name", "member_id", "item")}),
-         "too_long"),
+        (_too_long("charge_sheet", ["local_name", "member_id", "item"]), "too_long"),
         (F.col("member_id").isNotNull() & ~F.col("_known"), "orphan"),
     ))
     charges = df.where(F.col("_reason").isNull()).select(*cols)
@@ -258,8 +258,7 @@ def load_payments(sheet: DataFrame, members: DataFrame) -> Loaded:
     df = df.withColumn("_reason", _first_reason(
         ((F.col("_amount_text").isNotNull() & F.col("paid_amount").isNull())
          | (F.col("_date_text").isNotNull() & F.col("payment_date").isNull()), "bad_value"),
-        (_too_long("payment_sheet", {c: F.col(c) for c in ("member_id", "description")}),
-         "too_long"),
+        (_too_long("payment_sheet", ["member_id", "description"]), "too_long"),
         (F.col("member_id").isNotNull() & ~F.col("_known"), "orphan"),
     ))
     payments = df.where(F.col("_reason").isNull()).select(*cols)
