@@ -33,11 +33,13 @@ def train_category_classifier(expenses: DataFrame, max_iter: int = 50,
                               reg: float = 0.01) -> PipelineModel:
     """Multinomial logistic regression over description words and log cost.
 
-    Trains on expenses whose category name is present.
+    Trains on expenses whose category name is present.  The returned model
+    needs no label column, so it scores expenses with missing or unknown
+    categories too.
     """
     labelled = _expense_features(expenses).where(F.col("category_name").isNotNull())
+    indexer = StringIndexer(inputCol="category_name", outputCol="label").fit(labelled)
     stages = [
-        StringIndexer(inputCol="category_name", outputCol="label", handleInvalid="skip"),
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[\s\p{Punct}]+",
                        minTokenLength=1),
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=TEXT_FEATURES),
@@ -45,20 +47,28 @@ def train_category_classifier(expenses: DataFrame, max_iter: int = 50,
         VectorAssembler(inputCols=["_tfidf", "_log_cost"], outputCol="features"),
         LogisticRegression(maxIter=max_iter, regParam=reg, family="multinomial"),
     ]
-    model = Pipeline(stages=stages).fit(labelled)
-    labels = model.stages[0].labelsArray[0]
+    model = Pipeline(stages=stages).fit(indexer.transform(labelled))
     return PipelineModel(stages=model.stages + [
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)])
+        IndexToString(inputCol="prediction", outputCol="predicted_category",
+                      labels=indexer.labelsArray[0])])
 
 
 def predict_categories(model: PipelineModel, expenses: DataFrame,
                        mapping: dict | None = None) -> DataFrame:
-    """Prediction per expense, and the category to book: known names win."""
+    """Prediction per expense, and the category name to book.
+
+    A name the bookkeeping mapping knows is kept; a name that differs from a
+    known one only by case or surrounding spaces takes that known name; a
+    missing or unknown name takes the prediction.
+    """
     known = list((CATEGORY_MAP if mapping is None else mapping).keys())
     scored = model.transform(_expense_features(expenses))
     confidence = F.array_max(vector_to_array("probability"))
     name = F.col("category_name")
-    filled = F.when(name.isNotNull() & name.isin(*known), name).otherwise(F.col("predicted_category"))
+    folded = F.create_map(*[x for k in known for x in (F.lit(k.strip().lower()), F.lit(k))])
+    near = F.try_element_at(folded, F.when(name.isNotNull(), F.lower(F.trim(name))))
+    filled = (F.when(name.isin(*known), name)
+               .otherwise(F.coalesce(near, F.col("predicted_category"))))
     return scored.select("expense_id", "category_name", "predicted_category",
                          confidence.alias("confidence"), filled.alias("filled_category"))
 
@@ -73,7 +83,8 @@ RISK_FEATURES = ("sessions", "usage_lines", "usage_qty", "n_payments", "paid_tot
 
 
 def member_features(members: DataFrame, attendance: DataFrame, charges: DataFrame,
-                    payments: DataFrame, tiers: DataFrame, as_of) -> DataFrame:
+                    payments: DataFrame, tiers: DataFrame, as_of,
+                    member_label: str = "社員") -> DataFrame:
     """One feature row per member, built from per-member aggregates."""
     sessions = attendance.groupBy("member_id").agg(F.count("*").alias("sessions"))
     usage = (charges.where(F.col("member_id").isNotNull()).groupBy("member_id")
@@ -93,7 +104,7 @@ def member_features(members: DataFrame, attendance: DataFrame, charges: DataFram
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
           for c in ("sessions", "usage_lines", "usage_qty", "n_payments", "paid_total")],
         (F.col("is_employee") == "1").cast("double").alias("is_employee_flag"),
-        (F.col("tier").isNotNull() & (F.col("tier") == F.lit("社員"))).cast("double")
+        (F.col("tier").isNotNull() & (F.col("tier") == F.lit(member_label))).cast("double")
          .alias("is_member_flag"),
         F.coalesce(since, F.lit(3650.0)).alias("days_since_payment"),
     )

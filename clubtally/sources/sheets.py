@@ -70,7 +70,10 @@ def spread_scan(df: DataFrame, input_bytes: int) -> DataFrame:
     spark = df.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
     if input_bytes >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+        # Hash on the row's position in the scan: deterministic under task
+        # retries (unlike a round-robin split, which must sort every row
+        # first to stay deterministic).
+        return df.repartition(parallelism, F.monotonically_increasing_id())
     return df
 
 
