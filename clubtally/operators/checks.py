@@ -38,6 +38,19 @@ def _text(c):
     return F.col(c).cast("string")
 
 
+def key_repeats(df: DataFrame, key) -> DataFrame:
+    """Values of a simple or composite key held by two or more rows."""
+    key = [key] if isinstance(key, str) else list(key)
+    return (df.where(" AND ".join(f"`{k}` IS NOT NULL" for k in key))
+              .groupBy(*key).agg(F.count("*").alias("n")).where(F.col("n") >= 2))
+
+
+def orphan_rows(child: DataFrame, parent: DataFrame, key: str = "member_id") -> DataFrame:
+    """Rows of ``child`` whose non-null key is missing from ``parent``."""
+    keys = parent.select(key).where(F.col(key).isNotNull()).distinct()
+    return child.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
+
+
 def duplicate_keys(roster: DataFrame, grid: DataFrame, dues: DataFrame,
                    prices: DataFrame) -> DataFrame:
     """Keys held by two or more rows of the roster, grid, dues and price sheets.

@@ -147,11 +147,19 @@ def ledger_layout(shares: DataFrame, settings: LedgerSettings = DEFAULT_LEDGER,
 
 
 def monthly_ledger(expenses: DataFrame, users: DataFrame, as_of, user_id=None,
-                   settings: LedgerSettings = DEFAULT_LEDGER) -> DataFrame:
-    """Ledger rows of one user (or all users) for the month ending ``as_of``."""
+                   settings: LedgerSettings = DEFAULT_LEDGER, limit: int | None = None) -> DataFrame:
+    """Ledger rows of one user (or all users) for the month ending ``as_of``.
+
+    With ``limit``, each user's ledger covers only their ``limit`` newest
+    expenses of the month (as a capped fetch from the service would).
+    """
     start, end = trailing_month_bounds(as_of)
     window = in_window(expenses, start, end)
-    return ledger_layout(named_shares(window, users, user_id), settings)
+    shares = named_shares(window, users, user_id)
+    if limit is not None:
+        capped = capped_latest_expenses(window, as_of, limit).select("user_id", "expense_id")
+        shares = shares.join(capped, ["expense_id", "user_id"], "left_semi")
+    return ledger_layout(shares, settings)
 
 
 def month_ends(first: str, last: str) -> list[dt.date]:

@@ -178,3 +178,8 @@ def test_stale_months_use_utc_instants(spark):
     raw = expense_frame(spark, updated_at=on_time)
     months = {r.month: r.late_versions for r in ledger.stale_ledger_months(raw).collect()}
     assert months == {dt.date(2023, 6, 1): 1}
+
+
+def test_ledger_limit_keeps_each_users_newest(spark):
+    capped = ledger.monthly_ledger(_expenses(spark), users_frame(spark), AS_OF, user_id=1, limit=2)
+    assert sorted(r.expense_id for r in capped.collect()) == [8, 10]

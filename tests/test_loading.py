@@ -132,3 +132,27 @@ def test_announcements_keep_text_and_parse_dates(spark):
     rows = loading.load_announcements(board).orderBy("seq").collect()
     assert rows[0].date == dt.date(2024, 1, 5) and rows[0].text == "  padded \n text "
     assert rows[1].date is None and rows[2].date is None
+
+
+def test_csv_exports_load_like_parquet(spark, scratch):
+    from clubtally.plans.books import load_books, read_sheets
+    from tests.sheets import club_sheets as sheets_of, write_sheets
+    parquet_root, csv_root = f"{scratch}/pq", f"{scratch}/csv"
+    sheets = sheets_of(spark)
+    write_sheets(sheets, parquet_root)
+    for name in ("roster", "attendance_grid", "dues_sheet", "price_sheet", "charge_sheet",
+                 "payment_sheet"):
+        (getattr(sheets, name).coalesce(1).write.options(header="true", escape='"')
+            .csv(f"{csv_root}/{name}.csv"))
+    from_parquet = load_books(read_sheets(spark, parquet_root))
+    from_csv = load_books(read_sheets(spark, csv_root))
+    for name in ("members", "attendance", "dues", "prices", "charges", "payments"):
+        assert sorted(from_csv.table(name).collect()) == sorted(from_parquet.table(name).collect())
+
+
+def test_generic_key_and_reference_checks(spark):
+    from clubtally.operators.checks import key_repeats, orphan_rows
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3)], "k string, v int")
+    assert [(r.k, r.n) for r in key_repeats(df, "k").collect()] == [("a", 2)]
+    parent = spark.createDataFrame([("a",)], "k string")
+    assert [r.k for r in orphan_rows(df, parent, "k").collect()] == ["b"]
