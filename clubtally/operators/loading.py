@@ -5,7 +5,9 @@ rejects, in the quarantine layout ``(sheet, reason, member_id, cells)``.
 A rejected row carries the first reason that applies, in the order
 ``bad_value``, ``missing_required``, ``too_long``, ``orphan``,
 ``duplicate_key``.  Nothing is collected to the driver: both outputs are
-lazy plans over the same scan.
+lazy plans over the same scan.  A job that needs both can pass
+``materialize`` (for example a reliable checkpoint) so that the sheet is
+parsed and checked once and both outputs read the flagged rows.
 """
 
 from __future__ import annotations
@@ -47,6 +49,10 @@ class Loaded:
     rejected: DataFrame
 
 
+def _same(df: DataFrame) -> DataFrame:
+    return df
+
+
 def _first_reason(*rules: tuple[Column, str]) -> Column:
     expr = None
     for cond, reason in rules:
@@ -161,7 +167,7 @@ def grid_cells(grid: DataFrame, na_marks_absent: bool = True) -> DataFrame:
         F.expr("to_date(substring(session, 5), 'yyyy_MM_dd')").alias("practice_date"), "mark")
 
 
-def unpivot_attendance(grid: DataFrame, members: DataFrame) -> Loaded:
+def unpivot_attendance(grid: DataFrame, members: DataFrame, materialize=_same) -> Loaded:
     """Wide attendance grid to ``attendance(member_id, practice_date)``.
 
     Any mark that is not an NA token counts as present.  Rows without a
@@ -169,7 +175,7 @@ def unpivot_attendance(grid: DataFrame, members: DataFrame) -> Loaded:
     pairs count once.
     """
     cells = grid_cells(grid).where(F.col("member_id").isNotNull())
-    flagged = _known_members(cells, F.col("member_id"), members)
+    flagged = materialize(_known_members(cells, F.col("member_id"), members))
     attendance = (flagged.where(F.col("_known"))
                          .select("member_id", "practice_date").distinct())
     orphans = flagged.where(~F.col("_known")).select(
@@ -183,7 +189,7 @@ def unpivot_attendance(grid: DataFrame, members: DataFrame) -> Loaded:
     return Loaded(attendance, orphans)
 
 
-def load_dues(sheet: DataFrame, members: DataFrame) -> Loaded:
+def load_dues(sheet: DataFrame, members: DataFrame, materialize=_same) -> Loaded:
     """Dues sheet to ``dues(member_id, paid_date)``, one row per pair.
 
     Rows with a null cell are dropped silently; a bad date, an overlong id
@@ -201,11 +207,12 @@ def load_dues(sheet: DataFrame, members: DataFrame) -> Loaded:
         (_too_long("dues_sheet", ["member_id"]), "too_long"),
         (~F.col("_known"), "orphan"),
     ))
+    df = materialize(df)
     dues = df.where(F.col("_reason").isNull()).select("member_id", "paid_date").distinct()
     return Loaded(dues, _quarantine(df.where(F.col("_reason").isNotNull()), "dues_sheet"))
 
 
-def load_prices(sheet: DataFrame) -> Loaded:
+def load_prices(sheet: DataFrame, materialize=_same) -> Loaded:
     """Price sheet to ``prices(item, amount, tier)``; text kept exactly."""
     df = _with_raw(sheet, ("item", "amount", "tier"))
     df = df.select(
@@ -219,11 +226,12 @@ def load_prices(sheet: DataFrame) -> Loaded:
          "missing_required"),
         (_too_long("price_sheet", ["item", "tier"]), "too_long"),
     ))
+    df = materialize(df)
     prices = df.where(F.col("_reason").isNull()).select("item", "amount", "tier").distinct()
     return Loaded(prices, _quarantine(df.where(F.col("_reason").isNotNull()), "price_sheet"))
 
 
-def load_charges(sheet: DataFrame, members: DataFrame) -> Loaded:
+def load_charges(sheet: DataFrame, members: DataFrame, materialize=_same) -> Loaded:
     """Charge sheet to ``charges``; every kept row is a separate charge."""
     cols = ("local_name", "member_id", "item", "qty", "update_date")
     df = _with_raw(sheet, cols)
@@ -240,11 +248,12 @@ def load_charges(sheet: DataFrame, members: DataFrame) -> Loaded:
         (_too_long("charge_sheet", ["local_name", "member_id", "item"]), "too_long"),
         (F.col("member_id").isNotNull() & ~F.col("_known"), "orphan"),
     ))
+    df = materialize(df)
     charges = df.where(F.col("_reason").isNull()).select(*cols)
     return Loaded(charges, _quarantine(df.where(F.col("_reason").isNotNull()), "charge_sheet"))
 
 
-def load_payments(sheet: DataFrame, members: DataFrame) -> Loaded:
+def load_payments(sheet: DataFrame, members: DataFrame, materialize=_same) -> Loaded:
     """Payment sheet to ``payments``; repeats and id-less payments are kept."""
     cols = ("member_id", "description", "paid_amount", "payment_date")
     df = _with_raw(sheet, cols)
@@ -261,6 +270,7 @@ def load_payments(sheet: DataFrame, members: DataFrame) -> Loaded:
         (_too_long("payment_sheet", ["member_id", "description"]), "too_long"),
         (F.col("member_id").isNotNull() & ~F.col("_known"), "orphan"),
     ))
+    df = materialize(df)
     payments = df.where(F.col("_reason").isNull()).select(*cols)
     return Loaded(payments, _quarantine(df.where(F.col("_reason").isNotNull()), "payment_sheet"))
 

@@ -56,20 +56,23 @@ def read_sheets(spark: SparkSession, root: str, with_notices: bool = False) -> S
     return Sheets(**{n: read_sheet(spark, root, n) for n in names})
 
 
-def load_books(sheets: Sheets) -> Books:
+def load_books(sheets: Sheets, materialize=None) -> Books:
     """Load all six books tables; rejected rows of every loader are unioned.
 
     The member table is checkpointed (reliably, in the checkpoint directory)
     because every other loader checks its ids against it: the roster is
     then read and deduplicated once instead of once per consumer.
+    ``materialize`` is applied to each loader's flagged rows (see
+    ``operators.loading``) when both tables and rejects are needed.
     """
+    hook = {} if materialize is None else {"materialize": materialize}
     roster = loading.load_roster(sheets.roster)
     members = roster.table.checkpoint(eager=True)
-    attendance = loading.unpivot_attendance(sheets.attendance_grid, members)
-    dues = loading.load_dues(sheets.dues_sheet, members)
-    prices = loading.load_prices(sheets.price_sheet)
-    charges = loading.load_charges(sheets.charge_sheet, members)
-    payments = loading.load_payments(sheets.payment_sheet, members)
+    attendance = loading.unpivot_attendance(sheets.attendance_grid, members, **hook)
+    dues = loading.load_dues(sheets.dues_sheet, members, **hook)
+    prices = loading.load_prices(sheets.price_sheet, **hook)
+    charges = loading.load_charges(sheets.charge_sheet, members, **hook)
+    payments = loading.load_payments(sheets.payment_sheet, members, **hook)
     quarantine = roster.rejected
     for part in (attendance, dues, prices, charges, payments):
         quarantine = quarantine.unionByName(part.rejected)
