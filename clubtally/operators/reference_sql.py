@@ -16,10 +16,17 @@ SQL_DIR = Path(__file__).parent / "sql"
 BOOKS_STATEMENTS = (
     "load_roster", "unpivot_attendance", "load_dues", "load_prices", "load_charges",
     "load_payments", "item_usage_totals", "session_counts", "paid_totals", "membership_tiers",
-    "attendance_report", "expense_detail", "account_summary",
+    "attendance_report", "expense_detail", "account_summary", "session_headcounts",
+    "repeated_charge_rows", "lapsed_members", "multi_dues_members", "ambiguous_prices",
+)
+CHECK_STATEMENTS = (
+    "duplicate_keys", "orphan_member_refs", "overlong_values", "uncastable_values",
+    "missing_required_values", "unusual_attendance_marks",
 )
 EXPENSE_STATEMENTS = (
     "pairwise_debts", "user_net_position", "relevant_repayments", "expense_user_shares",
+    "unmapped_categories", "trailing_month_expenses", "capped_latest_expenses",
+    "stale_ledger_months",
 )
 
 
@@ -31,10 +38,13 @@ def statement(name: str) -> str:
     """Full DuckDB statement for job ``name``."""
     if name in BOOKS_STATEMENTS:
         return _read("books_tables") + "\n" + _read(name)
+    if name in CHECK_STATEMENTS:
+        return _read("raw_cells") + "\n" + _read(name)
     if name in EXPENSE_STATEMENTS:
         return _read("shared_expenses_current") + "\n" + _read(name)
     raise KeyError(name)
 
 
 def statements() -> dict[str, str]:
-    return {name: statement(name) for name in BOOKS_STATEMENTS + EXPENSE_STATEMENTS}
+    names = BOOKS_STATEMENTS + CHECK_STATEMENTS + EXPENSE_STATEMENTS
+    return {name: statement(name) for name in names}
