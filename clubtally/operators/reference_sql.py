@@ -18,6 +18,10 @@ BOOKS_STATEMENTS = (
     "load_payments", "item_usage_totals", "session_counts", "paid_totals", "membership_tiers",
     "attendance_report", "expense_detail", "account_summary", "session_headcounts",
     "repeated_charge_rows", "lapsed_members", "multi_dues_members", "ambiguous_prices",
+    "negative_practice_lines", "unpriced_charge_lines", "member_usage",
+)
+BALANCE_STATEMENTS = (
+    "outstanding_balances", "debtor_reminder_lines", "paid_but_unbilled",
 )
 CHECK_STATEMENTS = (
     "duplicate_keys", "orphan_member_refs", "overlong_values", "uncastable_values",
@@ -28,6 +32,11 @@ EXPENSE_STATEMENTS = (
     "unmapped_categories", "trailing_month_expenses", "capped_latest_expenses",
     "stale_ledger_months",
 )
+LEDGER_STATEMENTS = (
+    "all_users_ledger", "monthly_ledger_export", "ledger_backfill", "monthly_category_spend",
+    "share_sum_mismatch",
+)
+NOTICE_STATEMENTS = ("daily_announcement_digest", "load_announcements")
 
 
 def _read(name: str) -> str:
@@ -38,6 +47,12 @@ def statement(name: str) -> str:
     """Full DuckDB statement for job ``name``."""
     if name in BOOKS_STATEMENTS:
         return _read("books_tables") + "\n" + _read(name)
+    if name in BALANCE_STATEMENTS:
+        return _read("books_tables") + "\n" + _read("sum_report") + "\n" + _read(name)
+    if name in LEDGER_STATEMENTS:
+        return "\n".join([_read("shared_expenses_current"), _read("ledger_rows"), _read(name)])
+    if name in NOTICE_STATEMENTS:
+        return "WITH unused AS (SELECT 1)\n" + _read(name)
     if name in CHECK_STATEMENTS:
         return _read("raw_cells") + "\n" + _read(name)
     if name in EXPENSE_STATEMENTS:
@@ -46,5 +61,6 @@ def statement(name: str) -> str:
 
 
 def statements() -> dict[str, str]:
-    names = BOOKS_STATEMENTS + CHECK_STATEMENTS + EXPENSE_STATEMENTS
+    names = (BOOKS_STATEMENTS + BALANCE_STATEMENTS + CHECK_STATEMENTS + EXPENSE_STATEMENTS
+             + LEDGER_STATEMENTS + NOTICE_STATEMENTS)
     return {name: statement(name) for name in names}

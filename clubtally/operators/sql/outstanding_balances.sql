@@ -1,0 +1,12 @@
+-- Balance per billed member for 2024-12-10, rounded half to even.
+, summary AS (
+    SELECT ma.member_id, ma.display_name, ma.total_amount,
+           CAST(sum(p.paid_amount) AS DECIMAL(18, 2)) AS paid_amount
+    FROM sum_report ma LEFT JOIN payments p ON ma.member_id = p.member_id
+    GROUP BY ma.member_id, ma.local_name, ma.display_name, ma.is_employee, ma.tier, ma.total_amount
+)
+SELECT member_id, display_name,
+       CAST(total_amount - coalesce(paid_amount, 0) AS DECIMAL(38, 12)) AS balance,
+       CAST(round_even(total_amount - coalesce(paid_amount, 0), 0) AS BIGINT) AS rounded,
+       total_amount - coalesce(paid_amount, 0) > 1 AS is_debtor
+FROM summary

@@ -1,0 +1,15 @@
+-- Billed total per member and dues row for 2024-12-10 (shared by the balance statements).
+, sum_report AS (
+    SELECT c.member_id, c.local_name, c.display_name, c.is_employee,
+        CASE WHEN m.paid_date IS NOT NULL AND year(m.paid_date) = 2024 THEN '社員'
+             WHEN m.paid_date IS NULL THEN '非社員' END AS tier,
+        CAST(sum(CASE WHEN c.is_employee = '1' AND i.item = '練習費' THEN (es.qty - 1) * i.amount
+                      ELSE es.qty * i.amount END) AS DECIMAL(24, 12)) AS total_amount
+    FROM members c
+    LEFT JOIN dues m ON c.member_id = m.member_id
+    LEFT JOIN usage es ON c.member_id = es.member_id
+    LEFT JOIN prices i ON es.item = i.item
+    WHERE (m.paid_date IS NOT NULL AND year(m.paid_date) = 2024 AND i.tier = '社員')
+       OR (m.paid_date IS NULL AND i.tier = '非社員')
+    GROUP BY c.member_id, c.local_name, c.display_name, c.is_employee, m.paid_date
+)
