@@ -304,7 +304,12 @@ def latest_versions(raw: DataFrame) -> DataFrame:
 
 
 def type_expenses(rows: DataFrame) -> DataFrame:
-    """Typed view of landed expense rows (amounts, time, category)."""
+    """Typed view of landed expense rows (amounts, time, category).
+
+    Only the columns present in ``rows`` are typed, so a job that needs a
+    few fields can narrow the scan before the newest version is chosen.
+    """
+    present = set(rows.columns)
     repayments = F.transform(
         F.coalesce(F.col("repayments"), F.array()),
         lambda r: F.struct(
@@ -313,18 +318,27 @@ def type_expenses(rows: DataFrame) -> DataFrame:
             parse_decimal(r["amount"].cast("string"), MONEY_TYPE, DECIMAL_PATTERN).alias("amount"),
         ),
     ).cast(REPAYMENT_TYPE)
-    return rows.select(
-        F.col("expense_id").cast("bigint").alias("expense_id"),
-        F.col("description"),
-        parse_decimal(F.col("cost").cast("string"), MONEY_TYPE, DECIMAL_PATTERN).alias("cost"),
-        F.col("cost").cast("string").alias("cost_text"),
-        parse_service_time("date").alias("expense_time"),
-        F.col("category.name").alias("category_name"),
-        repayments.alias("repayments"),
-        F.col("updated_at"),
-    )
-
-
-def load_shared_expenses(raw: DataFrame) -> DataFrame:
-    """Landed expenses to one typed current row per expense_id."""
+    typed = [
+        ("expense_id", F.col("expense_id").cast("bigint")),
+        ("description", F.col("description")),
+        ("cost", parse_decimal("cost", MONEY_TYPE, DECIMAL_PATTERN)),
+        ("cost_text", F.col("cost").cast("string")),
+        ("expense_time", parse_service_time("date")),
+        ("category_name", F.col("category.name")),
+        ("repayments", repayments),
+        ("updated_at", F.col("updated_at")),
+    ]
+    source = {"cost_text": "cost", "expense_time": "date", "category_name": "category"}
+    return rows.select(*[expr.alias(name) for name, expr in typed
+                         if source.get(name, name) in present])
+
+
+def load_shared_expenses(raw: DataFrame, fields=None) -> DataFrame:
+    """Landed expenses to one typed current row per expense_id.
+
+    ``fields`` names the landed columns a job needs (besides the key and
+    ``updated_at``); the scan then reads only those.
+    """
+    if fields is not None:
+        raw = raw.select("expense_id", "updated_at", *fields)
     return type_expenses(latest_versions(raw))

@@ -24,9 +24,9 @@ def landed_expenses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "shared_expenses")
 
 
-def load_shared_expenses(spark: SparkSession, root: str) -> DataFrame:
-    """Current typed row of every expense."""
-    return loading.load_shared_expenses(landed_expenses(spark, root))
+def load_shared_expenses(spark: SparkSession, root: str, fields=None) -> DataFrame:
+    """Current typed row of every expense (optionally only some fields)."""
+    return loading.load_shared_expenses(landed_expenses(spark, root), fields)
 
 
 def users(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +34,7 @@ def users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trailing_month_expenses(spark: SparkSession, root: str, as_of=WINDOW_AS_OF) -> DataFrame:
-    return ledger.trailing_month_expenses(load_shared_expenses(spark, root), as_of)
+    return ledger.trailing_month_expenses(load_shared_expenses(spark, root, ["date"]), as_of)
 
 
 def relevant_repayments(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +47,8 @@ def expense_user_shares(spark: SparkSession, root: str) -> DataFrame:
 
 def capped_latest_expenses(spark: SparkSession, root: str, as_of=LEDGER_AS_OF,
                            n: int = 60) -> DataFrame:
-    return ledger.capped_latest_expenses(load_shared_expenses(spark, root), as_of, n)
+    expenses = load_shared_expenses(spark, root, ["date", "repayments"])
+    return ledger.capped_latest_expenses(expenses, as_of, n)
 
 
 def monthly_ledger_export(spark: SparkSession, root: str, as_of=LEDGER_AS_OF,
@@ -77,7 +78,7 @@ def monthly_category_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmapped_categories(spark: SparkSession, root: str) -> DataFrame:
-    return ledger.unmapped_categories(load_shared_expenses(spark, root))
+    return ledger.unmapped_categories(load_shared_expenses(spark, root, ["category"]))
 
 
 def stale_ledger_months(spark: SparkSession, root: str) -> DataFrame:
@@ -89,25 +90,25 @@ def share_sum_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pairwise_debts(spark: SparkSession, root: str) -> DataFrame:
-    return settlement.pairwise_debts(load_shared_expenses(spark, root))
+    return settlement.pairwise_debts(load_shared_expenses(spark, root, ["repayments"]))
 
 
 def user_net_position(spark: SparkSession, root: str) -> DataFrame:
-    return settlement.user_net_position(load_shared_expenses(spark, root))
+    return settlement.user_net_position(load_shared_expenses(spark, root, ["repayments"]))
 
 
 def expense_groups(spark: SparkSession, root: str) -> DataFrame:
-    return settlement.expense_groups(load_shared_expenses(spark, root))
+    return settlement.expense_groups(load_shared_expenses(spark, root, ["repayments"]))
 
 
 def settle_up_plan(spark: SparkSession, root: str) -> DataFrame:
-    expenses = load_shared_expenses(spark, root)
+    expenses = load_shared_expenses(spark, root, ["repayments"]).checkpoint(eager=True)
     return settlement.settle_up_plan(settlement.user_net_position(expenses),
                                      settlement.expense_groups(expenses))
 
 
 def approx_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    expenses = load_shared_expenses(spark, root).where("cost IS NOT NULL")
+    expenses = load_shared_expenses(spark, root, ["cost", "category"]).where("cost IS NOT NULL")
     return profiling.approx_grouped_quantiles(expenses, "category_name", "cost")
 
 
