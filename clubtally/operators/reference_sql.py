@@ -18,7 +18,7 @@ BOOKS_STATEMENTS = (
     "load_payments", "item_usage_totals", "session_counts", "paid_totals", "membership_tiers",
     "attendance_report", "expense_detail", "account_summary", "session_headcounts",
     "repeated_charge_rows", "lapsed_members", "multi_dues_members", "ambiguous_prices",
-    "negative_practice_lines", "unpriced_charge_lines", "member_usage",
+    "negative_practice_lines", "unpriced_charge_lines", "member_usage", "quarantine_sheet_rows",
 )
 BALANCE_STATEMENTS = (
     "outstanding_balances", "debtor_reminder_lines", "paid_but_unbilled",
