@@ -1,0 +1,31 @@
+-- One outbox message per 2024 tier, with the default footer.
+, summary AS (
+    SELECT ma.member_id, ma.display_name, ma.tier, ma.total_amount,
+           CAST(sum(p.paid_amount) AS DECIMAL(18, 2)) AS paid_amount
+    FROM sum_report ma LEFT JOIN payments p ON ma.member_id = p.member_id
+    GROUP BY ma.member_id, ma.local_name, ma.display_name, ma.is_employee, ma.tier, ma.total_amount
+),
+folded AS (
+    SELECT tier, count(line) AS debtors, coalesce(string_agg(line, chr(10) ORDER BY line), '') AS body
+    FROM (SELECT tier, CASE WHEN total_amount - coalesce(paid_amount, 0) > 1 THEN
+                 '*' || display_name || '* 須繳納 $' || CAST(CAST(round_even(
+                     total_amount - coalesce(paid_amount, 0), 0) AS BIGINT) AS VARCHAR) END AS line
+          FROM summary)
+    GROUP BY tier
+),
+notices AS (
+    SELECT coalesce(string_agg(text, chr(10) ORDER BY seq), '') AS announce
+    FROM notice_board
+    WHERE text IS NOT NULL AND regexp_matches(date, '^\s*\d{4}[-/]\d{1,2}[-/]\d{1,2}\s*$')
+      AND try_cast(replace(trim(date), '/', '-') AS DATE) = DATE '2024-12-10'
+),
+message AS (
+    SELECT tier, CASE WHEN debtors >= 2 THEN 'reminder' WHEN announce <> '' THEN 'announcement' END AS kind,
+        CASE WHEN debtors >= 2 THEN
+                 '早安，' || chr(10) || '以下名單有未結清帳款：' || chr(10) || chr(10) || body
+                 || chr(10) || chr(10) || '詳細帳目請查看帳務報表。' || chr(10) || chr(10) || '請轉帳至社團帳戶。'
+                 || CASE WHEN announce <> '' THEN '`今日公告事項：` ' || chr(10) || announce ELSE '' END
+             WHEN announce <> '' THEN '`今日公告事項：` ' || chr(10) || ' ' || announce END AS text
+    FROM folded, notices
+)
+SELECT tier, kind, text, to_json({'text': text}) AS payload FROM message WHERE kind IS NOT NULL

@@ -19,9 +19,11 @@ BOOKS_STATEMENTS = (
     "attendance_report", "expense_detail", "account_summary", "session_headcounts",
     "repeated_charge_rows", "lapsed_members", "multi_dues_members", "ambiguous_prices",
     "negative_practice_lines", "unpriced_charge_lines", "member_usage", "quarantine_sheet_rows",
+    "priced_lines",
 )
 BALANCE_STATEMENTS = (
     "outstanding_balances", "debtor_reminder_lines", "paid_but_unbilled",
+    "detail_summary_mismatch", "reminder_digest", "digest_by_tier",
 )
 CHECK_STATEMENTS = (
     "duplicate_keys", "orphan_member_refs", "overlong_values", "uncastable_values",
@@ -30,7 +32,7 @@ CHECK_STATEMENTS = (
 EXPENSE_STATEMENTS = (
     "pairwise_debts", "user_net_position", "relevant_repayments", "expense_user_shares",
     "unmapped_categories", "trailing_month_expenses", "capped_latest_expenses",
-    "stale_ledger_months",
+    "stale_ledger_months", "load_shared_expenses",
 )
 LEDGER_STATEMENTS = (
     "all_users_ledger", "monthly_ledger_export", "ledger_backfill", "monthly_category_spend",
