@@ -130,3 +130,29 @@ def output_root(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.clubtally.outputDir", None)
     return path.rstrip("/") if path else checkpoint_root(spark) + "/clubtally-output"
+
+
+# Session settings these jobs rely on at scale: adaptive execution (runtime
+# join choice, partition coalescing, skewed-partition splitting) and removal
+# of reliable checkpoints once their DataFrames are garbage collected.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def session_builder(app_name: str = "clubtally", shuffle_partitions: int | None = None):
+    """A ``SparkSession.builder`` with the settings above.
+
+    ``shuffle_partitions`` should grow with the data (thousands for tens of
+    terabytes); adaptive execution coalesces small ones at run time.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in RECOMMENDED_SETTINGS.items():
+        builder = builder.config(key, value)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder

@@ -254,3 +254,16 @@ def repeated_charge_rows(charges: DataFrame) -> DataFrame:
     cols = ("local_name", "member_id", "item", "qty", "update_date")
     return (charges.groupBy(*cols).agg(F.count("*").alias("copies"))
                    .where(F.col("copies") >= 2))
+
+
+def payments_by_month(payments: DataFrame) -> DataFrame:
+    """Money received per calendar month: payments, amount and paying members.
+
+    Payments without a date are left out; payments without a member count
+    towards the amount but not towards the paying members.
+    """
+    dated = payments.where(F.col("payment_date").isNotNull())
+    return (dated.groupBy(F.trunc("payment_date", "month").alias("month"))
+                 .agg(F.count("*").alias("n_payments"),
+                      F.sum("paid_amount").cast("decimal(28,2)").alias("received"),
+                      F.count_distinct("member_id").alias("paying_members")))

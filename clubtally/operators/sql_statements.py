@@ -19,7 +19,7 @@ BOOKS_STATEMENTS = (
     "attendance_report", "expense_detail", "account_summary", "session_headcounts",
     "repeated_charge_rows", "lapsed_members", "multi_dues_members", "ambiguous_prices",
     "negative_practice_lines", "unpriced_charge_lines", "member_usage", "quarantine_sheet_rows",
-    "priced_lines",
+    "priced_lines", "payments_by_month",
 )
 BALANCE_STATEMENTS = (
     "outstanding_balances", "debtor_reminder_lines", "paid_but_unbilled",

@@ -84,6 +84,11 @@ def paid_totals(spark: SparkSession, root: str) -> DataFrame:
     return billing.paid_totals(_books(spark, root).payments)
 
 
+def payments_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The treasurer's monthly view of money received."""
+    return billing.payments_by_month(_books(spark, root).payments)
+
+
 def _lines(b, as_of, labels):
     return billing.priced_lines(b.members, b.attendance, b.dues, b.prices, b.charges, as_of, labels)
 
