@@ -18,7 +18,8 @@ from clubtally.operators import billing, loading
 from clubtally.plans.books import Books, load_books, read_sheets
 from clubtally.sources.sheets import read_table
 from clubtally.streaming.runner import (
-    batch_path, landed_schema, read_log, run_file_stream, stream_location,
+    COMPACT_EVERY, batch_path, landed_schema, maybe_compact, read_compacted, run_file_stream,
+    stream_location,
 )
 
 USAGE_LOG_SCHEMA = T.StructType([
@@ -33,29 +34,36 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def usage_totals(spark: SparkSession, state: str) -> DataFrame:
-    """Current totals per member and item: the sums over every batch."""
-    log = read_log(spark, f"{state}/usage", USAGE_LOG_SCHEMA)
-    return log.groupBy("member_id", "item").agg(
+def _sum_usage(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("member_id", "item").agg(
         F.sum("qty").cast(QTY_TYPE).alias("qty"), F.sum("n_lines").alias("n_lines"))
 
 
-def _fold_charges(batch: DataFrame, batch_id: int, members: DataFrame, state: str) -> DataFrame:
+def usage_totals(spark: SparkSession, state: str, upto: int | None = None) -> DataFrame:
+    """Current totals per member and item: the sums over every batch."""
+    return _sum_usage(read_compacted(spark, f"{state}/usage", USAGE_LOG_SCHEMA, upto))
+
+
+def _fold_charges(batch: DataFrame, batch_id: int, members: DataFrame, state: str,
+                  compact_every: int = COMPACT_EVERY) -> DataFrame:
     loaded = loading.load_charges(batch, members)
     partial = billing.item_usage_totals(loaded.table)
     partial.write.mode("overwrite").parquet(batch_path(f"{state}/usage", batch_id))
     loaded.rejected.write.mode("overwrite").parquet(batch_path(f"{state}/quarantine", batch_id))
+    maybe_compact(partial.sparkSession, f"{state}/usage", USAGE_LOG_SCHEMA, batch_id, _sum_usage,
+                  compact_every)
     return partial
 
 
 def stream_item_usage(spark: SparkSession, source: str, members: DataFrame,
-                      state: str, **stream_options) -> DataFrame:
+                      state: str, compact_every: int = COMPACT_EVERY,
+                      **stream_options) -> DataFrame:
     """Fold every landed charge file into the usage log; return the totals."""
     schema = stream_options.pop("schema", None) or landed_schema(spark, source, stream_options)
     members = members.checkpoint(eager=True)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _fold_charges(batch, batch_id, members, state)
+        _fold_charges(batch, batch_id, members, state, compact_every)
 
     run_file_stream(spark, source, schema, process, state, **stream_options)
     return usage_totals(spark, state)
@@ -83,7 +91,8 @@ def summary_for(books: Books, totals: DataFrame, as_of) -> DataFrame:
 
 
 def stream_account_summary(spark: SparkSession, source: str, books: Books, state: str,
-                           as_of, **stream_options) -> DataFrame:
+                           as_of, compact_every: int = COMPACT_EVERY,
+                           **stream_options) -> DataFrame:
     """Keep the account summary current while charge files land.
 
     Before the first batch the summary without charges is written as the
@@ -98,24 +107,28 @@ def stream_account_summary(spark: SparkSession, source: str, books: Books, state
         summary_for(books, empty, as_of).write.mode("overwrite").parquet(baseline_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        partial = _fold_charges(batch, batch_id, books.members, state)
+        partial = _fold_charges(batch, batch_id, books.members, state, compact_every)
         touched = partial.select("member_id").distinct()
-        log = spark.read.parquet(f"{state}/usage").where(F.col("batch_id") <= batch_id)
-        totals = (log.join(touched, "member_id", "left_semi")
-                     .groupBy("member_id", "item")
-                     .agg(F.sum("qty").cast(QTY_TYPE).alias("qty"), F.sum("n_lines").alias("n_lines")))
+        log = read_compacted(spark, f"{state}/usage", USAGE_LOG_SCHEMA, upto=batch_id)
+        totals = _sum_usage(log.join(touched, "member_id", "left_semi"))
         rows = summary_for(books, totals, as_of).join(touched, "member_id", "left_semi")
         rows.write.mode("overwrite").parquet(batch_path(f"{state}/summary", batch_id))
+        maybe_compact(spark, f"{state}/summary", SUMMARY_SCHEMA, batch_id, _latest_rows,
+                      compact_every)
 
     run_file_stream(spark, source, schema, process, state, **stream_options)
     return current_summary(spark, state)
 
 
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    """Each member's row from the latest batch (rows carry ``batch_id``)."""
+    latest = rows.groupBy("member_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["member_id", "batch_id"]).select(*SUMMARY_SCHEMA.fieldNames())
+
+
 def current_summary(spark: SparkSession, state: str) -> DataFrame:
     """Each member's summary row from the latest batch that wrote one."""
-    log = read_log(spark, f"{state}/summary", SUMMARY_SCHEMA)
-    latest = log.groupBy("member_id").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(latest, ["member_id", "batch_id"]).select(*SUMMARY_SCHEMA.fieldNames())
+    return _latest_rows(read_compacted(spark, f"{state}/summary", SUMMARY_SCHEMA))
 
 
 def streaming_account_summary(spark: SparkSession, root: str, state: str | None = None,

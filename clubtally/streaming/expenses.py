@@ -22,9 +22,12 @@ from pyspark.sql import types as T
 
 from clubtally.config import DEFAULT_LEDGER, LEDGER_HEADERS, SUM_MONEY_TYPE, output_root
 from clubtally.operators import ledger, loading, settlement
-from clubtally.sources.publish import path_exists, write_ledger
+from clubtally.sources.publish import write_ledger
 from clubtally.sources.sheets import read_table
-from clubtally.streaming.runner import batch_path, landed_schema, run_file_stream, stream_location
+from clubtally.streaming.runner import (
+    COMPACT_EVERY, batch_path, landed_schema, maybe_compact, read_compacted, run_file_stream,
+    stream_location,
+)
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("user_a", T.LongType()), T.StructField("user_b", T.LongType()),
@@ -32,21 +35,24 @@ PAIR_SCHEMA = T.StructType([
 ])
 
 
-def _log_versions(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
+def _newest(rows: DataFrame) -> DataFrame:
+    return loading.latest_versions(rows.drop("batch_id"))
+
+
+def _log_versions(batch: DataFrame, batch_id: int, state: str, compact_every: int) -> DataFrame:
     typed = loading.type_expenses(loading.latest_versions(batch))
     typed.write.mode("overwrite").parquet(batch_path(f"{state}/versions", batch_id))
+    maybe_compact(batch.sparkSession, f"{state}/versions", typed.schema, batch_id, _newest,
+                  compact_every)
     return typed
 
 
 def current_versions(spark: SparkSession, state: str, upto: int | None = None,
                      below: int | None = None) -> DataFrame:
     """Newest version of every expense in the log (optionally up to a batch)."""
-    log = spark.read.parquet(f"{state}/versions")
-    if upto is not None:
-        log = log.where(F.col("batch_id") <= upto)
-    if below is not None:
-        log = log.where(F.col("batch_id") < below)
-    return loading.latest_versions(log.drop("batch_id"))
+    bound = below - 1 if below is not None else upto
+    schema = spark.read.parquet(f"{state}/versions").drop("batch_id").schema
+    return _newest(read_compacted(spark, f"{state}/versions", schema, bound))
 
 
 def _before_after(spark: SparkSession, state: str, batch_id: int, touched: DataFrame):
@@ -55,12 +61,18 @@ def _before_after(spark: SparkSession, state: str, batch_id: int, touched: DataF
     return before, after
 
 
-def stream_pair_debts(spark: SparkSession, source: str, state: str, **stream_options) -> DataFrame:
+def _sum_pairs(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("user_a", "user_b")
+                .agg(F.sum("net").cast(SUM_MONEY_TYPE).alias("net"), F.sum("n").alias("n")))
+
+
+def stream_pair_debts(spark: SparkSession, source: str, state: str,
+                      compact_every: int = COMPACT_EVERY, **stream_options) -> DataFrame:
     """Keep net debts between user pairs current as expense versions land."""
     schema = stream_options.pop("schema", None) or landed_schema(spark, source, stream_options)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        typed = _log_versions(batch, batch_id, state)
+        typed = _log_versions(batch, batch_id, state, compact_every)
         before, after = _before_after(spark, state, batch_id, typed.select("expense_id"))
         new = settlement.pairwise_debts(after)
         old = settlement.pairwise_debts(before).select(
@@ -69,19 +81,16 @@ def stream_pair_debts(spark: SparkSession, source: str, state: str, **stream_opt
                     .agg(F.sum("net").cast(SUM_MONEY_TYPE).alias("net"), F.sum("n").alias("n"))
                     .where((F.col("net") != 0) | (F.col("n") != 0)))
         delta.write.mode("overwrite").parquet(batch_path(f"{state}/pair_deltas", batch_id))
+        maybe_compact(spark, f"{state}/pair_deltas", PAIR_SCHEMA, batch_id, _sum_pairs,
+                      compact_every)
 
     run_file_stream(spark, source, schema, process, state, **stream_options)
     return current_pair_debts(spark, state)
 
 
 def current_pair_debts(spark: SparkSession, state: str) -> DataFrame:
-    path = f"{state}/pair_deltas"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], PAIR_SCHEMA)
-    deltas = spark.read.parquet(path)
-    return (deltas.groupBy("user_a", "user_b")
-                  .agg(F.sum("net").cast(SUM_MONEY_TYPE).alias("net"), F.sum("n").alias("n"))
-                  .where(F.col("n") > 0))
+    deltas = read_compacted(spark, f"{state}/pair_deltas", PAIR_SCHEMA)
+    return _sum_pairs(deltas).where(F.col("n") > 0)
 
 
 def streaming_pair_debts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
@@ -93,19 +102,21 @@ def streaming_pair_debts(spark: SparkSession, root: str, state: str | None = Non
 
 def stream_ledgers(spark: SparkSession, source: str, users: DataFrame, state: str,
                    exports: str, first: str, last: str, settings=DEFAULT_LEDGER,
-                   **stream_options) -> DataFrame:
+                   compact_every: int = COMPACT_EVERY, **stream_options) -> DataFrame:
     """Keep every user's monthly ledgers and CSV exports current."""
     schema = stream_options.pop("schema", None) or landed_schema(spark, source, stream_options)
     users = users.checkpoint(eager=True)
     headers = {c: h for h, c in LEDGER_HEADERS}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        typed = _log_versions(batch, batch_id, state)
+        typed = _log_versions(batch, batch_id, state, compact_every)
         before, after = _before_after(spark, state, batch_id, typed.select("expense_id"))
         rows = ledger.ledger_backfill(after, users, first, last, settings)
         versions = after.select("expense_id", F.col("updated_at").alias("version"))
-        rows.join(versions, "expense_id").write.mode("overwrite").parquet(
-            batch_path(f"{state}/ledger", batch_id))
+        tagged = rows.join(versions, "expense_id")
+        tagged.write.mode("overwrite").parquet(batch_path(f"{state}/ledger", batch_id))
+        maybe_compact(spark, f"{state}/ledger", tagged.schema, batch_id,
+                      lambda log: _current_rows(spark, state, log, batch_id), compact_every)
         months = (before.unionByName(after)
                         .select(F.last_day(F.to_date("expense_time")).alias("export_date"))
                         .where(F.col("export_date").isNotNull()).distinct())
@@ -116,18 +127,22 @@ def stream_ledgers(spark: SparkSession, source: str, users: DataFrame, state: st
     return current_ledgers(spark, state)
 
 
-def current_ledgers(spark: SparkSession, state: str, upto: int | None = None) -> DataFrame:
-    """Ledger rows of every expense's newest version."""
-    rows = spark.read.parquet(f"{state}/ledger")
+def _current_rows(spark: SparkSession, state: str, rows: DataFrame, upto) -> DataFrame:
+    """Logged ledger rows that belong to each expense's newest version."""
     versions = current_versions(spark, state, upto).select(
         "expense_id", F.col("updated_at").alias("version"))
-    if upto is not None:
-        rows = rows.where(F.col("batch_id") <= upto)
-    return (rows.join(versions, ["expense_id", "version"])
-                .select("export_date", "user_id", "expense_id", *ledger.LEDGER_COLUMNS)
+    return (rows.drop("batch_id").join(versions, ["expense_id", "version"])
                 .dropDuplicates(["user_id", "expense_id"]))
 
 
+def current_ledgers(spark: SparkSession, state: str, upto: int | None = None) -> DataFrame:
+    """Ledger rows of every expense's newest version."""
+    schema = spark.read.parquet(f"{state}/ledger").drop("batch_id").schema
+    rows = read_compacted(spark, f"{state}/ledger", schema, upto)
+    return (_current_rows(spark, state, rows, upto)
+            .select("export_date", "user_id", "expense_id", *ledger.LEDGER_COLUMNS))
+
+
 def streaming_ledger(spark: SparkSession, root: str, state: str | None = None,
                      exports: str | None = None, first="2022-01-31", last="2024-12-31") -> DataFrame:
     """Every user's monthly ledgers maintained as expense versions land."""

@@ -14,6 +14,7 @@ import hashlib
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clubtally.config import checkpoint_root
@@ -90,5 +91,61 @@ def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All batches written under ``root`` (empty when none landed yet)."""
     from clubtally.sources.publish import path_exists
     if not path_exists(spark, root):
-        return spark.createDataFrame([], schema.add("batch_id", T.LongType()))
+        return spark.createDataFrame([], T.StructType(schema.fields).add("batch_id", T.LongType()))
     return spark.read.parquet(root)
+
+
+# Batches between two compactions of a log.
+COMPACT_EVERY = 32
+
+
+def _compactions(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids up to which complete compactions of ``root`` exist."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{root}_compact")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    found = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("upto=") and fs.exists(done):
+            found.append(int(name[len("upto="):]))
+    return sorted(found)
+
+
+def read_compacted(spark: SparkSession, root: str, schema: T.StructType,
+                   upto: int | None = None) -> DataFrame:
+    """Rows of the log up to batch ``upto``: the newest compaction at or below
+    it plus the batches written after that compaction.
+
+    Without compactions this is the whole log.  The result has the log's
+    columns, ``batch_id`` included (compacted rows carry the compaction's
+    batch id).
+    """
+    log = read_log(spark, root, schema)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    points = [c for c in _compactions(spark, root) if upto is None or c <= upto]
+    if not points:
+        return log
+    last = points[-1]
+    compacted = spark.read.parquet(f"{root}_compact/upto={last}").withColumn(
+        "batch_id", F.lit(last).cast("bigint"))
+    return compacted.unionByName(log.where(F.col("batch_id") > last))
+
+
+def maybe_compact(spark: SparkSession, root: str, schema: T.StructType, batch_id: int,
+                  combine: Callable[[DataFrame], DataFrame], every: int = COMPACT_EVERY) -> None:
+    """Every ``every`` batches, write ``combine`` of the log up to this batch.
+
+    ``combine`` folds the rows (which carry ``batch_id``) to an equivalent
+    smaller set with the log's columns, ``batch_id`` left out (sums per key,
+    newest version per key).  The compaction of batch
+    N is a pure function of batches up to N, so rewriting it on a replay
+    gives the same rows.
+    """
+    if every and (batch_id + 1) % every == 0:
+        rows = combine(read_compacted(spark, root, schema, upto=batch_id))
+        rows.write.mode("overwrite").parquet(f"{root}_compact/upto={batch_id}")

@@ -23,7 +23,7 @@ def test_item_usage_stream_resumes_without_loss_or_repeats(spark, data_dir, scra
     parts = sheet.randomSplit([1.0, 1.0, 1.0], seed=3)
     landing, state = f"{scratch}/landing", f"{scratch}/state"
     _land(parts[:2], landing)
-    opts = dict(schema=sheet.schema, max_files_per_trigger=1)
+    opts = dict(schema=sheet.schema, max_files_per_trigger=1, compact_every=2)
     streamed_charges.stream_item_usage(spark, landing, members, state, **dict(opts))
     _land(parts[2:], landing, start=2)
     totals = streamed_charges.stream_item_usage(spark, landing, members, state, **dict(opts))
@@ -40,7 +40,8 @@ def test_account_summary_stream_equals_batch(spark, data_dir, scratch):
     _land(sheet.randomSplit([1.0, 1.0], seed=5), landing)
     books = streamed_charges._static_books(spark, root)
     got = streamed_charges.stream_account_summary(
-        spark, landing, books, state, "2024-12-10", schema=sheet.schema, max_files_per_trigger=1)
+        spark, landing, books, state, "2024-12-10", schema=sheet.schema, max_files_per_trigger=1,
+        compact_every=2)
     full = load_books(read_sheets(spark, root))
     lines = billing.priced_lines(full.members, full.attendance, full.dues, full.prices,
                                  full.charges, "2024-12-10")
@@ -58,10 +59,10 @@ def test_pair_debts_stream_ignores_late_older_versions(spark, data_dir, scratch)
     landing, state = f"{scratch}/landing", f"{scratch}/state"
     _land(parts[:2], landing)
     streamed_expenses.stream_pair_debts(spark, landing, state, schema=raw.schema,
-                                        max_files_per_trigger=1)
+                                        max_files_per_trigger=1, compact_every=2)
     _land(parts[2:] + [parts[0]], landing, start=2)
     got = streamed_expenses.stream_pair_debts(spark, landing, state, schema=raw.schema,
-                                              max_files_per_trigger=1)
+                                              max_files_per_trigger=1, compact_every=2)
     want = settlement.pairwise_debts(loading.load_shared_expenses(raw))
     assert _rows(got) == _rows(want)
 
@@ -73,7 +74,7 @@ def test_ledger_stream_equals_backfill(spark, data_dir, scratch):
     _land(parts, landing)
     got = streamed_expenses.stream_ledgers(spark, landing, users, state, exports, "2022-01-31",
                                            "2024-12-31", schema=raw.schema,
-                                           max_files_per_trigger=1)
+                                           max_files_per_trigger=1, compact_every=2)
     want = ledger.ledger_backfill(loading.load_shared_expenses(raw), users, "2022-01-31",
                                   "2024-12-31")
     assert _rows(got) == _rows(want)
