@@ -151,20 +151,24 @@ def grid_cells(grid: DataFrame, na_marks_absent: bool = True) -> DataFrame:
 
     ``member_id`` has NA tokens nulled; ``mark`` is the raw cell, and with
     ``na_marks_absent`` cells holding an NA token are dropped as absent.
-    The unpivot is a narrow generator, so no data moves between tasks.
+    The session cells become one array exploded with its positions (a
+    single narrow generator; no data moves between tasks), and a position
+    indexes the array of session dates read from the column names.
     """
-    sessions = [c for c, _ in session_columns(grid)]
+    sessions = session_columns(grid)
     if not sessions:
         schema = "member_id string, raw_member_id string, practice_date date, mark string"
         return grid.sparkSession.createDataFrame([], schema)
-    text = grid.selectExpr(
-        "CAST(member_id AS STRING) AS raw_member_id",
-        *[f"CAST({quoted(c)} AS STRING) AS {quoted(c)}" for c in sessions])
-    long = text.unpivot(["raw_member_id"], sessions, "session", "mark")
+    types = dict(grid.dtypes)
+    marks = ", ".join(quoted(c) if types[c] == "string" else f"CAST({quoted(c)} AS STRING)"
+                      for c, _ in sessions)
+    dates = ", ".join(f"DATE'{d.isoformat()}'" for _, d in sessions)
+    long = grid.selectExpr("CAST(member_id AS STRING) AS raw_member_id",
+                           f"posexplode(array({marks})) AS (_pos, mark)")
     present = na_to_null("mark") if na_marks_absent else F.col("mark")
     return long.where(present.isNotNull()).select(
         na_to_null("raw_member_id").alias("member_id"), "raw_member_id",
-        F.expr("to_date(substring(session, 5), 'yyyy_MM_dd')").alias("practice_date"), "mark")
+        F.expr(f"element_at(array({dates}), _pos + 1)").alias("practice_date"), "mark")
 
 
 def unpivot_attendance(grid: DataFrame, members: DataFrame, materialize=_same) -> Loaded:
