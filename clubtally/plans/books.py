@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clubtally.operators import loading
@@ -21,63 +19,104 @@ BOOKS_TABLES = (
 )
 
 
-@dataclass
 class Sheets:
-    """Raw sheet tabs, every cell as exported."""
+    """Raw sheet tabs, every cell as exported.
 
-    roster: DataFrame
-    attendance_grid: DataFrame
-    dues_sheet: DataFrame
-    price_sheet: DataFrame
-    charge_sheet: DataFrame
-    payment_sheet: DataFrame
-    notice_board: DataFrame | None = None
+    Built from DataFrames (``Sheets(roster=df, ...)``) or from a folder
+    (``Sheets.from_root``), in which case a tab is read when first used.
+    """
 
+    NAMES = CLUB_SHEETS
 
-@dataclass
-class Books:
-    """Typed books tables and the rows their loaders rejected."""
+    def __init__(self, spark: SparkSession | None = None, root: str | None = None, **frames):
+        self._spark, self._root, self._frames = spark, root, dict(frames)
 
-    members: DataFrame
-    attendance: DataFrame
-    dues: DataFrame
-    prices: DataFrame
-    charges: DataFrame
-    payments: DataFrame
-    quarantine: DataFrame
+    @classmethod
+    def from_root(cls, spark: SparkSession, root: str) -> "Sheets":
+        return cls(spark, root)
 
-    def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self.NAMES:
+            raise AttributeError(name)
+        if name not in self._frames:
+            if self._root is None:
+                raise AttributeError(f"sheet {name} was not given")
+            self._frames[name] = read_sheet(self._spark, self._root, name)
+        return self._frames[name]
 
 
-def read_sheets(spark: SparkSession, root: str, with_notices: bool = False) -> Sheets:
-    """Read the club's sheet tabs from a folder of tables."""
-    names = CLUB_SHEETS if with_notices else CLUB_SHEETS[:-1]
-    return Sheets(**{n: read_sheet(spark, root, n) for n in names})
-
-
-def load_books(sheets: Sheets, materialize=None) -> Books:
-    """Load all six books tables; rejected rows of every loader are unioned.
+class Books:
+    """Typed books tables and the rows their loaders rejected.
 
-    The member table is checkpointed (reliably, in the checkpoint directory)
+    Each table is loaded when first used, so a job that needs the members
+    and the attendance never plans the charge or payment loaders.  The
+    member table is checkpointed (reliably, in the checkpoint directory)
     because every other loader checks its ids against it: the roster is
     then read and deduplicated once instead of once per consumer.
     ``materialize`` is applied to each loader's flagged rows (see
     ``operators.loading``) when both tables and rejects are needed.
     """
-    hook = {} if materialize is None else {"materialize": materialize}
-    roster = loading.load_roster(sheets.roster)
-    members = roster.table.checkpoint(eager=True)
-    attendance = loading.unpivot_attendance(sheets.attendance_grid, members, **hook)
-    dues = loading.load_dues(sheets.dues_sheet, members, **hook)
-    prices = loading.load_prices(sheets.price_sheet, **hook)
-    charges = loading.load_charges(sheets.charge_sheet, members, **hook)
-    payments = loading.load_payments(sheets.payment_sheet, members, **hook)
-    quarantine = roster.rejected
-    for part in (attendance, dues, prices, charges, payments):
-        quarantine = quarantine.unionByName(part.rejected)
-    return Books(members, attendance.table, dues.table, prices.table, charges.table,
-                 payments.table, quarantine)
+
+    def __init__(self, sheets: Sheets, materialize=None):
+        self._sheets = sheets
+        self._hook = {} if materialize is None else {"materialize": materialize}
+        self._loaded = {}
+        self._tables = {}
+
+    def _load(self, name: str) -> loading.Loaded:
+        if name not in self._loaded:
+            s, hook = self._sheets, self._hook
+            if name == "members":
+                roster = loading.load_roster(s.roster)
+                self._loaded[name] = loading.Loaded(roster.table.checkpoint(eager=True),
+                                                    roster.rejected)
+            elif name == "attendance":
+                self._loaded[name] = loading.unpivot_attendance(s.attendance_grid, self.members, **hook)
+            elif name == "dues":
+                self._loaded[name] = loading.load_dues(s.dues_sheet, self.members, **hook)
+            elif name == "prices":
+                self._loaded[name] = loading.load_prices(s.price_sheet, **hook)
+            elif name == "charges":
+                self._loaded[name] = loading.load_charges(s.charge_sheet, self.members, **hook)
+            elif name == "payments":
+                self._loaded[name] = loading.load_payments(s.payment_sheet, self.members, **hook)
+            else:
+                raise KeyError(name)
+        return self._loaded[name]
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._load(name).table
+        return self._tables[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        if name == "quarantine":
+            parts = [self._load(n).rejected for n, _ in BOOKS_TABLES]
+            out = parts[0]
+            for part in parts[1:]:
+                out = out.unionByName(part)
+            return out
+        if name in dict(BOOKS_TABLES):
+            return self.table(name)
+        raise AttributeError(name)
+
+    def __setattr__(self, name: str, value) -> None:
+        if name.startswith("_"):
+            object.__setattr__(self, name, value)
+        else:
+            self._tables[name] = value
+
+
+def read_sheets(spark: SparkSession, root: str, with_notices: bool = False) -> Sheets:
+    """The club's sheet tabs in a folder of tables, read when first used."""
+    return Sheets.from_root(spark, root)
+
+
+def load_books(sheets: Sheets, materialize=None) -> Books:
+    """The six books tables and the rows their loaders rejected (lazily)."""
+    return Books(sheets, materialize)
 
 
 def books_from(spark: SparkSession, root: str) -> Books:
