@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubtally.config import (
-    CATEGORY_MAP, DEFAULT_LEDGER, LEDGER_COLUMNS, MONEY_TYPE, SUM_MONEY_TYPE, LedgerSettings,
+    CATEGORY_MAP, DEFAULT_LEDGER, MONEY_TYPE, SUM_MONEY_TYPE, LedgerSettings,
 )
 from clubtally.functions.dates import _date, parse_service_time, split_timestamp, trailing_month_bounds
 from clubtally.functions.text import map_category, split_description

@@ -15,7 +15,6 @@ from __future__ import annotations
 import datetime as dt
 import re
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,11 +60,6 @@ def _first_reason(*rules: tuple[Column, str]) -> Column:
     return expr
 
 
-def _any(conds) -> Column:
-    conds = [F.coalesce(c, F.lit(False)) for c in conds]
-    return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
-
-
 def _too_long(sheet: str, cols) -> Column:
     """True when any of the named text columns exceeds its declared width."""
     widths = SHEET_WIDTHS.get(sheet, {})

@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clubtally.config import DEFAULT_LEDGER, LEDGER_HEADERS, SUM_MONEY_TYPE, output_root
+from clubtally.config import (
+    DEFAULT_LEDGER, LEDGER_COLUMNS, LEDGER_HEADERS, SUM_MONEY_TYPE, output_root,
+)
 from clubtally.operators import ledger, loading, settlement
 from clubtally.sources.publish import write_ledger
 from clubtally.sources.sheets import read_table
@@ -140,7 +142,7 @@ def current_ledgers(spark: SparkSession, state: str, upto: int | None = None) ->
     schema = spark.read.parquet(f"{state}/ledger").drop("batch_id").schema
     rows = read_compacted(spark, f"{state}/ledger", schema, upto)
     return (_current_rows(spark, state, rows, upto)
-            .select("export_date", "user_id", "expense_id", *ledger.LEDGER_COLUMNS))
+            .select("export_date", "user_id", "expense_id", *LEDGER_COLUMNS))
 
 
 def streaming_ledger(spark: SparkSession, root: str, state: str | None = None,
