@@ -1,9 +1,9 @@
 -- One reminder line per member owing more than 1 on 2024-12-10.
 , summary AS (
-    SELECT ma.member_id, ma.display_name, ma.total_amount,
-           CAST(sum(p.paid_amount) AS DECIMAL(18, 2)) AS paid_amount
-    FROM sum_report ma LEFT JOIN payments p ON ma.member_id = p.member_id
-    GROUP BY ma.member_id, ma.local_name, ma.display_name, ma.is_employee, ma.tier, ma.total_amount
+    SELECT br.member_id, br.display_name, br.total_amount,
+           CAST(sum(pay.paid_amount) AS DECIMAL(18, 2)) AS paid_amount
+    FROM billed_rows br LEFT JOIN payments pay ON br.member_id = pay.member_id
+    GROUP BY br.member_id, br.local_name, br.display_name, br.is_employee, br.tier, br.total_amount
 )
 SELECT member_id, CAST(round_even(total_amount - coalesce(paid_amount, 0), 0) AS BIGINT) AS rounded,
        '*' || display_name || '* 須繳納 $'

@@ -1,6 +1,6 @@
 -- Members with payments but no account-summary row for 2024-12-10.
-SELECT c.member_id, c.display_name, CAST(sum(p.paid_amount) AS DECIMAL(18, 2)) AS paid_total,
+SELECT mb.member_id, mb.display_name, CAST(sum(pay.paid_amount) AS DECIMAL(18, 2)) AS paid_total,
        count(*) AS n_payments
-FROM members c JOIN payments p ON c.member_id = p.member_id
-WHERE c.member_id NOT IN (SELECT member_id FROM sum_report)
-GROUP BY c.member_id, c.display_name
+FROM members mb JOIN payments pay ON mb.member_id = pay.member_id
+WHERE mb.member_id NOT IN (SELECT member_id FROM billed_rows)
+GROUP BY mb.member_id, mb.display_name

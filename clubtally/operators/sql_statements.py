@@ -50,7 +50,7 @@ def statement(name: str) -> str:
     if name in BOOKS_STATEMENTS:
         return _read("books_tables") + "\n" + _read(name)
     if name in BALANCE_STATEMENTS:
-        return _read("books_tables") + "\n" + _read("sum_report") + "\n" + _read(name)
+        return _read("books_tables") + "\n" + _read("billed_rows") + "\n" + _read(name)
     if name in LEDGER_STATEMENTS:
         return "\n".join([_read("shared_expenses_current"), _read("ledger_rows"), _read(name)])
     if name in NOTICE_STATEMENTS:
