@@ -102,3 +102,36 @@ def test_snapshot_merge_is_order_free_and_idempotent(spark, scratch):
     want = loading.load_shared_expenses(v1.unionByName(v2))
     assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
     assert got.where("expense_id = 1").first().cost == Decimal("999.00")
+
+
+def test_typed_csv_reads_by_header_and_nulls_na_tokens(spark, scratch):
+    from pyspark.sql import types as T
+    from clubtally.sources.sheets import scan_typed_csv
+    path = f"{scratch}/sheet.csv"
+    # Made-up sheet: columns out of order, NA tokens and a text phone number.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('PHONE,QTY,NAME\n0912,1.5,"Lee, Ann"\nNA,N/A,Bo\n,bad,\n')
+    schema = T.StructType([T.StructField("NAME", T.StringType()),
+                           T.StructField("QTY", T.DoubleType()),
+                           T.StructField("PHONE", T.StringType())])
+    rows = [tuple(r) for r in scan_typed_csv(spark, path, schema).collect()]
+    assert rows == [("Lee, Ann", 1.5, "0912"), ("Bo", None, None), (None, None, None)]
+
+
+def test_ledger_export_writes_quoted_csv_with_ledger_headers(spark, scratch):
+    from clubtally.config import LEDGER_HEADERS
+    from tests.expense_rows import expense_frame, users_frame
+    root = f"{scratch}/service"
+    expense_frame(spark).coalesce(1).write.parquet(f"{root}/shared_expenses.parquet")
+    users_frame(spark).coalesce(1).write.parquet(f"{root}/split_users.parquet")
+    out = f"{scratch}/exports"
+    rows = jobs.export_monthly_ledger(spark, root, out, as_of="2023-05-31", user_id=1)
+    assert rows.count() == 7
+    files = [f for f in __import__("glob").glob(f"{out}/export_date=2023-05-31/*.csv")]
+    text = "".join(open(f, encoding="utf-8").read() for f in files)
+    header = text.splitlines()[0]
+    assert header == ",".join(f'"{h}"' for h, _ in LEDGER_HEADERS)
+    back = spark.read.options(header="true", escape='"', multiLine="true").csv(out)
+    assert back.count() == 7
+    jobs.export_monthly_ledger(spark, root, out, as_of="2023-05-31", user_id=1)
+    assert spark.read.options(header="true", escape='"', multiLine="true").csv(out).count() == 7
