@@ -80,3 +80,26 @@ def test_ledger_stream_equals_backfill(spark, data_dir, scratch):
     assert _rows(got) == _rows(want)
     written = spark.read.options(header="true", multiLine="true", escape='"').csv(exports)
     assert written.count() == want.count()
+
+
+def test_ledger_stream_empties_a_month_that_loses_its_rows(spark, scratch):
+    import datetime as dt
+    from tests.expense_rows import expense_frame, users_frame
+    landing, state, exports = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/exports"
+    # Made-up expense that moves from June to July in a later version.
+    june = [(50, "Moved", "Taxi", "100", "2023-06-10T10:00:00Z", [(1, 2, "50")])]
+    july = [(50, "Moved", "Taxi", "100", "2023-07-10T10:00:00Z", [(1, 2, "50")])]
+    first = expense_frame(spark, rows=june, updated_at=dt.datetime(2023, 6, 11))
+    second = expense_frame(spark, rows=july, updated_at=dt.datetime(2023, 7, 11))
+    users = users_frame(spark)
+    _land([first], landing)
+    streamed_expenses.stream_ledgers(spark, landing, users, state, exports, "2023-01-31",
+                                     "2023-12-31", schema=first.schema, max_files_per_trigger=1)
+    _land([second], landing, start=1)
+    got = streamed_expenses.stream_ledgers(spark, landing, users, state, exports, "2023-01-31",
+                                           "2023-12-31", schema=first.schema,
+                                           max_files_per_trigger=1)
+    assert sorted((str(r.export_date), r.user_id) for r in got.collect()) == [
+        ("2023-07-31", 1), ("2023-07-31", 2)]
+    written = spark.read.options(header="true", escape='"', multiLine="true").csv(exports)
+    assert sorted(str(r.export_date) for r in written.collect()) == ["2023-07-31", "2023-07-31"]
