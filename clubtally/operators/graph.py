@@ -63,8 +63,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
         # (a) and a spoke (b), and no spoke hangs on two centres.
         spokes = e.select(F.col("b").alias("x"))
         centres_are_spokes = e.select(F.col("a").alias("x")).join(spokes, "x", "left_semi")
-        shared_spokes = e.groupBy("b").count().where(F.col("count") > 1)
-        if centres_are_spokes.isEmpty() and shared_spokes.isEmpty():
+        shared_spokes = e.groupBy("b").count().where(F.col("count") > 1).select(F.col("b").alias("x"))
+        if centres_are_spokes.union(shared_spokes).isEmpty():
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
