@@ -39,6 +39,7 @@ LEDGER_STATEMENTS = (
     "share_sum_mismatch",
 )
 NOTICE_STATEMENTS = ("daily_announcement_digest", "load_announcements")
+GRAPH_STATEMENTS = ("expense_groups",)
 
 
 def _read(name: str) -> str:
@@ -53,6 +54,9 @@ def statement(name: str) -> str:
         return _read("books_tables") + "\n" + _read("billed_rows") + "\n" + _read(name)
     if name in LEDGER_STATEMENTS:
         return "\n".join([_read("shared_expenses_current"), _read("ledger_rows"), _read(name)])
+    if name in GRAPH_STATEMENTS:
+        prelude = _read("shared_expenses_current").replace("WITH\n", "WITH RECURSIVE\n", 1)
+        return prelude + "\n" + _read(name)
     if name in NOTICE_STATEMENTS:
         return "WITH unused AS (SELECT 1)\n" + _read(name)
     if name in CHECK_STATEMENTS:
@@ -64,5 +68,5 @@ def statement(name: str) -> str:
 
 def statements() -> dict[str, str]:
     names = (BOOKS_STATEMENTS + BALANCE_STATEMENTS + CHECK_STATEMENTS + EXPENSE_STATEMENTS
-             + LEDGER_STATEMENTS + NOTICE_STATEMENTS)
+             + LEDGER_STATEMENTS + NOTICE_STATEMENTS + GRAPH_STATEMENTS)
     return {name: statement(name) for name in names}
