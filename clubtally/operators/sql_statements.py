@@ -40,6 +40,14 @@ LEDGER_STATEMENTS = (
 )
 NOTICE_STATEMENTS = ("daily_announcement_digest", "load_announcements")
 GRAPH_STATEMENTS = ("expense_groups",)
+# Incremental jobs that end equal to a batch job, and that job's statement.
+SAME_AS = {
+    "streaming_item_usage": "item_usage_totals",
+    "streaming_account_summary": "account_summary",
+    "streaming_pair_debts": "pairwise_debts",
+    "streaming_ledger": "ledger_backfill",
+    "expense_snapshot_merge": "load_shared_expenses",
+}
 
 
 def _read(name: str) -> str:
@@ -48,6 +56,7 @@ def _read(name: str) -> str:
 
 def statement(name: str) -> str:
     """Full DuckDB statement for job ``name``."""
+    name = SAME_AS.get(name, name)
     if name in BOOKS_STATEMENTS:
         return _read("books_tables") + "\n" + _read(name)
     if name in BALANCE_STATEMENTS:
@@ -69,4 +78,4 @@ def statement(name: str) -> str:
 def statements() -> dict[str, str]:
     names = (BOOKS_STATEMENTS + BALANCE_STATEMENTS + CHECK_STATEMENTS + EXPENSE_STATEMENTS
              + LEDGER_STATEMENTS + NOTICE_STATEMENTS + GRAPH_STATEMENTS)
-    return {name: statement(name) for name in names}
+    return {name: statement(name) for name in names + tuple(SAME_AS)}
