@@ -7,14 +7,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clubtally.llm import quality_classifier
 from clubtally.llm.decontamination import benchmark_hits
+from clubtally.llm.lattice import score_texts
+from clubtally.llm.license_scan import scan_licenses
+from clubtally.llm.line_frequency import frequent_lines
 from clubtally.llm.near_duplicates import near_duplicate_groups
 from clubtally.llm.packing import pack
+from clubtally.llm.pseudonyms import pseudonymise
 from clubtally.llm.sharding import assign_shards
-from clubtally.llm.tables import read
+from clubtally.llm.tables import doc_hash_remainder, read
+from clubtally.llm.url_filter import judge_urls
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 SHARDS = 24
+# Every fifth document, by a hash of its id, is kept for measuring the classifier.
+QUALITY_FOLDS = 5
+GOOD_FROM = 0.3
+SCORING_FOLDS, HELD_OUT_FOLD = 7, 2
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+# The key that counts is set by whoever runs the job; this one hides nothing.
+PSEUDONYM_KEY_SETTING = "spark.clubtally.pseudonymKey"
+PUBLIC_KEY = "clubtally"
 
 
 def tokenizer_path() -> str:
@@ -22,6 +37,51 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The secret in ``spark.clubtally.pseudonymKey``, or a public one for trials."""
+    return spark.conf.get(PSEUDONYM_KEY_SETTING, PUBLIC_KEY).encode()
+
+
+def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms."""
+    return pseudonymise(read(spark, root, "documents"), pseudonym_key(spark), "doc_id")
+
+
+def fitted_quality(spark: SparkSession, root: str) -> quality_classifier.RuleModel:
+    """The rule model learned from the labelled documents that are not held out."""
+    labels = read(spark, root, "labels").where(doc_hash_remainder(QUALITY_FOLDS) != 0)
+    return quality_classifier.fit(read(spark, root, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score and class of every document."""
+    scored = quality_classifier.score_quality(read(spark, root, "documents"), fitted_quality(spark, root), "doc_id")
+    return scored.select("doc_id", (doc_hash_remainder(QUALITY_FOLDS) == 0).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def line_frequency_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Text counts of every document, and whether it keeps enough lines of its own."""
+    return frequent_lines(read(spark, root, "documents"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a word and a subword model."""
+    return score_texts(read(spark, root, "documents"), doc_hash_remainder(SCORING_FOLDS) == HELD_OUT_FOLD,
+                       os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked."""
+    return judge_urls(read(spark, root, "pages"), URL_RULES)
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document names."""
+    return scan_licenses(spark, read(spark, root, "documents")).withColumnsRenamed(
+        {"n_phrases": "n_base", "phrase_labels": "base_labels"})
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents as training sequences of at most 2048 tokens, without the ids."""
     return pack(read(spark, root, "documents"), tokenizer_path(), with_ids=False).drop("ids")
