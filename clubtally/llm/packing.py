@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,9 @@ from clubtally.llm.tables import with_text
 LONGEST = 2048
 END_OF_DOCUMENT = 1
 # Words whose ids a Python worker remembers; others are encoded each time.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
+# An apostrophe may belong to a contraction, an angle bracket to a special token.
+_MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 
 
 class WordEncoder:
@@ -41,17 +44,35 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [t.split() for t in texts]
-        wanted = {w for words in split for w in words}
-        new = list(wanted.difference(self.known))
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, coded, strict=True)}
+        # The tokenizer reads capitals as small letters, but marks special
+        # tokens before that.
+        split = [(t.lower() if t.isascii() and b"<|" not in t else t).split() for t in texts]
+        coded = [[*map(self.known.get, words)] for words in split]
+        new = self._new_words({w for words, ids in zip(split, coded, strict=True) if None in ids
+                               for w, i in zip(words, ids, strict=True) if i is None})
         if len(self.known) < KNOWN_WORDS:
-            self.known.update(ids)
-            ids = self.known
-        else:
-            ids.update((w, self.known[w]) for w in wanted.intersection(self.known))
-        return [np.frombuffer(b"".join([ids[w] for w in words]), "<u4") for words in split]
+            self.known.update(new)
+        return [np.frombuffer(b"".join([new[w] if i is None else i for w, i in zip(words, ids, strict=True)]
+                                       if None in ids else ids), "<u4")
+                for words, ids in zip(split, coded, strict=True)]
+
+    def _new_words(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of words not remembered; marks behind a letter or digit are encoded apart from it."""
+        whole, marked = set(), []
+        for word in words:
+            core = word.rstrip(_MARKS)
+            if len(core) < len(word) and core[-1:].isalnum():
+                marks = word[len(core):]
+                marked.append((word, core, marks))
+                whole.update(p for p in (core, marks) if p not in self.known)
+            else:
+                whole.add(word)
+        unknown = list(whole)
+        coded = self.tokenizer.encode_batch_fast([p.decode() for p in unknown], add_special_tokens=False)
+        found = {p: array("I", c.ids).tobytes() for p, c in zip(unknown, coded, strict=True)}
+        for word, core, marks in marked:
+            found[word] = (found.get(core) or self.known[core]) + (found.get(marks) or self.known[marks])
+        return found
 
 
 _encoders: dict[str, WordEncoder] = {}
