@@ -21,12 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubtally.llm.tables import with_text
+from clubtally.llm.tables import marked, marks, with_text
 from clubtally.llm.words import ALPHANUMERIC_LOWER, mix, window_hashes, word_blocks
 
 WINDOW = 10
 GRAM = 5
-TABLE_BITS = 1 << 24
 _U = np.uint64
 
 
@@ -72,8 +71,7 @@ def _candidates(window: int, sizes: list[int], shared):
                 docs = np.arange(len(bounds) - 1)
                 parts = [(docs, np.diff(bounds), np.zeros(len(docs), np.int32), mix(rows[first + docs].astype(_U)))]
                 for size in sizes:
-                    bits = _fingerprints(hashes, size, window) % _U(TABLE_BITS)
-                    at = np.flatnonzero((table[bits >> _U(3)] >> (bits & _U(7)).astype(np.uint8)) & 1)
+                    at = np.flatnonzero(marked(table, _fingerprints(hashes, size, window)))
                     doc = np.searchsorted(bounds, at, side="right") - 1
                     inside = at + size <= bounds[doc + 1]
                     at, doc = at[inside], doc[inside]
@@ -87,18 +85,6 @@ def _candidates(window: int, sizes: list[int], shared):
     return run
 
 
-def _bit_table(windows: DataFrame) -> np.ndarray:
-    """The fingerprints' bits; at most ``TABLE_BITS / 64`` rows reach the driver."""
-    bit = F.pmod(F.col("fingerprint"), F.lit(TABLE_BITS))
-    # The unsigned and the signed remainder agree because the size divides 2**64.
-    cells = (windows.select((bit / 64).cast("int").alias("cell"), (bit % 64).cast("int").alias("bit"))
-             .groupBy("cell").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).collect())
-    table = np.zeros(TABLE_BITS // 64, np.int64)
-    for cell, bits in cells:
-        table[cell] = bits
-    return table.view(np.uint8)
-
-
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per row of ``docs``: its words, the spans shared with items, and those items.
 
@@ -112,7 +98,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
                .mapInArrow(_item_windows(window), "item_id bigint, size int, window bigint, fingerprint bigint")
                .distinct().checkpoint())
     sizes = sorted(r[0] for r in windows.select("size").distinct().collect())
-    shared = docs.sparkSession.sparkContext.broadcast(_bit_table(windows))
+    shared = docs.sparkSession.sparkContext.broadcast(marks(windows.select("fingerprint")))
     found = with_text(docs, F.monotonically_increasing_id().alias("row"), "doc_id").mapInArrow(
         _candidates(window, sizes, shared), "row bigint, doc_id bigint, at bigint, size int, window bigint")
     items = windows.select(F.col("size").alias("size_"), F.col("window").alias("window_"), "item_id").distinct()

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubtally.llm.tables import with_text
+from clubtally.llm.tables import marked, marks, with_text
 from clubtally.llm.words import BLANK_SEPARATED_LOWER, mix, window_hashes, word_blocks
 from clubtally.operators.graph import connected_components
 
@@ -34,7 +34,13 @@ PERCENT = 80
 # Above this expected number of equal ranges, two linked sets miss each other
 # with a chance below e**-25.
 SURE = 25
+# There, ranges with fewer shingles than this are passed over: short runs of
+# shingles are what texts share that have one passage in common.
+LEAST_SHINGLES = 3
 SEEDS = 6
+# Bits of a set's profile: whether the number of its shingles in each of so many
+# classes is odd.  Sets differ in at least as many shingles as their profiles in bits.
+PROFILE_BITS = 1024
 _U = np.uint64
 _SALT = _U(0xA0761D6478BD642F)
 
@@ -56,16 +62,19 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and id of each document's set; the id is null for an empty set."""
+    """Size, id and profile of each document's set; the id is null for an empty set."""
     for batch in batches:
-        rows, sizes, ids = [], [], []
+        rows, sizes, ids, profiles = [], [], [], []
         for row, shingles in _sets(batch):
             rows.append(row)
             sizes.append(len(shingles))
             ids.append(_set_id(shingles) if len(shingles) else None)
+            classes = (shingles % _U(PROFILE_BITS)).astype(np.int64)
+            odd = np.bincount(classes, minlength=PROFILE_BITS).astype(np.uint8) & 1
+            profiles.append(np.packbits(odd).view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())],
-            ["doc_id", "n_shingles", "set_id"])
+            [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+             pa.array(profiles, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "profile"])
 
 
 def _bands(size: int) -> list[tuple[int, int]]:
@@ -119,6 +128,8 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
             # Sets that agree on empty ranges alone meet under another
             # partition, at the last one through the empty ranges.
             keep = filled if seed < SEEDS - 1 else slice(None)
+            if spare == len(lows):
+                keep = np.diff(cuts) >= LEAST_SHINGLES
             found.append(mix(value[keep] ^ _U(number * 64 + seed)))
             if empty <= spare:
                 break
@@ -150,22 +161,38 @@ def _signature_rows(parts: list[np.ndarray], ids: list[np.ndarray]) -> pa.Record
         [pa.array(np.concatenate(parts).view(np.int64)), pa.array(np.concatenate(ids))], ["signature", "set_id"])
 
 
-def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, shingles in _sets(batch):
-            if len(shingles):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([_set_id(shingles)]), pa.array([shingles.view(np.int64)], pa.list_(pa.int64()))],
-                    ["set_id", "shingles"])
-
-
-def _linked(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
-    """The pairs whose sets are similar enough."""
-    side = lambda name: bodies.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_set"))
-    both = F.size(F.array_intersect("src_set", "dst_set"))
-    return (pairs.join(side("src"), "src").join(side("dst"), "dst")
-            .withColumn("both", both)
-            .where(100 * F.col("both") >= PERCENT * (F.size("src_set") + F.size("dst_set") - F.col("both")))
+def _bodies(wanted):
+    """Shingles of the texts whose ``doc_id`` may be among the wanted ones."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("key").to_numpy().view(_U)
+            for _, shingles in _sets(batch.filter(pa.array(marked(wanted.value, ids)))):
+                if len(shingles):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([_set_id(shingles)]), pa.array([shingles.view(np.int64)], pa.list_(pa.int64()))],
+                        ["set_id", "shingles"])
+    return run
+
+
+def _linked(docs: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose sets are similar enough.
+
+    Profiles rule out nearly all others; the texts of the rest are read again.
+    """
+    def side(name: str, table: DataFrame, value: str) -> DataFrame:
+        return table.select(F.col("set_id").alias(name), F.col(value).alias(f"{name}_{value}"))
+
+    apart = " + ".join(f"bit_count(src_profile[{i}] ^ dst_profile[{i}])" for i in range(PROFILE_BITS // 64))
+    likely = (pairs.join(side("src", sets, "profile"), "src").join(side("dst", sets, "profile"), "dst")
+              .where(f"({apart}) * {100 + PERCENT} <= {100 - PERCENT} * both_sizes").select("src", "dst").checkpoint())
+    active = likely.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
+    readers = sets.join(active, "set_id", "left_semi").select(F.xxhash64("doc_id"))
+    wanted = docs.sparkSession.sparkContext.broadcast(marks(readers))
+    bodies = (with_text(docs, F.xxhash64("doc_id").alias("key")).mapInArrow(_bodies(wanted), "set_id bigint, shingles array<bigint>")
+              .join(active, "set_id", "left_semi").dropDuplicates(["set_id"]))
+    return (likely.join(side("src", bodies, "shingles"), "src").join(side("dst", bodies, "shingles"), "dst")
+            .withColumn("both", F.size(F.array_intersect("src_shingles", "dst_shingles")))
+            .where(100 * F.col("both") >= PERCENT * (F.size("src_shingles") + F.size("dst_shingles") - F.col("both")))
             .select("src", "dst"))
 
 
@@ -176,20 +203,20 @@ def _set_components(docs: DataFrame, sets: DataFrame) -> DataFrame | None:
                .withColumns({"low": F.min("set_id").over(group), "high": F.max("set_id").over(group)})
                .where("low < high").select("signature", "set_id").distinct()
                .withColumn("place", F.row_number().over(group.orderBy("set_id"))).checkpoint())
-    readers = (sets.join(members.select("set_id").distinct(), "set_id", "left_semi")
-               .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
-    bodies = (with_text(docs.join(readers, "doc_id", "left_semi"))
-              .mapInArrow(_bodies, "set_id bigint, shingles array<bigint>")
-              .dropDuplicates(["set_id"]).checkpoint())
+    known = (sets.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id", "n_shingles", "profile")
+             .agg(F.min("doc_id").alias("doc_id")).checkpoint())
+    members = members.join(known.select("set_id", "n_shingles"), "set_id").checkpoint()
     links = components = None
     going, first, count = members.withColumn("component", F.col("set_id")), 1, 1
     while not going.isEmpty():
         heads = going.where(F.col("place").between(first, first + count - 1)).select(
-            "signature", F.col("set_id").alias("src"), F.col("place").alias("head"), F.col("component").alias("own"))
+            "signature", F.col("set_id").alias("src"), F.col("place").alias("head"),
+            F.col("component").alias("own"), F.col("n_shingles").alias("size"))
         pairs = (going.where(F.col("place") > first).join(heads, "signature")
-                 .where((F.col("place") > F.col("head")) & (F.col("component") != F.col("own")))
-                 .select("src", F.col("set_id").alias("dst")).distinct())
-        new = _linked(pairs, bodies).checkpoint()
+                 .where((F.col("place") > F.col("head")) & (F.col("component") != F.col("own"))
+                        & (100 * F.least("size", "n_shingles") >= PERCENT * F.greatest("size", "n_shingles")))
+                 .select("src", F.col("set_id").alias("dst"), (F.col("size") + F.col("n_shingles")).alias("both_sizes")).distinct())
+        new = _linked(docs, pairs, known).checkpoint()
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             ends = links.select(F.explode(F.array("src", "dst")).alias("id"))
@@ -208,7 +235,7 @@ def _still_apart(members: DataFrame, components: DataFrame | None, first: int) -
     return (members.withColumns({"low": F.min("component").over(group), "high": F.max("component").over(group),
                                  "last": F.max("place").over(group)})
             .where((F.col("low") < F.col("high")) & (F.col("last") > first))
-            .select("signature", "set_id", "place", "component"))
+            .select("signature", "set_id", "n_shingles", "place", "component"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -222,7 +249,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Sets are told apart by 64-bit hashes.
     """
     sets = (with_text(docs, "doc_id")
-            .mapInArrow(_describe, "doc_id bigint, n_shingles bigint, set_id bigint").checkpoint())
+            .mapInArrow(_describe, "doc_id bigint, n_shingles bigint, set_id bigint, profile array<bigint>").checkpoint())
     known = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"))
     components = _set_components(docs, sets)
     named = known.withColumn("component", F.col("set_id"))

@@ -7,11 +7,15 @@ import tempfile
 import zipfile
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import clubtally
 
+# Bits of a table that marks 64-bit values, and so what a task holds of it: 2 MB.
+MARK_BITS = 1 << 24
+
 _shipped: set[str] = set()
 
 
@@ -42,3 +46,25 @@ def with_text(docs: DataFrame, *columns: str | F.Column) -> DataFrame:
 def doc_hash_remainder(modulus: int) -> F.Column:
     """crc32 of the id's decimal text modulo ``modulus``; an absent id counts as empty text."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % modulus
+
+
+def marks(values: DataFrame) -> np.ndarray:
+    """A bit for each hash of the only column, a bigint.
+
+    The table spares tasks most values that are not there; it can take others for
+    present, so a join has to follow.  At most ``MARK_BITS / 64`` rows reach the
+    driver, however many values there are.
+    """
+    value = F.pmod(F.col(values.columns[0]), F.lit(MARK_BITS))
+    cells = (values.select((value / 64).cast("int").alias("cell"), (value % 64).cast("int").alias("bit"))
+             .groupBy("cell").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).collect())
+    table = np.zeros(MARK_BITS // 64, np.int64)
+    for cell, bits in cells:
+        table[cell] = bits
+    return table.view(np.uint8)
+
+
+def marked(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which of the hashes (uint64) may be in the table."""
+    bits = values % np.uint64(MARK_BITS)
+    return (table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
