@@ -31,12 +31,15 @@ from clubtally.operators.graph import connected_components
 
 SHINGLE = 5
 PERCENT = 80
-# Above this expected number of equal ranges, two linked sets miss each other
-# with a chance below e**-25.
-SURE = 25
-# There, ranges with fewer shingles than this are passed over: short runs of
-# shingles are what texts share that have one passage in common.
+# Expected number of equal ranges of two sets that are barely similar enough.  They
+# miss each other with a chance of about e**-20.
+SURE = 20
+# Shingles that a range has on average, and must have at least.  Texts with one
+# passage in common agree on short ranges, but hardly on long ones.
+RANGE_SHINGLES = 7
 LEAST_SHINGLES = 3
+# Bands up to this size have so many ranges that one is equal for certain.
+SMALL = 31
 SEEDS = 6
 # Bits of a set's profile: whether the number of its shingles in each of so many
 # classes is odd.  Sets differ in at least as many shingles as their profiles in bits.
@@ -96,18 +99,21 @@ def _bands(size: int) -> list[tuple[int, int]]:
 
 @lru_cache(maxsize=None)
 def _ranges(high: int) -> tuple[np.ndarray, int]:
-    """Lower ends of the hash ranges of a band, and how many may be empty in a set.
+    """Lower ends of a band's hash ranges, and the number of partitions into such ranges.
 
-    Linked sets of sizes x and y differ in at most (x + y) / 9 shingles.  Where
-    sets are large, fewer ranges than that do: about n * exp(-k / n) of n ranges
-    are then equal.  Any number of them may be empty there.
+    Linked sets of sizes x and y differ in at most ``k`` = (x + y) / 9 shingles.
+    Small sets have more ranges than that.  For others about n * exp(-k / n) of n
+    ranges are equal; partitions are added until ``SURE`` are expected.
     """
     k = (high + high * 100 // PERCENT) * (100 - PERCENT) // (100 + PERCENT)
-    n, spare = k + 2 + k // 10, 1 + k // 10
-    if k and (k + 1) * math.exp(-k / (k + 1)) >= SURE:
-        n = next(n for n in range(1, k + 2) if n * math.exp(-k / n) >= SURE)
-        spare = n
-    return (np.arange(n, dtype=np.float64) * (2.0**64 / n)).astype(_U), spare
+    if high <= SMALL:
+        return _cuts(k + 2), SEEDS
+    n = next(n for n in range(2, high) if n * math.exp(-k / n) >= SURE or n * RANGE_SHINGLES >= high)
+    return _cuts(n), math.ceil(SURE / (n * math.exp(-k / n)))
+
+
+def _cuts(n: int) -> np.ndarray:
+    return (np.arange(n, dtype=np.float64) * (2.0**64 / n)).astype(_U)
 
 
 def signatures(shingles: np.ndarray) -> np.ndarray:
@@ -115,25 +121,26 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
     found = []
     if len(shingles) < 4:
         return shingles[:0]
-    for number, high in _bands(len(shingles)):
-        lows, spare = _ranges(high)
-        own = shingles
-        for seed in range(SEEDS):
-            sums = np.zeros(len(own) + 1, _U)
-            np.cumsum(mix(own ^ _SALT), out=sums[1:])
+    own = shingles
+    bands = [(number, high, *_ranges(high)) for number, high in _bands(len(shingles))]
+    for seed in range(max(b[3] for b in bands)):
+        if seed:
+            own = np.sort(mix(own + _U(seed)))
+        sums = np.zeros(len(own) + 1, _U)
+        np.cumsum(mix(own ^ _SALT), out=sums[1:])
+        for band in [b for b in bands if seed < b[3]]:
+            number, high, lows, seeds = band
             cuts = np.append(np.searchsorted(own, lows), len(own))
-            filled = np.diff(cuts) > 0
-            empty = len(lows) - int(filled.sum())
+            sizes = np.diff(cuts)
+            keep = sizes >= LEAST_SHINGLES
+            if high <= SMALL:
+                # Sets that agree on empty ranges alone have two of them or more.
+                # They meet under another partition, at the last one through those.
+                keep = sizes > 0 if seed < seeds - 1 else sizes >= 0
+                if (sizes == 0).sum() < 2:
+                    bands.remove(band)
             value = sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(len(lows), dtype=_U) * _SALT
-            # Sets that agree on empty ranges alone meet under another
-            # partition, at the last one through the empty ranges.
-            keep = filled if seed < SEEDS - 1 else slice(None)
-            if spare == len(lows):
-                keep = np.diff(cuts) >= LEAST_SHINGLES
-            found.append(mix(value[keep] ^ _U(number * 64 + seed)))
-            if empty <= spare:
-                break
-            own = np.sort(mix(own + _U(seed + 1)))
+            found.append(mix(value[keep] ^ _U(number * 1024 + seed)))
     return np.concatenate(found)
 
 
