@@ -16,7 +16,6 @@ from clubtally.config import (
 )
 from clubtally.functions.dates import same_year
 from clubtally.functions.text import round_balance
-from clubtally.operators.joins import checked_broadcast
 
 MEMBER_COLUMNS = ("member_id", "local_name", "display_name", "is_employee")
 
@@ -106,7 +105,7 @@ def priced_lines(members: DataFrame, attendance: DataFrame, dues: DataFrame,
     usage = member_usage(totals, session_counts(attendance), labels)
     tiers = tier_rows(members, dues, as_of, labels)
     lines = (tiers.join(usage.select("member_id", "item", "qty"), "member_id")
-                  .join(checked_broadcast(prices.select("item", "tier", "amount")),
+                  .join(prices.select("item", "tier", "amount"),
                         ["item", "tier"]))
     free = (F.col("is_employee") == labels.employee_flag) & (F.col("item") == labels.practice_item)
     qty_adjusted = F.when(free, F.col("qty") - 1).otherwise(F.col("qty")).cast(QTY_TYPE)
@@ -123,7 +122,7 @@ def unpriced_usage(members: DataFrame, attendance: DataFrame, dues: DataFrame,
     usage = member_usage(item_usage_totals(charges), session_counts(attendance), labels)
     tiers = tier_rows(members, dues, as_of, labels)
     pairs = tiers.join(usage.select("member_id", "item", "qty"), "member_id")
-    priced_keys = checked_broadcast(prices.select("item", "tier").distinct())
+    priced_keys = prices.select("item", "tier").distinct()
     return (pairs.join(priced_keys, ["item", "tier"], "left_anti")
                  .select("member_id", "tier", "item", "qty").distinct())
 
@@ -180,10 +179,13 @@ def attendance_report(members: DataFrame, attendance: DataFrame) -> DataFrame:
 def outstanding_balances(summary: DataFrame, tolerance: int = 1, keep=()) -> DataFrame:
     """Balance owed per summary row; a debt only when strictly above tolerance.
 
+    A null total or payment counts as 0.
+
     ``keep`` names extra summary columns to carry along (such as ``tier``).
     """
     keep = list(keep)
-    balance = (F.col("total_amount") - F.coalesce(F.col("paid_amount"), F.lit(0))).cast(BALANCE_TYPE)
+    zero = F.lit(0)
+    balance = (F.coalesce("total_amount", zero) - F.coalesce("paid_amount", zero)).cast(BALANCE_TYPE)
     return summary.select(
         "member_id", "display_name", *keep, balance.alias("balance"),
     ).select(

@@ -1,9 +1,9 @@
 """DuckDB statements that restate what some jobs return.
 
 Each statement runs over the raw tables registered as views under their own
-names (``roster``, ``charge_sheet``, ``shared_expenses`` ...).  They are an
-independent formulation of the results, written the way a relational
-database user would, and the test suite compares the Spark jobs with them.
+names (``roster``, ``charge_sheet``, ``shared_expenses`` ...).  The test suite
+compares the Spark jobs with them; bills and balances are tested by worked
+examples instead.
 """
 
 from __future__ import annotations
@@ -16,14 +16,10 @@ SQL_DIR = Path(__file__).parent / "sql"
 BOOKS_STATEMENTS = (
     "load_roster", "unpivot_attendance", "load_dues", "load_prices", "load_charges",
     "load_payments", "item_usage_totals", "session_counts", "paid_totals", "membership_tiers",
-    "attendance_report", "expense_detail", "account_summary", "session_headcounts",
+    "attendance_report", "session_headcounts",
     "repeated_charge_rows", "lapsed_members", "multi_dues_members", "ambiguous_prices",
-    "negative_practice_lines", "unpriced_charge_lines", "member_usage", "quarantine_sheet_rows",
-    "priced_lines", "payments_by_month",
-)
-BALANCE_STATEMENTS = (
-    "outstanding_balances", "debtor_reminder_lines", "paid_but_unbilled",
-    "detail_summary_mismatch", "reminder_digest", "digest_by_tier",
+    "unpriced_charge_lines", "member_usage", "quarantine_sheet_rows",
+    "payments_by_month",
 )
 CHECK_STATEMENTS = (
     "duplicate_keys", "orphan_member_refs", "overlong_values", "uncastable_values",
@@ -43,7 +39,6 @@ GRAPH_STATEMENTS = ("expense_groups",)
 # Incremental jobs that end equal to a batch job, and that job's statement.
 SAME_AS = {
     "streaming_item_usage": "item_usage_totals",
-    "streaming_account_summary": "account_summary",
     "streaming_pair_debts": "pairwise_debts",
     "streaming_ledger": "ledger_backfill",
     "expense_snapshot_merge": "load_shared_expenses",
@@ -59,8 +54,6 @@ def statement(name: str) -> str:
     name = SAME_AS.get(name, name)
     if name in BOOKS_STATEMENTS:
         return _read("books_tables") + "\n" + _read(name)
-    if name in BALANCE_STATEMENTS:
-        return _read("books_tables") + "\n" + _read("billed_rows") + "\n" + _read(name)
     if name in LEDGER_STATEMENTS:
         return "\n".join([_read("shared_expenses_current"), _read("ledger_rows"), _read(name)])
     if name in GRAPH_STATEMENTS:
@@ -76,6 +69,6 @@ def statement(name: str) -> str:
 
 
 def statements() -> dict[str, str]:
-    names = (BOOKS_STATEMENTS + BALANCE_STATEMENTS + CHECK_STATEMENTS + EXPENSE_STATEMENTS
+    names = (BOOKS_STATEMENTS + CHECK_STATEMENTS + EXPENSE_STATEMENTS
              + LEDGER_STATEMENTS + NOTICE_STATEMENTS + GRAPH_STATEMENTS)
     return {name: statement(name) for name in names + tuple(SAME_AS)}

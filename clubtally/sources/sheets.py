@@ -48,35 +48,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-# Inputs smaller than this are never re-spread: the shuffle would cost more
-# than the parallel parsing saves.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def _input_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getContentSummary(hpath).getLength()
-
-
-def spread_scan(df: DataFrame, input_bytes: int) -> DataFrame:
-    """Spread a large input that the scan reads in fewer tasks than cores.
-
-    A file with a single row group is read by one task, so every per-row
-    parse before the first shuffle would run on one core.  Large inputs on
-    a cluster split into many tasks by themselves and are left alone.
-    """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if input_bytes >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < parallelism:
-        # Hash on the row's position in the scan: deterministic under task
-        # retries (unlike a round-robin split, which must sort every row
-        # first to stay deterministic).
-        return df.repartition(parallelism, F.monotonically_increasing_id())
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of Parquet tables or CSV exports."""
     root = root.rstrip("/")
@@ -84,7 +55,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
                          (f"{root}/{name}.csv", lambda p: scan_sheet(spark, p)),
                          (f"{root}/{name}", spark.read.parquet)):
         if _exists(spark, path):
-            return spread_scan(reader(path), _input_bytes(spark, path))
+            return reader(path)
     raise FileNotFoundError(f"no table {name!r} under {root}")
 
 

@@ -163,3 +163,12 @@ def test_digest_by_tier_gives_one_message_per_tier(spark):
                                                          by=("tier",)).collect()}
     assert rows["member"].kind == "reminder"
     assert rows["guest"].kind == "announcement"
+
+
+def test_null_totals_count_as_zero(spark):
+    from clubtally.operators.billing import outstanding_balances
+    # A member whose charges have no quantity, and who was refunded 50.
+    summary = spark.sql("SELECT * FROM VALUES ('M1', 'A', CAST(NULL AS decimal(18,2)), -50.00), ('M2', 'B', 7.00, NULL), "
+                        "('M3', 'C', NULL, NULL) AS t(member_id, display_name, total_amount, paid_amount)")
+    got = {r.member_id: (int(r.balance), r.is_debtor) for r in outstanding_balances(summary).collect()}
+    assert got == {"M1": (50, True), "M2": (7, True), "M3": (0, False)}
