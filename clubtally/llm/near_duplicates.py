@@ -181,28 +181,39 @@ def _bodies(wanted):
     return run
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets are similar enough.
+def _linked(docs: DataFrame, likely: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose sets are similar enough, found by reading their texts again."""
+    def side(name: str) -> DataFrame:
+        return bodies.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
 
-    Profiles rule out nearly all others; the texts of the rest are read again.
-    """
-    def side(name: str, table: DataFrame, value: str) -> DataFrame:
-        return table.select(F.col("set_id").alias(name), F.col(value).alias(f"{name}_{value}"))
-
-    apart = " + ".join(f"bit_count(src_profile[{i}] ^ dst_profile[{i}])" for i in range(PROFILE_BITS // 64))
-    likely = (pairs.join(side("src", sets, "profile"), "src").join(side("dst", sets, "profile"), "dst")
-              .where(f"({apart}) * {100 + PERCENT} <= {100 - PERCENT} * both_sizes").select("src", "dst").checkpoint())
     active = likely.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
     readers = sets.join(active, "set_id", "left_semi").select(F.xxhash64("doc_id"))
     wanted = docs.sparkSession.sparkContext.broadcast(marks(readers))
     bodies = (with_text(docs, F.xxhash64("doc_id").alias("key")).mapInArrow(_bodies(wanted), "set_id bigint, shingles array<bigint>")
               .join(active, "set_id", "left_semi").dropDuplicates(["set_id"]))
-    return (likely.join(side("src", bodies, "shingles"), "src").join(side("dst", bodies, "shingles"), "dst")
+    return (likely.join(side("src"), "src").join(side("dst"), "dst")
             .withColumn("both", F.size(F.array_intersect("src_shingles", "dst_shingles")))
             .where(100 * F.col("both") >= PERCENT * (F.size("src_shingles") + F.size("dst_shingles") - F.col("both")))
             .select("src", "dst"))
 
 
+def _likely(going: DataFrame, sets: DataFrame, first: int, count: int) -> DataFrame:
+    """Pairs of ``count`` members from place ``first`` on and later ones that sizes and profiles don't rule out.
+
+    The join itself applies the profiles, so pairs of unlike texts are never written.
+    """
+    described = going.join(sets.select("set_id", "profile"), "set_id")
+    heads = described.where(F.col("place").between(first, first + count - 1)).select(
+        "signature", *(F.col(c).alias(f"head_{c}") for c in ("set_id", "place", "component", "n_shingles", "profile")))
+    rest = described.where(F.col("place") > first)
+    apart = " + ".join(f"bit_count(profile[{i}] ^ head_profile[{i}])" for i in range(PROFILE_BITS // 64))
+    near = (rest["signature"] == heads["signature"]) & F.expr(
+        f"place > head_place AND component != head_component"
+        f" AND 100 * least(n_shingles, head_n_shingles) >= {PERCENT} * greatest(n_shingles, head_n_shingles)"
+        f" AND ({apart}) * {100 + PERCENT} <= {100 - PERCENT} * (n_shingles + head_n_shingles)")
+    return rest.join(heads, near).select(F.col("head_set_id").alias("src"), F.col("set_id").alias("dst")).distinct()
+
+
 def _set_components(docs: DataFrame, sets: DataFrame) -> DataFrame | None:
     """``(set_id, component)`` for the sets linked with another one."""
     group = Window.partitionBy("signature")
@@ -216,14 +227,8 @@ def _set_components(docs: DataFrame, sets: DataFrame) -> DataFrame | None:
     links = components = None
     going, first, count = members.withColumn("component", F.col("set_id")), 1, 1
     while not going.isEmpty():
-        heads = going.where(F.col("place").between(first, first + count - 1)).select(
-            "signature", F.col("set_id").alias("src"), F.col("place").alias("head"),
-            F.col("component").alias("own"), F.col("n_shingles").alias("size"))
-        pairs = (going.where(F.col("place") > first).join(heads, "signature")
-                 .where((F.col("place") > F.col("head")) & (F.col("component") != F.col("own"))
-                        & (100 * F.least("size", "n_shingles") >= PERCENT * F.greatest("size", "n_shingles")))
-                 .select("src", F.col("set_id").alias("dst"), (F.col("size") + F.col("n_shingles")).alias("both_sizes")).distinct())
-        new = _linked(docs, pairs, known).checkpoint()
+        likely = _likely(going, known, first, count).checkpoint()
+        new = _linked(docs, likely, known).checkpoint()
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             ends = links.select(F.explode(F.array("src", "dst")).alias("id"))
