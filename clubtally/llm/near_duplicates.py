@@ -11,7 +11,7 @@ that range are their common signature (PartEnum: Arasu, Ganti and Kaushik,
 Sets that share a signature are compared exactly.  A group of sets with one
 signature is not compared pair by pair: its first members are compared with the
 rest, what links them joins one component, and only groups that still hold
-several components go on, with four times as many first members.
+several components go on, with ``HEADS_GROWTH`` times as many first members.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ SEEDS = 6
 # Bits of a set's profile: whether the number of its shingles in each of so many
 # classes is odd.  Sets differ in at least as many shingles as their profiles in bits.
 PROFILE_BITS = 1024
+# Each round writes the groups that are still apart once more, so there should be few.
+HEADS_GROWTH = 32
 _U = np.uint64
 _SALT = _U(0xA0761D6478BD642F)
 
@@ -233,7 +235,7 @@ def _set_components(docs: DataFrame, sets: DataFrame) -> DataFrame | None:
             links = new if links is None else links.union(new)
             ends = links.select(F.explode(F.array("src", "dst")).alias("id"))
             components = connected_components(links, ends).withColumnRenamed("id", "set_id").checkpoint()
-        first, count = first + count, count * 4
+        first, count = first + count, count * HEADS_GROWTH
         going = _still_apart(going, components, first).checkpoint()
     return components
 
