@@ -229,8 +229,12 @@ def load_prices(sheet: DataFrame, materialize=_same) -> Loaded:
     return Loaded(prices, _quarantine(df.where(F.col("_reason").isNotNull()), "price_sheet"))
 
 
-def load_charges(sheet: DataFrame, members: DataFrame, materialize=_same) -> Loaded:
-    """Charge sheet to ``charges``; every kept row is a separate charge."""
+def load_charges(sheet: DataFrame, members: DataFrame | None, materialize=_same) -> Loaded:
+    """Charge sheet to ``charges``; every kept row is a separate charge.
+
+    Without ``members`` unknown ids are kept, for jobs that look up the sums
+    of each id instead of every row.
+    """
     cols = ("local_name", "member_id", "item", "qty", "update_date")
     df = _with_raw(sheet, cols)
     df = df.select(
@@ -239,7 +243,8 @@ def load_charges(sheet: DataFrame, members: DataFrame, materialize=_same) -> Loa
         na_to_null("update_date").alias("_date_text"), "_cells", "_raw_member_id",
     ).withColumn("qty", parse_decimal("_qty_text", QTY_TYPE, DECIMAL_PATTERN)) \
      .withColumn("update_date", parse_date("_date_text"))
-    df = _known_members(df, F.col("member_id"), members)
+    df = (df.withColumn("_known", F.lit(True)) if members is None
+          else _known_members(df, F.col("member_id"), members))
     df = df.withColumn("_reason", _first_reason(
         ((F.col("_qty_text").isNotNull() & F.col("qty").isNull())
          | (F.col("_date_text").isNotNull() & F.col("update_date").isNull()), "bad_value"),
@@ -251,8 +256,11 @@ def load_charges(sheet: DataFrame, members: DataFrame, materialize=_same) -> Loa
     return Loaded(charges, _quarantine(df.where(F.col("_reason").isNotNull()), "charge_sheet"))
 
 
-def load_payments(sheet: DataFrame, members: DataFrame, materialize=_same) -> Loaded:
-    """Payment sheet to ``payments``; repeats and id-less payments are kept."""
+def load_payments(sheet: DataFrame, members: DataFrame | None, materialize=_same) -> Loaded:
+    """Payment sheet to ``payments``; repeats and id-less payments are kept.
+
+    Without ``members`` unknown ids are kept, as in ``load_charges``.
+    """
     cols = ("member_id", "description", "paid_amount", "payment_date")
     df = _with_raw(sheet, cols)
     df = df.select(
@@ -261,7 +269,8 @@ def load_payments(sheet: DataFrame, members: DataFrame, materialize=_same) -> Lo
         na_to_null("payment_date").alias("_date_text"), "_cells", "_raw_member_id",
     ).withColumn("paid_amount", parse_decimal("_amount_text", MONEY_TYPE, MONEY_PATTERN)) \
      .withColumn("payment_date", parse_date("_date_text"))
-    df = _known_members(df, F.col("member_id"), members)
+    df = (df.withColumn("_known", F.lit(True)) if members is None
+          else _known_members(df, F.col("member_id"), members))
     df = df.withColumn("_reason", _first_reason(
         ((F.col("_amount_text").isNotNull() & F.col("paid_amount").isNull())
          | (F.col("_date_text").isNotNull() & F.col("payment_date").isNull()), "bad_value"),

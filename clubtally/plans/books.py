@@ -89,6 +89,18 @@ class Books:
             self._tables[name] = self._load(name).table
         return self._tables[name]
 
+    def unchecked(self, name: str) -> DataFrame:
+        """Charges or payments whose member ids are still to be looked up.
+
+        One member can have a large share of all rows, so totals are summed
+        per id first and only the sums meet the member table.
+        """
+        if name in self._tables:
+            return self._tables[name]
+        load, sheet = {"charges": (loading.load_charges, "charge_sheet"),
+                       "payments": (loading.load_payments, "payment_sheet")}[name]
+        return load(getattr(self._sheets, sheet), None).table
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -70,18 +70,25 @@ def session_counts(spark: SparkSession, root: str) -> DataFrame:
     return billing.session_counts(_books(spark, root).attendance)
 
 
+def _charge_totals(b) -> DataFrame:
+    """Charged quantities per member and item, summed before the members are looked up."""
+    return billing.item_usage_totals(b.unchecked("charges")).join(
+        b.members.select("member_id"), "member_id", "left_semi")
+
+
 def item_usage_totals(spark: SparkSession, root: str) -> DataFrame:
-    return billing.item_usage_totals(_books(spark, root).charges)
+    return _charge_totals(_books(spark, root))
 
 
 def member_usage(spark: SparkSession, root: str, labels: BillingLabels = DEFAULT_LABELS) -> DataFrame:
     b = _books(spark, root)
-    return billing.member_usage(billing.item_usage_totals(b.charges),
+    return billing.member_usage(_charge_totals(b),
                                 billing.session_counts(b.attendance), labels)
 
 
 def paid_totals(spark: SparkSession, root: str) -> DataFrame:
-    return billing.paid_totals(_books(spark, root).payments)
+    b = _books(spark, root)
+    return billing.paid_totals(b.unchecked("payments")).join(b.members.select("member_id"), "member_id", "left_semi")
 
 
 def payments_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +97,7 @@ def payments_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lines(b, as_of, labels):
-    return billing.priced_lines(b.members, b.attendance, b.dues, b.prices, b.charges, as_of, labels)
+    return billing.priced_lines(b.members, b.attendance, b.dues, b.prices, b.unchecked("charges"), as_of, labels)
 
 
 def priced_lines(spark: SparkSession, root: str, as_of=BILLING_AS_OF,
@@ -104,7 +111,7 @@ def expense_detail(spark: SparkSession, root: str, as_of=BILLING_AS_OF,
 
 
 def _summary(b, as_of, labels):
-    return billing.account_summary(_lines(b, as_of, labels), b.payments)
+    return billing.account_summary(_lines(b, as_of, labels), b.unchecked("payments"))
 
 
 def account_summary(spark: SparkSession, root: str, as_of=BILLING_AS_OF,
@@ -165,7 +172,7 @@ def detail_summary_mismatch(spark: SparkSession, root: str, as_of=BILLING_AS_OF)
     b = _books(spark, root)
     lines = _lines(b, as_of, DEFAULT_LABELS)
     return billing.detail_summary_mismatch(billing.expense_detail(lines),
-                                           billing.account_summary(lines, b.payments))
+                                           billing.account_summary(lines, b.unchecked("payments")))
 
 
 def paid_but_unbilled(spark: SparkSession, root: str, as_of=BILLING_AS_OF) -> DataFrame:

@@ -24,7 +24,7 @@ from clubtally.config import (
     DEFAULT_LEDGER, LEDGER_COLUMNS, LEDGER_HEADERS, SUM_MONEY_TYPE, output_root,
 )
 from clubtally.operators import ledger, loading, settlement
-from clubtally.sources.publish import CSV_WRITE_OPTIONS, write_ledger
+from clubtally.sources.publish import write_ledger
 from clubtally.sources.sheets import read_table
 from clubtally.streaming.runner import (
     COMPACT_EVERY, batch_path, landed_schema, maybe_compact, read_compacted, run_file_stream,
@@ -124,16 +124,9 @@ def stream_ledgers(spark: SparkSession, source: str, users: DataFrame, state: st
                         .where(F.col("export_date").isNotNull()).distinct())
         changed = current_ledgers(spark, state, upto=batch_id).join(months, "export_date", "left_semi")
         changed = changed.checkpoint(eager=True)
-        write_ledger(changed, exports, ("export_date",), headers)
-        # A month whose rows all moved away has no partition in ``changed``;
-        # its export is replaced by a header-only file.  The touched months
-        # of one batch are bounded by the calendar, so they are listed here.
-        emptied = months.join(changed.select("export_date").distinct(), "export_date", "left_anti")
-        for row in emptied.collect():
-            empty = changed.limit(0).drop("export_date")
-            (empty.select(*[empty[c].alias(headers.get(c, c)) for c in empty.columns])
-                  .coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
-                  .csv(f"{exports.rstrip('/')}/export_date={row.export_date.isoformat()}"))
+        # The touched months of one batch are bounded by the calendar.
+        write_ledger(changed, exports, ("export_date",), headers,
+                     [row.export_date for row in months.collect()])
 
     run_file_stream(spark, source, schema, process, state, **stream_options)
     return current_ledgers(spark, state)

@@ -135,3 +135,42 @@ def test_ledger_export_writes_quoted_csv_with_ledger_headers(spark, scratch):
     assert back.count() == 7
     jobs.export_monthly_ledger(spark, root, out, as_of="2023-05-31", user_id=1)
     assert spark.read.options(header="true", escape='"', multiLine="true").csv(out).count() == 7
+
+
+def test_ledger_export_of_an_emptied_month_keeps_only_its_header(spark, scratch):
+    rows = spark.createDataFrame([(7, "tea", dt.date(2024, 1, 31)), (8, "ink", dt.date(2024, 2, 29))],
+                                 "amount int, description string, export_date date")
+    dates = [dt.date(2024, 1, 31), "2024-02-29"]
+    publish.write_ledger(rows, f"{scratch}/ledger", headers={"amount": "Amount"}, dates=dates)
+    publish.write_ledger(rows.where("amount = 7"), f"{scratch}/ledger", headers={"amount": "Amount"}, dates=dates)
+
+    def lines(date):
+        return sorted(r.value for r in spark.read.text(f"{scratch}/ledger/export_date={date}").collect())
+
+    assert len(lines("2024-01-31")) == 2
+    assert [line.replace('"', "") for line in lines("2024-02-29")] == ["Amount,description"]
+
+
+def test_outbox_drops_a_withdrawn_message(spark, scratch, monkeypatch):
+    message = spark.createDataFrame([("Ada owes 5",)], "message string")
+    monkeypatch.setattr(jobs.club, "reminder_digest", lambda *_: message)
+    for day in ("2024-01-01", "2024-01-02"):
+        jobs.write_outbox(spark, "unused", f"{scratch}/outbox", day)
+    monkeypatch.setattr(jobs.club, "reminder_digest", lambda *_: message.limit(0))
+    jobs.write_outbox(spark, "unused", f"{scratch}/outbox", "2024-01-02")
+    left = spark.read.parquet(f"{scratch}/outbox").collect()
+    assert [(r.message, str(r.send_date)) for r in left] == [("Ada owes 5", "2024-01-01")]
+
+
+def test_totals_of_a_member_with_most_rows_leave_unknown_ids_out(spark, scratch):
+    sheets = club_sheets(spark)
+    # Made-up rows: one member with most charges and payments, and an id that the roster lacks.
+    charges = [("甲", "M1", "cake", "0.5", "2023-08-01")] * 500 + [("?", "M99", "cake", "3", "2023-08-01")]
+    payments = [("M1", "share", "2", "2023-08-01")] * 500 + [("M99", "share", "9", "2023-08-01")]
+    sheets._frames["charge_sheet"] = spark.createDataFrame(charges, sheets.charge_sheet.schema)
+    sheets._frames["payment_sheet"] = spark.createDataFrame(payments, sheets.payment_sheet.schema)
+    write_sheets(sheets, f"{scratch}/sheets")
+    totals = jobs.club.item_usage_totals(spark, f"{scratch}/sheets").collect()
+    assert [(r.member_id, r.item, r.qty, r.n_lines) for r in totals] == [("M1", "cake", Decimal(250), 500)]
+    paid = jobs.club.paid_totals(spark, f"{scratch}/sheets").collect()
+    assert [(r.member_id, r.n_payments) for r in paid] == [("M1", 500)]
