@@ -122,14 +122,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The folder for what later sessions read again: stream state and outputs.
+
+    Spark puts each session's checkpoints in a folder of their own below
+    ``spark.checkpoint.dir``; this is that setting itself, the same every time.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    return path.rstrip("/") if path else checkpoint_root(spark)
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs write outputs when the caller names no destination.
 
-    ``spark.clubtally.outputDir`` wins; otherwise a folder below the
-    checkpoint directory is used.
+    ``spark.clubtally.outputDir`` wins; otherwise a folder below
+    ``spark.checkpoint.dir`` is used.
     """
     path = spark.conf.get("spark.clubtally.outputDir", None)
-    return path.rstrip("/") if path else checkpoint_root(spark) + "/clubtally-output"
+    return path.rstrip("/") if path else lasting_root(spark) + "/clubtally-output"
 
 
 # Session settings these jobs rely on at scale: adaptive execution (runtime

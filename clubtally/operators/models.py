@@ -29,15 +29,17 @@ def _expense_features(expenses: DataFrame) -> DataFrame:
     )
 
 
-def train_category_classifier(expenses: DataFrame, max_iter: int = 50,
-                              reg: float = 0.01) -> PipelineModel:
+def train_category_classifier(expenses: DataFrame, max_iter: int = 50, reg: float = 0.01,
+                              mapping: dict | None = None) -> PipelineModel:
     """Multinomial logistic regression over description words and log cost.
 
-    Trains on expenses whose category name is present.  The returned model
+    Trains on expenses whose category the bookkeeping mapping knows, so every
+    prediction is one that can be booked.  The returned model
     needs no label column, so it scores expenses with missing or unknown
     categories too.
     """
-    labelled = _expense_features(expenses).where(F.col("category_name").isNotNull())
+    labelled = _expense_features(expenses).where(
+        F.col("category_name").isin(*(CATEGORY_MAP if mapping is None else mapping)))
     indexer = StringIndexer(inputCol="category_name", outputCol="label").fit(labelled)
     stages = [
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[\s\p{Punct}]+",

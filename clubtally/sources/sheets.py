@@ -1,7 +1,8 @@
 """Readers for exported sheet tabs and landed shared-expense records.
 
-A folder of tables holds one dataset per name, either as Parquet
-(``<root>/<name>.parquet``) or as CSV exports (``<root>/<name>.csv``).
+A folder of tables holds one dataset per name: as Parquet
+(``<root>/<name>.parquet``), as CSV exports (``<root>/<name>.csv``) or, for
+shared expenses as the service sends them, as JSON lines (``<root>/<name>.json``).
 Sheets are read as all-text columns and bound by header name, never by
 position.
 """
@@ -49,10 +50,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder of Parquet tables or CSV exports."""
+    """Read table ``name`` from a folder of Parquet tables, CSV exports or JSON lines."""
     root = root.rstrip("/")
     for path, reader in ((f"{root}/{name}.parquet", spark.read.parquet),
                          (f"{root}/{name}.csv", lambda p: scan_sheet(spark, p)),
+                         (f"{root}/{name}.json", lambda p: scan_shared_expenses(spark, p)),
                          (f"{root}/{name}", spark.read.parquet)):
         if _exists(spark, path):
             return reader(path)

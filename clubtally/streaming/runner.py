@@ -17,17 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clubtally.config import checkpoint_root
+from clubtally.config import lasting_root
 
 
 def stream_location(spark: SparkSession, name: str, source: str) -> str:
     """Default state folder of a named stream over ``source``.
 
-    It lies under the checkpoint directory and is keyed by the source path,
-    so running the job again over the same source resumes where it stopped.
+    It lies under ``spark.checkpoint.dir`` and is keyed by the source path, so
+    a later session that runs the job over the same source resumes where it stopped.
     """
     key = hashlib.sha256(source.encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/clubtally-streams/{name}-{key}"
+    return f"{lasting_root(spark)}/clubtally-streams/{name}-{key}"
 
 
 def landed_schema(spark: SparkSession, source: str, options: dict) -> T.StructType:

@@ -1,16 +1,20 @@
 """Publishing, refresh, restart, database transfer and snapshot merge."""
 
 import datetime as dt
+import glob
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from clubtally.config import output_root
 from clubtally.operators import loading
 from clubtally.operators.snapshots import merge_expense_batch, read_snapshot
 from clubtally.plans import jobs
 from clubtally.sources import publish
 from clubtally.sources.jdbc import transfer_table
+from clubtally.sources.sheets import read_table
+from clubtally.streaming.runner import stream_location
 from tests.expense_rows import expense_frame
 from tests.sheets import LABELS, club_sheets, write_sheets
 
@@ -54,18 +58,54 @@ def test_refresh_rerun_and_restart_give_identical_outputs(spark, scratch):
     assert set(first) == set(jobs.OUTPUT_ORDER)
     snapshot = {n: _sorted(jobs.read_books_output(spark, target, n)) for n in jobs.OUTPUT_ORDER
                 if n != "quarantine"}
-    # A stopped run: one output half written under the same version.
+    # A stopped run of the same version leaves rows in the folder that isn't live.
     version = publish.current_version(spark, f"{target}/members")
-    spark.range(3).write.mode("append").parquet(f"{target}/expense_detail/v={version}")
+    partial = f"{target}/expense_detail/v={version}{publish.SECOND}"
+    spark.range(3).write.parquet(partial)
     restarted = {r.output: r.rows for r in jobs.refresh_restart(
         spark, root, target, as_of="2023-12-10", labels=LABELS).collect()}
     assert restarted == first
-    for name, rows in snapshot.items():
-        if name != "expense_detail":
-            assert _sorted(jobs.read_books_output(spark, target, name)) == rows
     assert _refresh(spark, root, target) == first
-    assert _sorted(jobs.read_books_output(spark, target, "expense_detail")) == \
-        snapshot["expense_detail"]
+    for name, rows in snapshot.items():
+        assert _sorted(jobs.read_books_output(spark, target, name)) == rows
+    assert not glob.glob(f"{partial}/*.parquet")
+
+
+def test_a_failed_write_leaves_the_live_version_whole(spark, scratch):
+    target = f"{scratch}/report"
+    publish.publish_table(spark.range(5), target, "v1")
+    broken = spark.range(5).select(F.when(F.col("id") > 3, F.raise_error(F.lit("made to fail"))).otherwise("x").alias("id"))
+    for _ in range(2):
+        with pytest.raises(Exception, match="made to fail"):
+            publish.publish_table(broken, target, "v1")
+        assert publish.read_published(spark, target).count() == 5
+    publish.publish_table(spark.range(7), target, "v1")
+    publish.publish_table(spark.range(8), target, "v1")
+    assert publish.current_version(spark, target) == "v1"
+    assert publish.read_published(spark, target).count() == 8
+
+
+def test_a_changed_roster_gives_another_version(spark, scratch):
+    root = f"{scratch}/sheets"
+    write_sheets(club_sheets(spark), root)
+    first = jobs.input_version(jobs.read_sheets(spark, root), "2023-12-10")
+    assert jobs.input_version(jobs.read_sheets(spark, root), "2023-12-10") == first
+    assert jobs.input_version(jobs.read_sheets(spark, root), "2023-12-11") != first
+    club_sheets(spark).roster.limit(2).write.mode("overwrite").parquet(f"{root}/roster.parquet")
+    assert jobs.input_version(jobs.read_sheets(spark, root), "2023-12-10") != first
+
+
+def test_expenses_landed_as_json_lines(spark, scratch):
+    expense_frame(spark).write.json(f"{scratch}/shared_expenses.json")
+    got = read_table(spark, scratch, "shared_expenses")
+    assert _sorted(loading.load_shared_expenses(got)) == _sorted(loading.load_shared_expenses(expense_frame(spark)))
+
+
+def test_state_and_outputs_stay_in_the_configured_folder(spark, monkeypatch):
+    # Spark gives each session its own checkpoint folder below the setting.
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, key, default=None: {"spark.checkpoint.dir": "/shared/"}.get(key, default))
+    assert stream_location(spark, "ledger", "/in").startswith("/shared/clubtally-streams/ledger-")
+    assert output_root(spark) == "/shared/clubtally-output"
 
 
 def test_refresh_fails_without_writing_when_a_report_is_empty(spark, scratch):

@@ -41,6 +41,13 @@ def test_category_classifier_held_out_accuracy(spark):
     assert acc > 0.9
 
 
+def test_unmapped_categories_are_never_predicted(spark):
+    data = _expenses(spark, n=200).withColumn(
+        "category_name", F.when(F.col("expense_id") % 2 == 0, "Odds and ends").otherwise(F.col("category_name")))
+    filled = models.predict_categories(models.train_category_classifier(data), data)
+    assert {r[0] for r in filled.select("filled_category").distinct().collect()} <= set(WORDS)
+
+
 def test_fill_prefers_known_and_near_names(spark):
     data = _expenses(spark, n=200)
     model = models.train_category_classifier(data)
