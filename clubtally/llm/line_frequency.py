@@ -1,10 +1,12 @@
-"""Boilerplate lines, found by how many documents of a host have them.
+"""Boilerplate lines, found by how many documents of a host, or of all hosts, have them.
 
 Lines are compared as their lower-case letters and digits, every digit as 0.
-A host's line that more than ``max_documents`` different texts contain is
-removed, and a document that loses most of its words is rejected.  Before that,
-a document must pass two plain rules: enough words, and few words in repeated
-five-word windows.
+A line is removed from a host's documents if more than 2 % of the host's
+different texts contain it, and from all documents if more than 0.2 % of all
+different texts do, so verdicts do not depend on how large the table is.  In
+small tables a line must also be in more texts than a fixed number.  A document
+that loses most of its words is rejected.  Before that, a document must pass two
+plain rules: enough words, and few words in repeated five-word windows.
 """
 
 from __future__ import annotations
@@ -23,7 +25,11 @@ from clubtally.llm.words import ALPHANUMERIC_LOWER
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+# A line stays if it is in no more texts of a host than this number or this share
+# of them.  Over all hosts the number is doubled, so that a small host's own lines
+# stay where others quote them, and the share is smaller, as hosts differ.
 MAX_DOCUMENTS = 10
+MAX_HOST_PERMILLE, MAX_OVERALL_PERMILLE = 20, 2
 MIN_LEFT_PERCENT = 50
 
 _LINE = bytes(ord("0") if chr(c).isdigit() and c < 128 else c for c in ALPHANUMERIC_LOWER)
@@ -63,6 +69,8 @@ def frequent_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, with_cle
 
     ``source`` is the host; an absent one counts as a host of its own.  Equal
     texts count once in a line's frequency, so copies alone condemn no line.
+    Lines in up to ``max_documents`` texts of a host, and in up to twice as many
+    over all hosts, stay whatever their share.
     ``removed_lines`` numbers the lines to drop, ``removed_words`` counts their
     words.  ``kept`` is false if ``base_failed`` or if under half of the words
     are left.  Null and empty texts have no words and fail the base rules.
@@ -76,9 +84,21 @@ def frequent_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, with_cle
     rows = with_text(docs, row, "doc_id", host, *texts).mapInArrow(
         _describe, f"{own if with_cleaned_text else columns}, content bigint, lines {_LINES}").checkpoint()
     lines = rows.select("row", "host", "content", F.inline("lines"))
-    frequent = (lines.groupBy("host", "line", "content").agg(F.lit(1).alias("one"))
-                .groupBy("host", "line").agg(F.count("*").alias("documents"))
-                .where(F.col("documents") > max_documents).select("host", "line"))
+    # No line is in more texts of a host than over all, so few lines are counted by host.
+    # Counting by structs makes Spark deal rows anew before and after the join by line,
+    # so that it can split a common line's texts over tasks.
+    overall = (lines.select(F.struct("line").alias("key"), "content").distinct().groupBy("key").agg(F.count("*").alias("overall"))
+               .where(F.col("overall") > max_documents).select("key.line", "overall"))
+    by_host = (lines.join(overall, "line").groupBy(F.struct("host", "line").alias("own"), "content")
+               .agg(F.max("overall").alias("overall"))
+               .groupBy("own").agg(F.count("*").alias("documents"), F.max("overall").alias("overall"))
+               .select("own.*", "documents", "overall"))
+    host_texts = rows.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("host_texts"))
+    all_texts = rows.select("content").distinct().agg(F.count("*").alias("all_texts"))
+    frequent = by_host.join(host_texts, "host").crossJoin(all_texts).where(
+        ((F.col("documents") > max_documents) & (1000 * F.col("documents") > MAX_HOST_PERMILLE * F.col("host_texts")))
+        | ((F.col("overall") > 2 * max_documents) & (1000 * F.col("overall") > MAX_OVERALL_PERMILLE * F.col("all_texts")))
+    ).select("host", "line")
     removed = (lines.join(frequent, ["host", "line"]).groupBy("row")
                .agg(F.sum("words").alias("removed_words"), F.array_sort(F.collect_list("number")).alias("removed_lines")))
     judged = rows.drop("content", "lines", "host").join(removed, "row", "left").drop("row").withColumns({

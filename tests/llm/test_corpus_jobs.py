@@ -126,6 +126,17 @@ def test_line_counts_and_verdicts(spark):
     assert len(got) == len(rows)
 
 
+def test_line_limits_follow_the_number_of_texts(spark):
+    # Made-up pages: one line is in 5 texts of each of 6 hosts, another in 12 of a host's 1000 texts.
+    spread, rare = "read more about this topic in our archive of stories", "it rained all day and nobody went out to play"
+    own = "some plain words of page {0} which nobody else has {0}"
+    rows = [(i, f"{spread}\n{own.format(chr(97 + i // 26) + chr(97 + i % 26))}", f"h{i % 6}") for i in range(30)]
+    rows += [(i, f"{rare}\nnote" * (i < 112) + "\n" + own.format("".join(chr(97 + int(d)) for d in str(i))), "large") for i in range(100, 1100)]
+    got = {r.doc_id: r.removed_lines for r in frequent_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert all(got[i] == [0] for i in range(30))
+    assert all(got[i] == [] for i in range(100, 1100))
+
+
 def test_lattice_sums_all_segmentations():
     pieces = {b" ab": -1.0, b" a": -2.0, b"b": -1.5, b"a": -3.0, b" ": -4.0, b"ab": -2.5}
     want = math.log(sum(map(math.exp, (-1.0, -3.5, -6.5, -8.5))))
