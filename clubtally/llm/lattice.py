@@ -26,7 +26,6 @@ from clubtally.llm.words import BLANK_SEPARATED_LOWER, mix, word_blocks
 
 # Most frequent words whose values every task holds; the others are joined.
 SHARED_WORDS = 500_000
-LONGEST_PIECE = 16
 _U = np.uint64
 _BASE = _U(0x2545F4914F6CDD1D)
 
@@ -199,7 +198,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str) -> DataFrame
     # A character may be both a piece and a byte; the two ways add up.
     table: dict[bytes, float] = {}
     for text, log in zip(pieces.texts, logs, strict=False):
-        if text is not None and len(text) <= LONGEST_PIECE:
+        if text is not None:
             table[text] = np.logaddexp(table.get(text, -np.inf), log)
 
     scale = float(np.log10(total + distinct + 1))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clubtally.llm.decontamination import benchmark_hits
-from clubtally.llm.lattice import Lattice, score_texts
+from clubtally.llm.lattice import Lattice, Pieces, score_texts
 from clubtally.llm.license_scan import scan_licenses
 from clubtally.llm.line_frequency import frequent_lines
 from clubtally.llm.near_duplicates import near_duplicate_groups, signatures
@@ -143,6 +143,13 @@ def test_lattice_sums_all_segmentations():
     assert Lattice(pieces).words([b"ab"])[0] == pytest.approx(want)
 
 
+def test_long_pieces_count_in_the_lattice(spark):
+    # One word that is a single piece of 17 bytes; it and the end mark are seen once, all other pieces never.
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    row = score_texts(spark.createDataFrame([(1, "является")], "doc_id bigint, text string"), F.lit(False), path).first()
+    assert row.score >= 2 * math.log10(2 / (len(Pieces(path).texts) + 3)) - 1e-9
+
+
 def test_word_model_matches_its_formula(docs):
     held_out = F.coalesce(F.col("doc_id") % 4 == 0, F.lit(False))
     counts, ends = Counter(), 0
