@@ -170,21 +170,55 @@ _NUMBERS = {
 }
 _PATTERNS = {kind: (re.compile(rf"(?<![\w+])(?:{pattern})(?!\w)", re.ASCII), change)
              for kind, (pattern, change) in _NUMBERS.items()}
+# Kinds whose numbers may be written in groups, so that a neighbour can look like one more group.
+_GROUPED = ("account", "card")
+_USUAL_CARD = re.compile(r"(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\w)", re.ASCII)
 _EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])")
 _FOUND = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
+def _readings(kind: str, pattern: re.Pattern, text: str, at: int) -> Iterator[re.Match]:
+    """Matches from ``at`` on; of grouped numbers also the shorter ones that end at a separator.
+
+    A card in one of the usual layouts comes before longer readings.  Only such
+    cards may start inside a longer match, or rows of small numbers would pass.
+    """
+    if kind not in _GROUPED:
+        yield from pattern.finditer(text, at)
+        return
+    reach = at
+    while m := pattern.search(text, at):
+        at, inside, reach = m.start() + 1, m.start() < reach, max(reach, m.end())
+        if kind == "card" and (usual := _USUAL_CARD.match(text, m.start())):
+            yield usual
+        while m and not (kind == "card" and inside):
+            yield m
+            cut = max(m[0].rfind(" "), m[0].rfind("-"))
+            m = pattern.match(text, m.start(), m.start() + cut) if cut > 0 else None
+
+
 def replace_values(text: str, permutation: Permutation, back: bool = False) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with pseudonyms, and ``(kind, start, end)`` of each in the new text."""
     turn = lambda value, count, tweak: permutation.apply(value, count, tweak, back)
     found: list[tuple[int, int, str, str]] = []
     taken: list[tuple[int, int]] = []
 
-    def take(kind: str, pattern: re.Pattern, change: Callable) -> None:
-        for m in pattern.finditer(text):
+    def first(kind: str, pattern: re.Pattern, change: Callable, text: str, at: int) -> tuple[int, int, str] | None:
+        for m in _readings(kind, pattern, text, at):
             if all(m.end() <= a or m.start() >= b for a, b in taken) and (new := change(m[0], turn)) is not None:
-                found.append((m.start(), m.end(), kind, new))
-                taken.append((m.start(), m.end()))
+                return m.start(), m.end(), new
+        return None
+
+    def take(kind: str, pattern: re.Pattern, change: Callable) -> None:
+        at = 0
+        while value := first(kind, pattern, change, text, at):
+            start, end, new = value
+            # A pseudonym that would be read together with its neighbours could not be restored; the next one is taken.
+            while kind in _GROUPED and first(kind, pattern, change, text[:start] + new + text[end:], at)[:2] != (start, end):
+                new = change(new, turn)
+            found.append((start, end, kind, new))
+            taken.append((start, end))
+            at = end
 
     if "@" in text:
         take("email", _EMAIL, _email)

@@ -212,6 +212,19 @@ def test_pseudonyms_keep_format_and_can_be_restored(spark, docs):
     assert sorted(Permutation(b"k").apply(i, 97, "t") for i in range(97)) == list(range(97))
 
 
+def test_numbers_beside_short_neighbours_are_replaced():
+    # Made-up numbers with valid check digits.
+    card, grouped, account = "4111111111111111", "4111 1111 1111 1111", "AT61 1904 3002 3457 3201"
+    for key in (b"%d" % i for i in range(60)):
+        alone = replace_values(card, Permutation(key))[0]
+        for value, text in ((card, "{} 12/25"), (card, "{} 123"), (grouped, "{} 12/25"), (grouped, "no. 7 {} 123"), (account, "{} EUR"),
+                            (account, "IBAN {} BIC")):
+            new, found = replace_values(text.format(value), Permutation(key))
+            assert len(found) == 1 and value not in new and new.endswith(text[-3:])
+            assert replace_values(new, Permutation(key), back=True)[0] == text.format(value)
+            assert value == account or text[0] != "{" or new.replace(" ", "").startswith(alone)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     tokens = os.environ["TOKENIZER_DIR"]
