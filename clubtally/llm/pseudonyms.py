@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
+from functools import cache
 from math import isqrt
 
 import pyarrow as pa
@@ -142,28 +144,51 @@ def _key(text: str, turn: Callable) -> str | None:
     return value.upper() if text.upper() == text else value
 
 
-def _day(text: str, turn: Callable) -> str | None:
-    numbers = re.findall(r"\d+", text)
-    order = (0, 1, 2) if len(numbers[0]) == 4 else (2, 1, 0)
+def _date(numbers: list[str], order: tuple[int, int, int]) -> date | None:
     try:
         day = date(*(int(numbers[i]) for i in order))
     except ValueError:
         return None
-    if not _FIRST_DAY <= day <= _LAST_DAY:
+    return day if _FIRST_DAY <= day <= _LAST_DAY else None
+
+
+@cache
+def _days_like(month: str, day: str, month_first: bool) -> list[int]:
+    """Days since the first one that can be written like this month and day.
+
+    If one of the two has a single digit, both keep their number of digits and
+    leading zeros.  Month-first dates are those that make no sense day-first.
+    """
+    def like(number: int, form: str) -> bool:
+        return len(month) == len(day) == 2 or (number > 9) == (len(form) == 2 and form[0] != "0")
+
+    days = ((i, _FIRST_DAY + timedelta(i)) for i in range((_LAST_DAY - _FIRST_DAY).days + 1))
+    return [i for i, d in days if like(d.month, month) and like(d.day, day) and (d.day > 12 or not month_first)]
+
+
+def _day(text: str, turn: Callable) -> str | None:
+    """Read day-first unless the year leads or only month-first is valid."""
+    numbers = re.findall(r"\d+", text)
+    orders = ((0, 1, 2),) if len(numbers[0]) == 4 else ((2, 1, 0), (2, 0, 1))
+    order, day = next(((o, d) for o in orders if (d := _date(numbers, o))), (None, None))
+    if day is None:
         return None
-    day = _FIRST_DAY + timedelta(turn((day - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1, "day"))
-    new = (f"{day.year:04}", f"{day.month:02}", f"{day.day:02}")
-    parts = iter([new[i] for i in order])
+    month_first = order == (2, 0, 1)
+    # Equal forms share a list: only the number of digits and a leading zero matter.
+    forms = ["0" + "1" * (len(n) - 1) if n[0] == "0" else "1" * len(n) for n in (numbers[order[1]], numbers[order[2]])]
+    days = _days_like(*forms, month_first)
+    day = _FIRST_DAY + timedelta(days[turn(bisect_left(days, (day - _FIRST_DAY).days), len(days), "day")])
+    new = dict(zip(order, (day.year, day.month, day.day), strict=True))
+    parts = iter([f"{new[i]:0{len(numbers[i])}}" for i in range(3)])
     return re.sub(r"\d+", lambda m: next(parts), text)
 
 
-# Kinds in the order in which they are tried at a place.  Days and months are
-# written with two digits, so that a pseudonym has the length of its origin.
+# Kinds in the order in which they are tried at a place.
 _NUMBERS = {
     "account": (r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _account),
     "key": (r"[0-9a-f]{32,64}|[0-9A-F]{32,64}", _key),
     "phone": (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}", _phone),
-    "day": (r"\d{4}-\d{2}-\d{2}|\d{2}([./])\d{2}\1\d{4}", _day),
+    "day": (r"\d{4}-\d{2}-\d{2}|\d{1,2}([./])\d{1,2}\1\d{4}", _day),
     "social": (r"\d{3}-\d{2}-\d{4}", _social),
     "address": (r"\d{1,3}(?:\.\d{1,3}){3}", _address),
     "card": (r"\d(?:[ -]?\d){12,18}", _card),

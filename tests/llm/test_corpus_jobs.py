@@ -225,6 +225,19 @@ def test_numbers_beside_short_neighbours_are_replaced():
             assert value == account or text[0] != "{" or new.replace(" ", "").startswith(alone)
 
 
+def test_dates_keep_their_written_format():
+    # Made-up dates.
+    forms = {"12/25/1987": r"(0\d|1[0-2])/(1[3-9]|[23]\d)/\d{4}", "25/12/1987": r"\d\d/\d\d/\d{4}", "3/7/1987": r"\d/\d/\d{4}",
+             "3.7.1987": r"\d\.\d\.\d{4}", "7/25/1987": r"\d/(1[3-9]|[23]\d)/\d{4}", "3/12/1987": r"\d/1[0-2]/\d{4}",
+             "03/7/1987": r"0\d/\d/\d{4}", "1987-12-25": r"\d{4}-\d\d-\d\d"}
+    for key in (b"%d" % i for i in range(40)):
+        for text, form in forms.items():
+            new, found = replace_values(f"born {text}.", Permutation(key))
+            assert [f[0] for f in found] == ["day"] and re.fullmatch(f"born {form}\\.", new)
+            assert replace_values(new, Permutation(key), back=True)[0] == f"born {text}."
+    assert replace_values("2/30/1987 31/4/1987 13/13/1987", Permutation(b"k"))[1] == []
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     tokens = os.environ["TOKENIZER_DIR"]
