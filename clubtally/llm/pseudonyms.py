@@ -5,7 +5,8 @@ addresses, e-mail addresses, hexadecimal keys and dates are found by pattern,
 checked (check digits, ranges, the calendar), turned into a number below the
 count of values their format has, and permuted by a Feistel network under a
 secret key.  The result is a valid value of the format.  Equal values get equal
-pseudonyms in all documents, and whoever has the key can restore them.
+pseudonyms in all documents, and whoever has the key can restore them.  Only a
+card or account number whose neighbours could belong to it may get another one.
 """
 
 from __future__ import annotations
