@@ -18,6 +18,7 @@ from clubtally.llm.pseudonyms import pseudonymise
 from clubtally.llm.sharding import assign_shards
 from clubtally.llm.tables import doc_hash_remainder, read
 from clubtally.llm.url_filter import judge_urls
+from clubtally.llm.whitening import fit_whitening, whiten
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -106,3 +107,15 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     law = F.lit("bytes").alias("law")
     return assign_shards(read(spark, root, "documents"), SHARDS).select(
         "doc_id", "size", "text_crc32", law, "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's coordinates on the 16 strongest components, scaled to unit variance."""
+    vectors = read(spark, root, "embeddings")
+    model = fit_whitening(vectors)
+    explained = F.array(*(F.lit(float(v)) for v in model.explained)).cast("array<double>")
+    return whiten(vectors, model).select(
+        "vec_id", F.lit(model.n).cast("bigint").alias("n"), F.expr("try_cast(deviation AS bigint)").alias("deviation"),
+        F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+        explained[F.col("at")].alias("explained"), F.lit(model.identity_error).alias("identity_error"))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import clubtally
+from clubtally.config import checkpoint_root
 
 # Bits of a table that marks 64-bit values, and so what a task holds of it: 2 MB.
 MARK_BITS = 1 << 24
@@ -23,6 +27,19 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+@contextmanager
+def stored(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``rows`` written once to the shared checkpoint folder and read back; the files go on leaving."""
+    spark = rows.sparkSession
+    folder = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Sends this package to the executors, once an application, in case it isn't installed there."""
     context = spark.sparkContext
