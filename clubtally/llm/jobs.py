@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubtally.llm import quality_classifier
+from clubtally.llm.collocations import mine_phrases
 from clubtally.llm.decontamination import benchmark_hits
 from clubtally.llm.lattice import score_texts
 from clubtally.llm.license_scan import scan_licenses
@@ -119,3 +120,9 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
         F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
         explained[F.col("at")].alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    found = mine_phrases(read(spark, root, "documents"))
+    return found.withColumn("rank", F.col("rank").cast("bigint"))
