@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clubtally.config import output_root
 from clubtally.llm import quality_classifier
 from clubtally.llm.collocations import mine_phrases
 from clubtally.llm.decontamination import benchmark_hits
@@ -18,11 +19,13 @@ from clubtally.llm.packing import pack
 from clubtally.llm.pseudonyms import pseudonymise
 from clubtally.llm.sharding import assign_shards
 from clubtally.llm.tables import doc_hash_remainder, read
+from clubtally.llm.token_store import read_token_store, write_token_store
 from clubtally.llm.url_filter import judge_urls
 from clubtally.llm.whitening import fit_whitening, whiten
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 PIECE_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 SHARDS = 24
 # Every fifth document, by a hash of its id, is kept for measuring the classifier.
 QUALITY_FOLDS = 5
@@ -126,3 +129,11 @@ def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     found = mine_phrases(read(spark, root, "documents"))
     return found.withColumn("rank", F.col("rank").cast("bigint"))
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all documents' token ids to a store in the output folder and describes what is read back."""
+    folder = f"{output_root(spark)}/token_ids"
+    write_token_store(read(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE), folder)
+    # The next run replaces the store.
+    return read_token_store(spark, folder, with_ids=False).drop("ids").checkpoint()

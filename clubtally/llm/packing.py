@@ -13,6 +13,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,9 @@ from clubtally.llm.tables import with_text
 
 LONGEST = 2048
 END_OF_DOCUMENT = 1
-# Words whose ids a Python worker remembers; others are encoded each time.
-KNOWN_WORDS = 1_000_000
+# Memory for the words whose ids a task remembers, and what one takes besides its
+# letters and ids; others are encoded each time.
+KNOWN_BYTES, WORD_BYTES = 96 << 20, 190
 # An apostrophe may belong to a contraction, an angle bracket to a special token.
 _MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 
@@ -41,17 +43,26 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[bytes, bytes] = {}
+        self.room = KNOWN_BYTES
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+    def words(self, text: bytes) -> list[bytes]:
+        """Parts of a text whose ids don't depend on each other."""
         # The tokenizer reads capitals as small letters, but marks special
         # tokens before that.
-        split = [(t.lower() if t.isascii() and b"<|" not in t else t).split() for t in texts]
+        return (text.lower() if text.isascii() and b"<|" not in text else text).split()
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        split = [self.words(t) for t in texts]
         coded = [[*map(self.known.get, words)] for words in split]
         new = self._new_words({w for words, ids in zip(split, coded, strict=True) if None in ids
                                for w, i in zip(words, ids, strict=True) if i is None})
-        if len(self.known) < KNOWN_WORDS:
+        if self.room > 0:
             self.known.update(new)
+            self.room -= sum(map(len, new)) + sum(map(len, new.values())) + WORD_BYTES * len(new)
         return [np.frombuffer(b"".join([new[w] if i is None else i for w, i in zip(words, ids, strict=True)]
                                        if None in ids else ids), "<u4")
                 for words, ids in zip(split, coded, strict=True)]
@@ -75,15 +86,19 @@ class WordEncoder:
         return found
 
 
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[tuple[type, str], WordEncoder] = {}
 
 
-def encoder(path: str) -> WordEncoder:
-    """One encoder a Python worker, so that later tasks find its words."""
-    if path not in _encoders:
+@contextmanager
+def task_encoder(path: str, kind: type[WordEncoder] = WordEncoder) -> Iterator[WordEncoder]:
+    """An encoder whose tokenizer is read once a Python worker; its words are forgotten when the task ends."""
+    if (kind, path) not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+        _encoders[kind, path] = kind(path)
+    try:
+        yield _encoders[kind, path]
+    finally:
+        _encoders[kind, path].forget()
 
 
 def piece_lengths(n: int, longest: int = LONGEST) -> list[int]:
@@ -96,7 +111,7 @@ SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
           "bucket int, ids array<int>")
 
 
-def _batches_of(texts: list[bytes], most: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
+def text_groups(texts: list[bytes], most: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
     first = size = 0
     for i, text in enumerate(texts):
         if size and size + len(text) > most:
@@ -122,29 +137,32 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = LONGEST, end: int = END
     ``sequence_id`` follows from the row's place in the input.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
-        for batch in batches:
-            for first, texts in _batches_of([t or b"" for t in batch.column("text").to_pylist()]):
-                at, cells, parts = [], [], []
-                for i, ids in enumerate(encode(texts)):
-                    ids = np.append(ids, np.uint32(end))
-                    start = 0
-                    for length in piece_lengths(len(ids), longest):
-                        own = ids[start : start + length]
-                        at.append(first + i)
-                        cells.append((start, length, zlib.crc32(own.tobytes()), len(ids)))
-                        if with_ids:
-                            parts.append(own.view(np.int32))
-                        start += length
-                at = np.array(at)
-                start, length, crc, total = np.array(cells, np.int64).T
-                ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-                lists = (pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)))
-                         if with_ids else pa.nulls(len(at), pa.list_(pa.int32())))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(at)), pa.array(start), pa.array(length), pa.array(crc),
-                     pa.array(total), pa.array(np.log2(length).astype(np.int32)), lists],
-                    ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "bucket", "ids"])
+        with task_encoder(tokenizer) as encoder:
+            for batch in batches:
+                for first, texts in text_groups([t or b"" for t in batch.column("text").to_pylist()]):
+                    yield _pieces(batch.column("doc_id"), first, encoder.encode(texts))
+
+    def _pieces(doc_ids: pa.Array, first: int, encoded: list[np.ndarray]) -> pa.RecordBatch:
+        at, cells, parts = [], [], []
+        for i, ids in enumerate(encoded):
+            ids = np.append(ids, np.uint32(end))
+            start = 0
+            for length in piece_lengths(len(ids), longest):
+                own = ids[start : start + length]
+                at.append(first + i)
+                cells.append((start, length, zlib.crc32(own.tobytes()), len(ids)))
+                if with_ids:
+                    parts.append(own.view(np.int32))
+                start += length
+        at = np.array(at)
+        start, length, crc, total = np.array(cells, np.int64).T
+        ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)))
+                 if with_ids else pa.nulls(len(at), pa.list_(pa.int32())))
+        return pa.RecordBatch.from_arrays(
+            [doc_ids.take(pa.array(at)), pa.array(start), pa.array(length), pa.array(crc),
+             pa.array(total), pa.array(np.log2(length).astype(np.int32)), lists],
+            ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "bucket", "ids"])
 
     pieces = with_text(docs, "doc_id").mapInArrow(run, SCHEMA)
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint")})
