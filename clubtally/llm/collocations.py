@@ -8,20 +8,23 @@ and may let a few more through.
 A task counts in hash containers under a shallow trie: one container for each
 first word, or, once it has grown too large, one for each slot of the next word
 (after Askitis and Sinha, "HAT-trie", 2007).  When a task holds too many phrases,
-its largest containers leave as sorted runs.  Spark brings the runs of one prefix,
-that is of a first word and a slot of the next, together and adds them up.  As
-even the most frequent word has many slots, no task gets it alone.
+its largest containers leave as sorted, compressed runs.  A run holds the phrases of
+one part of all prefixes, a prefix being a first word and a slot of the next, so
+that even the most frequent word is spread over many parts.  Spark brings the runs
+of each part together, and a task merges them part by part.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +42,9 @@ SLOTS = 256
 _BREAK = b"\xff"
 _SAME = bytes(range(256))
 _PIECES = bytes(0xFF if chr(c) in ".,;:!?\n\v\f\r" else 0x20 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
-_COUNTS = "prefix bigint, lang string, phrase string, count bigint"
+# Parts of all prefixes for each of Spark's shuffle partitions, so that these get about equally much.
+PARTS = 2
+_RUNS = "part int, langs array<string>, sizes array<int>, phrases binary, counts binary"
 _U = np.uint64
 
 
@@ -60,8 +65,8 @@ _BREAK_HASH = next(_words([b""]))[1][0]
 class PhraseCounts:
     """Counts of phrases of ``size`` words, by language and prefix."""
 
-    def __init__(self, size: int, held: int = HELD_PHRASES, full: int = FULL_CONTAINER):
-        self.size, self.held, self.full = size, held, full
+    def __init__(self, size: int, parts: int, held: int = HELD_PHRASES, full: int = FULL_CONTAINER):
+        self.size, self.parts, self.held, self.full = size, parts, held, full
         self.containers: dict[str, dict] = {}
         self.burst: set[bytes] = set()
         self.phrases = 0
@@ -93,10 +98,10 @@ class PhraseCounts:
         self.phrases += new
 
     def leave(self, most: int) -> Iterator[pa.RecordBatch]:
-        """Sorted runs of the largest containers, until at most so many phrases are left."""
+        """Sorted runs of the largest containers' phrases, until at most so many phrases are left."""
         order = sorted(((len(box), lang, i) for lang, boxes in self.containers.items() for i, box in enumerate(boxes.values())), reverse=True)
         keys = {lang: list(boxes) for lang, boxes in self.containers.items()}
-        rows: tuple[list, ...] = ([], [], [], [])
+        runs: dict[int, list[tuple[str, bytes, int]]] = defaultdict(list)
         for size, lang, i in order:
             if self.phrases <= most:
                 break
@@ -106,33 +111,57 @@ class PhraseCounts:
             first = key[0] if isinstance(key, tuple) else key
             if size > self.full and first:
                 self.burst.add(first)
-            run = sorted(box.items())
             start = crc32(first, crc32(lang.encode()))
-            if first:
-                rows[0].extend([start * SLOTS + crc32(rest.partition(b" ")[0]) % SLOTS for rest, _ in run])
-                rows[2].extend([first + b" " + rest for rest, _ in run])
-            else:
-                rows[0].extend([crc32(word, start) for word, _ in run])
-                rows[2].extend([word for word, _ in run])
-            rows[1].extend([lang] * size)
-            rows[3].extend([count for _, count in run])
-            if len(rows[0]) > 50_000:
-                yield self._batch(rows)
-                rows = ([], [], [], [])
-        if rows[0]:
-            yield self._batch(rows)
-
-    @staticmethod
-    def _batch(rows: tuple[list, ...]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.string()), pa.array(rows[2], pa.binary()).cast(pa.string()),
-             pa.array(rows[3], pa.int64())], ["prefix", "lang", "phrase", "count"])
-
-
-def _count(size: int, shared):
+            for rest, count in box.items():
+                if first:
+                    prefix, phrase = start + crc32(rest.partition(b" ")[0]) % SLOTS, first + b" " + rest
+                else:
+                    prefix, phrase = crc32(rest, start), rest
+                runs[prefix % self.parts].append((lang, phrase, count))
+        if runs:
+            pack = zstandard.ZstdCompressor(level=1).compress
+            for run in runs.values():
+                run.sort()
+            sizes = [Counter(lang for lang, _, _ in run) for run in runs.values()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(runs.keys(), pa.int32()), pa.array([[*x] for x in sizes], pa.list_(pa.string())),
+                 pa.array([[*x.values()] for x in sizes], pa.list_(pa.int32())),
+                 pa.array([pack(b"\n".join([p for _, p, _ in run])) for run in runs.values()], pa.binary()),
+                 pa.array([pack(np.array([c for _, _, c in run], np.int64).tobytes()) for run in runs.values()], pa.binary())],
+                ["part", "langs", "sizes", "phrases", "counts"])
+
+
+def _merge(min_count: int):
+    """Adds up the runs of one part after the other, which are in order."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        current, totals = None, {}
+        for batch in batches:
+            for part, langs, sizes, phrases, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if current != part:
+                    yield from _frequent(totals, min_count)
+                    current, totals = part, {}
+                rows = zip(unpack(phrases).split(b"\n"), np.frombuffer(unpack(counts), np.int64).tolist(), strict=True)
+                for lang, size in zip(langs, sizes, strict=True):
+                    own = totals.setdefault(lang, {})
+                    for phrase, count in islice(rows, size):
+                        own[phrase] = own.get(phrase, 0) + count
+        yield from _frequent(totals, min_count)
+    return run
+
+
+def _frequent(totals: dict[str, dict[bytes, int]], min_count: int) -> Iterator[pa.RecordBatch]:
+    for lang, counts in totals.items():
+        if found := {p: c for p, c in counts.items() if c >= min_count}:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(found)), pa.array(list(found), pa.binary()).cast(pa.string()), pa.array(list(found.values()), pa.int64())],
+                ["lang", "phrase", "count"])
+
+
+def _count(size: int, parts: int, shared):
     """Counts phrases of ``size`` words of which the shorter ones may be frequent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = PhraseCounts(size)
+        counts = PhraseCounts(size, parts)
         for batch in batches:
             langs, texts = batch.column("lang").to_pylist(), batch.column("text").to_pylist()
             for lang in dict.fromkeys(langs):
@@ -165,15 +194,15 @@ def _hashes(size: int):
 def _frequent_phrases(docs: DataFrame, min_count: int, longest: int) -> list[DataFrame]:
     """``lang, phrase, count`` of the frequent phrases of one word, two words and so on."""
     texts = with_text(docs, F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
+    parts = PARTS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found: list[DataFrame] = []
     shared = None
     for size in range(1, longest + 1):
         if found:
             shorter = with_text(found[-1].where("phrase != ''").withColumnRenamed("phrase", "text"), "lang")
             shared = docs.sparkSession.sparkContext.broadcast(marks(shorter.mapInArrow(_hashes(size - 1), "value bigint")))
-        counted = (texts.mapInArrow(_count(size, shared), _COUNTS).repartition("prefix")
-                   .groupBy("prefix", "lang", "phrase").agg(F.sum("count").alias("count")))
-        found.append(counted.where(F.col("count") >= min_count).select("lang", "phrase", "count").checkpoint())
+        runs = texts.mapInArrow(_count(size, parts, shared), _RUNS).repartition("part").sortWithinPartitions("part")
+        found.append(runs.mapInArrow(_merge(min_count), "lang string, phrase string, count bigint").checkpoint())
         if found[-1].isEmpty():
             break
     return found

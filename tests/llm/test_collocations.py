@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from clubtally.llm.collocations import PhraseCounts, mine_phrases
+import pyarrow as pa
+
+from clubtally.llm.collocations import PhraseCounts, _merge, mine_phrases
 from tests.llm.rows import lower
 
 SCHEMA = "doc_id bigint, text string, lang string, phrase string, count int, n string"
@@ -56,17 +58,16 @@ def test_phrases_match_a_full_count(spark):
 
 def test_full_containers_leave_and_burst():
     words = [b"a", *(b"w%d" % (i % 50) for i in range(400))]
-    counts, found = PhraseCounts(3, held=15, full=3), Counter()
+    counts, batches = PhraseCounts(3, 7, held=15, full=3), []
     for _ in range(4):
         for at in range(0, 390, 10):
             counts.add_phrases("en", [b"a", *words[at + 1:at + 11]], [0, 1, 2, 3])
             if counts.phrases > counts.held:
-                for batch in counts.leave(7):
-                    for row in batch.to_pylist():
-                        found[row["prefix"], row["phrase"]] += row["count"]
+                batches += counts.leave(7)
     assert counts.burst == {b"a"}
-    for batch in counts.leave(0):
-        for row in batch.to_pylist():
-            found[row["prefix"], row["phrase"]] += row["count"]
-    assert counts.phrases == 0 and sum(found.values()) == 4 * 39 * 4
-    assert len({p for _, p in found}) == len(found)
+    batches += counts.leave(0)
+    assert counts.phrases == 0
+    rows = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda r: r["part"])
+    merged = [row for batch in _merge(1)([pa.RecordBatch.from_pylist(rows)]) for row in batch.to_pylist()]
+    assert sum(r["count"] for r in merged) == 4 * 39 * 4
+    assert len({r["phrase"] for r in merged}) == len(merged)
