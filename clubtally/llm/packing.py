@@ -24,8 +24,8 @@ from clubtally.llm.tables import with_text
 
 LONGEST = 2048
 END_OF_DOCUMENT = 1
-# Memory for the words whose ids a task remembers, and what one takes besides its
-# letters and ids; others are encoded each time.
+# Memory for the words whose ids a task remembers before it starts anew, and what one
+# takes besides its letters and ids.
 KNOWN_BYTES, WORD_BYTES = 96 << 20, 190
 # An apostrophe may belong to a contraction, an angle bracket to a special token.
 _MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
@@ -57,34 +57,38 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         split = [self.words(t) for t in texts]
-        coded = [[*map(self.known.get, words)] for words in split]
-        new = self._new_words({w for words, ids in zip(split, coded, strict=True) if None in ids
-                               for w, i in zip(words, ids, strict=True) if i is None})
-        if self.room > 0:
+        if self.room < 0:
+            self.forget()
+        if unknown := set().union(*split) - self.known.keys():
+            new = self.encode_words(unknown)
             self.known.update(new)
             self.room -= sum(map(len, new)) + sum(map(len, new.values())) + WORD_BYTES * len(new)
-        return [np.frombuffer(b"".join([new[w] if i is None else i for w, i in zip(words, ids, strict=True)]
-                                       if None in ids else ids), "<u4")
-                for words, ids in zip(split, coded, strict=True)]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
 
-    def _new_words(self, words: set[bytes]) -> dict[bytes, bytes]:
+    def encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Ids of words not remembered; marks behind a letter or digit are encoded apart from it."""
         whole, marked = set(), []
         for word in words:
             core = word.rstrip(_MARKS)
             if len(core) < len(word) and core[-1:].isalnum():
-                marks = word[len(core):]
+                marks = self.inner(word[len(core):])
                 marked.append((word, core, marks))
                 whole.update(p for p in (core, marks) if p not in self.known)
             else:
                 whole.add(word)
-        unknown = list(whole)
-        coded = self.tokenizer.encode_batch_fast([p.decode() for p in unknown], add_special_tokens=False)
-        found = {p: array("I", c.ids).tobytes() for p, c in zip(unknown, coded, strict=True)}
+        found = self.encode_whole(list(whole))
         for word, core, marks in marked:
             found[word] = (found.get(core) or self.known[core]) + (found.get(marks) or self.known[marks])
         return found
 
+    def inner(self, marks: bytes) -> bytes:
+        """How marks are remembered that follow a letter."""
+        return marks
+
+    def encode_whole(self, words: list[bytes]) -> dict[bytes, bytes]:
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return {w: array("I", c.ids).tobytes() for w, c in zip(words, coded, strict=True)}
+
 
 _encoders: dict[tuple[type, str], WordEncoder] = {}
 

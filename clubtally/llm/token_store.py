@@ -21,6 +21,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,20 +42,50 @@ LEVEL = 3
 BLOCK_BYTES = 256 << 10
 _BLOCKS = ("part int, start bigint, first_doc bigint, last_doc bigint, tokens bigint, doc_ids array<bigint>, sizes array<bigint>, "
            "offsets array<bigint>, width int, dictionary string, frames binary")
-# White space whose cuts depend on what is around it, in texts of ASCII letters and in all.
+# White space whose cuts depend on what is around it, and how to cut texts that have some.
 _RUNS = (b"  ", b"\n\n", b" \n", b"\n ", b"\t", b"\r", b"\v", b"\f")
+_WIDE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 _CUTS = re.compile(r"(?=[ \n]\S)|(?<=\n)(?=\S)")
+# This byte is in no UTF-8 text.
+_BARE = b"\xff"
+# White space, or letters that may be some, or a special token.
+_ODD = re.compile(rb"[\x00-\x20]|<\||" + _WIDE.pattern)
+_JOINED = 64
 
 
 class ByteLevelEncoder(WordEncoder):
-    """For tokenizers that keep white space and put a single blank before the word behind it."""
+    """For tokenizers that keep white space and put a single blank before the word behind it.
+
+    A word stands for itself and the blank before it; one that follows a line
+    break has the break instead, and any other part of a text starts with ``_BARE``.
+    """
 
     def words(self, text: bytes) -> list[bytes]:
         if b"<|" in text:
-            return [text]
-        if text.isascii() and not any(run in text for run in _RUNS):
-            return [w for w in text.replace(b" ", b"\xff ").replace(b"\n", b"\xff\n\xff").split(b"\xff") if w]
-        return [w.encode() for w in _CUTS.split(text.decode()) if w]
+            return [_BARE + text]
+        if not any(run in text for run in _RUNS) and (text.isascii() or not _WIDE.search(text)):
+            return (_BARE + text.replace(b"\n", b" \n")).split(b" ")
+        parts = [p.encode() for p in _CUTS.split(text.decode())]
+        return [p[1:] if p[:1] == b" " and p[1:].strip() == p[1:] != b"" else _BARE + p for p in parts]
+
+    def inner(self, marks: bytes) -> bytes:
+        return _BARE + marks
+
+    def encode_whole(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Encodes words that hold no white space many at a time, a line break between each two."""
+        plain = [w for w in words if w and w != _BARE and not _ODD.search(w)]
+        texts = [w[1:] if w[:1] == _BARE else b" " + w for w in plain]
+        coded = self.tokenizer.encode_batch_fast(
+            [b"\n".join([*texts[i : i + _JOINED], b""]).decode() for i in range(0, len(texts), _JOINED)], add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(c.ids for c in coded), np.uint32)
+        line_break = self.tokenizer.token_to_id("\u010a")
+        ends = (4 * np.flatnonzero(ids == line_break)).tolist()
+        data = ids.tobytes()
+        found = {w: data[a:b] for w, a, b in zip(plain, [0, *(e + 4 for e in ends[:-1])], ends, strict=True)} if plain else {}
+        rest = [w for w in words if w not in found]
+        whole = [w[1:] if w[:1] == _BARE else w if w[:1] == b"\n" else b" " + w for w in rest]
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in whole], add_special_tokens=False)
+        return found | {w: np.array(c.ids, np.uint32).tobytes() for w, c in zip(rest, coded, strict=True)}
 
 
 def _serialised(encoder: WordEncoder, texts: list[bytes], end: int) -> list[bytes]:
