@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clubtally.config import DEFAULT_LABELS, DEFAULT_TEMPLATE, BillingLabels, DigestTemplate
-from clubtally.operators import billing, checks, loading, profiling, reminders
+from clubtally.operators import attendance as records
+from clubtally.operators import billing, charge_audit, checks, loading, profiling, receivables, reminders
 from clubtally.plans.books import books_from, read_sheets
 from clubtally.sources.sheets import read_sheet
 
 BILLING_AS_OF = "2024-12-10"
+HISTORY_FIRST, HISTORY_LAST = "2022-01-31", "2024-12-31"
 
 
 def _books(spark, root):
@@ -194,6 +196,47 @@ def repeated_charge_rows(spark: SparkSession, root: str) -> DataFrame:
     return billing.repeated_charge_rows(_books(spark, root).charges)
 
 
+# Receivables -------------------------------------------------------------
+
+def billing_run_history(spark: SparkSession, root: str, first=HISTORY_FIRST, last=HISTORY_LAST,
+                        labels: BillingLabels = DEFAULT_LABELS) -> DataFrame:
+    """Each member's tier, totals and balance in the billing run of every month end."""
+    b = _books(spark, root)
+    return receivables.billing_run_history(b.members, b.attendance, b.dues, b.prices, b.unchecked("charges"),
+                                           b.unchecked("payments"), first, last, labels)
+
+
+def receivables_rollforward(spark: SparkSession, root: str, first=HISTORY_FIRST, last=HISTORY_LAST) -> DataFrame:
+    """How the total owed moved from one month-end run to the next."""
+    history = billing_run_history(spark, root, first, last).checkpoint()
+    return receivables.receivables_rollforward(history, first, last)
+
+
+def receivables_aging(spark: SparkSession, root: str, as_of=BILLING_AS_OF) -> DataFrame:
+    """Every debtor's balance by the age of the usage that it stems from."""
+    b = _books(spark, root)
+    owed = billing.outstanding_balances(_summary(b, as_of, DEFAULT_LABELS), keep=("tier",))
+    return receivables.receivables_aging(owed.where("is_debtor"), b.attendance, b.unchecked("charges"), b.prices, as_of)
+
+
+def member_statement(spark: SparkSession, root: str, as_of=BILLING_AS_OF) -> DataFrame:
+    """Itemised usage, payments and balance of every billed member."""
+    b = _books(spark, root)
+    return receivables.member_statement(b.members, b.attendance, b.dues, b.prices, b.unchecked("charges"), b.unchecked("payments"), as_of)
+
+
+def charge_owner_match(spark: SparkSession, root: str) -> DataFrame:
+    """Whom charges without a valid member id belong to, by name."""
+    s = read_sheets(spark, root)
+    return charge_audit.charge_owner_match(s.charge_sheet, s.roster)
+
+
+def charge_billing_coverage(spark: SparkSession, root: str, as_of=BILLING_AS_OF) -> DataFrame:
+    """How many charge rows of each item reach a bill, and why the others don't."""
+    b = _books(spark, root)
+    return charge_audit.charge_billing_coverage(read_sheet(spark, root, "charge_sheet"), b.members, b.dues, b.prices, as_of)
+
+
 # Integrity checks on the raw sheets -------------------------------------
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -233,6 +276,11 @@ def session_headcounts(spark: SparkSession, root: str) -> DataFrame:
     return profiling.session_headcounts(_books(spark, root).attendance)
 
 
+def attendance_record(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions attended and held, longest run and marks of each member."""
+    return records.attendance_record(read_sheet(spark, root, "attendance_grid"), _books(spark, root).attendance.checkpoint())
+
+
 def unusual_attendance_marks(spark: SparkSession, root: str) -> DataFrame:
     return profiling.unusual_attendance_marks(read_sheet(spark, root, "attendance_grid"))
 
