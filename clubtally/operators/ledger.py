@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubtally.config import (
-    CATEGORY_MAP, DEFAULT_LEDGER, MONEY_TYPE, SUM_MONEY_TYPE, LedgerSettings,
+    CATEGORY_MAP, DEFAULT_LEDGER, LEDGER_COLUMNS, LEDGER_HEADERS, MONEY_TYPE, SUM_MONEY_TYPE, LedgerSettings,
 )
 from clubtally.functions.dates import _date, parse_service_time, split_timestamp, trailing_month_bounds
 from clubtally.functions.text import map_category, split_description
@@ -162,6 +162,27 @@ def monthly_ledger(expenses: DataFrame, users: DataFrame, as_of, user_id=None,
     return ledger_layout(shares, settings)
 
 
+def _csv_field(name: str) -> F.Column:
+    """A CSV field, quoted only if it has to be; null is an empty one."""
+    text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+    return F.when(text.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+
+
+def ledger_attachments(rows: DataFrame) -> DataFrame:
+    """``user_id, n_rows, attachment``: each user's ledger as one CSV text, newest expenses first.
+
+    A user's text is a single value, so it is built in one place; each row becomes
+    its line of text before it moves there.
+    """
+    line = F.concat_ws(",", *[_csv_field(c) for c in LEDGER_COLUMNS])
+    # Sorted in falling order, so the smaller of two ids has to count as the larger.
+    record = F.struct("date", "time", (-F.col("expense_id")).alias("order"), line.alias("line"))
+    lines = F.transform(F.sort_array(F.collect_list(record), asc=False), lambda r: r["line"])
+    header = ",".join(h for h, _ in LEDGER_HEADERS) + "\n"
+    return rows.groupBy("user_id").agg(F.count("*").alias("n_rows"), lines.alias("lines")).select(
+        "user_id", "n_rows", F.concat(F.lit(header), F.array_join("lines", "\n"), F.lit("\n")).alias("attachment"))
+
+
 def month_ends(first: str, last: str) -> list[dt.date]:
     """Last days of the months from ``first`` to ``last``, inclusive."""
     a = dt.date.fromisoformat(first).replace(day=1)

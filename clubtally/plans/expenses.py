@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clubtally.config import DEFAULT_LEDGER, LedgerSettings
-from clubtally.operators import ledger, loading, models, profiling, settlement
+from clubtally.operators import ledger, loading, models, profiling, settlement, versions
 from clubtally.sources.sheets import read_table
 
 LEDGER_AS_OF = "2024-05-31"
@@ -85,6 +85,11 @@ def stale_ledger_months(spark: SparkSession, root: str) -> DataFrame:
     return ledger.stale_ledger_months(landed_expenses(spark, root))
 
 
+def expense_versions_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed version of every expense with the fields that it changed."""
+    return versions.expense_versions_audit(landed_expenses(spark, root))
+
+
 def share_sum_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return ledger.share_sum_mismatch(load_shared_expenses(spark, root))
 

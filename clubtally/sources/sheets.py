@@ -66,13 +66,21 @@ def read_sheet(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def scan_sheet(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted cell of these CSV files goes on in the next line."""
+    return not spark.read.text(path).where(F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1).isEmpty()
+
+
+def scan_sheet(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Every cell of an exported tab (CSV with a header row) as text.
 
-    ``multi_line`` keeps quoted line breaks inside a cell; turn it off for
-    tabs without free text so that large files can be split across tasks.
+    Columns go by the header's names.  Cells beyond the header are ignored, and
+    missing ones are null.  Files that differ in their header can't be read
+    together.  Unless ``multi_line`` says so, the files are searched for cells with
+    line breaks; without any, large files are split across tasks.
     """
-    options = dict(CSV_READ_OPTIONS, multiLine=str(multi_line).lower(), inferSchema="false")
+    multi_line = has_line_breaks(spark, path) if multi_line is None else multi_line
+    options = dict(CSV_READ_OPTIONS, multiLine=str(multi_line).lower(), inferSchema="false", enforceSchema="false")
     return spark.read.options(**options).csv(path)
 
 
@@ -96,6 +104,23 @@ def scan_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
     return raw.select(*cols)
 
 
+def split_expense_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Expenses from JSON lines, and the lines that hold none, with their full text as ``line``.
+
+    An expense is a JSON object with an ``expense_id`` and a time ``updated_at``
+    in ISO 8601.  The order of keys and unknown keys don't matter.
+    """
+    fields = [T.StructField(f.name, T.StringType() if f.name == "updated_at" else f.dataType) for f in SHARED_EXPENSE_SCHEMA]
+    schema = T.StructType([*fields, T.StructField("_unreadable", T.StringType())])
+    lines = spark.read.option("lineSep", "\n").text(path)
+    parsed = lines.select(F.col("value").alias("line"), F.from_json("value", schema, {"columnNameOfCorruptRecord": "_unreadable"}).alias("row"))
+    parsed = parsed.withColumn("updated_at", F.col("row.updated_at").try_cast("timestamp"))
+    good = F.coalesce(F.ltrim("line").startswith("{") & F.col("row._unreadable").isNull() & F.col("row.expense_id").isNotNull()
+                      & F.col("updated_at").isNotNull(), F.lit(False))
+    names = [f"row.{f.name}" for f in fields if f.name != "updated_at"]
+    return parsed.where(good).select(*names, "updated_at"), parsed.where(~good).select("line")
+
+
 def scan_shared_expenses(spark: SparkSession, path: str) -> DataFrame:
     """Landed shared-expense records (JSON lines or Parquet) with nesting."""
     if path.endswith(".parquet"):
