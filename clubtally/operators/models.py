@@ -3,7 +3,7 @@
 * Category classifier: predicts an expense's service category from its
   description words and cost, to fill missing or unmapped categories.
 * Debtor risk model: scores members by the chance that they owe more than
-  the tolerance at the next billing run, from their usage and payments.
+  the tolerance at the next billing run, from how past runs turned out.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubtally.config import CATEGORY_MAP
+from clubtally.config import CATEGORY_MAP, DEFAULT_LABELS
 
 TEXT_FEATURES = 1 << 14
 
@@ -80,49 +80,43 @@ def category_predictions(expenses: DataFrame) -> DataFrame:
     return predict_categories(train_category_classifier(expenses), expenses)
 
 
-RISK_FEATURES = ("sessions", "usage_lines", "usage_qty", "n_payments", "paid_total",
-                 "is_employee_flag", "is_member_flag", "days_since_payment")
-
-
-def member_features(members: DataFrame, attendance: DataFrame, charges: DataFrame,
-                    payments: DataFrame, tiers: DataFrame, as_of,
-                    member_label: str = "社員") -> DataFrame:
-    """One feature row per member, built from per-member aggregates."""
-    sessions = attendance.groupBy("member_id").agg(F.count("*").alias("sessions"))
-    usage = (charges.where(F.col("member_id").isNotNull()).groupBy("member_id")
-                    .agg(F.count("*").alias("usage_lines"),
-                         F.sum("qty").cast("double").alias("usage_qty")))
-    paid = (payments.where(F.col("member_id").isNotNull()).groupBy("member_id")
-                    .agg(F.count("*").alias("n_payments"),
-                         F.sum("paid_amount").cast("double").alias("paid_total"),
-                         F.max("payment_date").alias("_last_payment")))
-    out = (members.select("member_id", "is_employee")
-                  .join(sessions, "member_id", "left").join(usage, "member_id", "left")
-                  .join(paid, "member_id", "left")
-                  .join(tiers.select("member_id", "tier"), "member_id", "left"))
-    since = F.datediff(F.lit(str(as_of)).cast("date"), F.col("_last_payment")).cast("double")
-    return out.select(
-        "member_id",
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
-          for c in ("sessions", "usage_lines", "usage_qty", "n_payments", "paid_total")],
-        (F.col("is_employee") == "1").cast("double").alias("is_employee_flag"),
-        (F.col("tier").isNotNull() & (F.col("tier") == F.lit(member_label))).cast("double")
-         .alias("is_member_flag"),
-        F.coalesce(since, F.lit(3650.0)).alias("days_since_payment"),
-    )
+RISK_FEATURES = ("owed", "owed_before", "used_lately", "paid_lately", "debtor_share", "runs", "is_member", "year_end")
+
 
+def run_features(history: DataFrame, member_label: str = DEFAULT_LABELS.member) -> DataFrame:
+    """What a billing run tells about each member, and whether the next one finds a debtor.
 
-def train_debtor_risk(features: DataFrame, labels: DataFrame) -> PipelineModel:
-    """Logistic regression of ``is_debtor`` on the member features."""
-    data = features.join(labels.select("member_id", F.col("is_debtor").cast("double").alias("label")),
-                         "member_id")
+    ``history`` has a row per ``run_date``, a month end, and billed member.
+    ``owes_next`` is false if the next run doesn't bill the member, and null for
+    the last run.  Amounts are on a logarithmic scale.
+    """
+    own = Window.partitionBy("member_id").orderBy("run_date")
+    past = own.rowsBetween(Window.unboundedPreceding, 0)
+    scaled = lambda c: F.signum(c) * F.log1p(F.abs(c))
+    amount = lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+    before = lambda c: F.coalesce(F.lag(amount(c)).over(own), F.lit(0.0))
+    last = history.agg(F.max("run_date").alias("last_run"))
+    followed = F.lead("run_date").over(own) == F.last_day(F.date_add("run_date", 1))
+    owes_next = F.when(F.col("run_date") < F.col("last_run"), F.coalesce(followed & F.lead("is_debtor").over(own), F.lit(False)))
+    return history.crossJoin(F.broadcast(last)).select(
+        "member_id", "run_date", "balance", "is_debtor", owes_next.alias("owes_next"),
+        scaled(amount("balance")).alias("owed"), scaled(before("balance")).alias("owed_before"),
+        scaled(amount("total_amount") - before("total_amount")).alias("used_lately"),
+        scaled(amount("paid_amount") - before("paid_amount")).alias("paid_lately"),
+        F.avg(F.col("is_debtor").cast("double")).over(past).alias("debtor_share"),
+        F.log1p(F.count("*").over(past)).alias("runs"), (F.col("tier") == member_label).cast("double").alias("is_member"),
+        (F.month("run_date") == 12).cast("double").alias("year_end"))
+
+
+def train_debtor_risk(features: DataFrame) -> PipelineModel:
+    """Logistic regression of ``owes_next`` on the runs whose next run is known."""
     stages = [
         VectorAssembler(inputCols=list(RISK_FEATURES), outputCol="_raw"),
-        LogisticRegression(featuresCol="_raw", maxIter=100, regParam=0.01),
+        LogisticRegression(featuresCol="_raw", maxIter=100, regParam=0.001),
     ]
-    return Pipeline(stages=stages).fit(data)
+    return Pipeline(stages=stages).fit(features.where("owes_next IS NOT NULL").withColumn("label", F.col("owes_next").cast("double")))
 
 
 def score_debtor_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
-    scored = model.transform(features)
-    return scored.select("member_id", vector_to_array("probability")[1].alias("risk"))
+    """``member_id, run_date, balance, is_debtor, risk``: the risk of owing money one run later."""
+    return model.transform(features).select("member_id", "run_date", "balance", "is_debtor", vector_to_array("probability")[1].alias("risk"))

@@ -109,12 +109,4 @@ payments AS (
       AND coalesce(length(rtrim(member_id, ' ')), 0) <= 20
       AND coalesce(length(rtrim(description, ' ')), 0) <= 30
       AND (member_id IS NULL OR member_id IN (SELECT member_id FROM members))
-),
-usage AS (
-    SELECT member_id, item, CAST(sum(qty) AS DECIMAL(24, 12)) AS qty
-    FROM charges WHERE member_id IS NOT NULL AND item IS NOT NULL
-    GROUP BY member_id, item
-    UNION ALL
-    SELECT member_id, '練習費' AS item, CAST(count(practice_date) AS DECIMAL(24, 12)) AS qty
-    FROM attendance GROUP BY member_id
 )

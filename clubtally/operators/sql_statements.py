@@ -18,7 +18,7 @@ BOOKS_STATEMENTS = (
     "load_payments", "item_usage_totals", "session_counts", "paid_totals", "membership_tiers",
     "attendance_report", "session_headcounts",
     "repeated_charge_rows", "lapsed_members", "multi_dues_members", "ambiguous_prices",
-    "unpriced_charge_lines", "member_usage", "quarantine_sheet_rows",
+    "member_usage", "quarantine_sheet_rows",
     "payments_by_month",
 )
 CHECK_STATEMENTS = (

@@ -8,6 +8,7 @@ the raw tables, plus keyword parameters with the club's usual settings
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clubtally.config import DEFAULT_LABELS, DEFAULT_TEMPLATE, BillingLabels, DigestTemplate
 from clubtally.operators import attendance as records
@@ -159,7 +160,7 @@ def digest_by_tier(spark: SparkSession, root: str, as_of=BILLING_AS_OF,
 
 def unpriced_charge_lines(spark: SparkSession, root: str, as_of=BILLING_AS_OF) -> DataFrame:
     b = _books(spark, root)
-    return billing.unpriced_usage(b.members, b.attendance, b.dues, b.prices, b.charges, as_of)
+    return billing.unpriced_usage(b.members, b.attendance, b.dues, b.prices, b.unchecked("charges"), as_of)
 
 
 def ambiguous_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -179,7 +180,7 @@ def detail_summary_mismatch(spark: SparkSession, root: str, as_of=BILLING_AS_OF)
 
 def paid_but_unbilled(spark: SparkSession, root: str, as_of=BILLING_AS_OF) -> DataFrame:
     b = _books(spark, root)
-    return billing.paid_but_unbilled(b.members, b.payments, _summary(b, as_of, DEFAULT_LABELS))
+    return billing.paid_but_unbilled(b.members, b.unchecked("payments"), _summary(b, as_of, DEFAULT_LABELS))
 
 
 def multi_dues_members(spark: SparkSession, root: str, as_of=BILLING_AS_OF) -> DataFrame:
@@ -295,17 +296,12 @@ def approx_balance_quantiles(spark: SparkSession, root: str, as_of=BILLING_AS_OF
                                            value_name="balance_estimate")
 
 
-def debtor_risk_model(spark: SparkSession, root: str, as_of=BILLING_AS_OF) -> DataFrame:
-    """Risk score per member of owing money at the next run.
+def debtor_risk_model(spark: SparkSession, root: str, first=HISTORY_FIRST, last=HISTORY_LAST) -> DataFrame:
+    """Each billed member's risk of owing money at the run after ``last``.
 
-    Trained on whether each billed member owes more than 1 at ``as_of``, then
-    applied to every member.
+    Learned from how earlier month-end runs turned out one run later.
     """
     from clubtally.operators import models
-    b = _books(spark, root)
-    balances = billing.outstanding_balances(_summary(b, as_of, DEFAULT_LABELS))
-    tiers = billing.membership_tiers(b.members, b.dues, as_of)
-    features = models.member_features(b.members, b.attendance, b.charges, b.payments, tiers, as_of)
-    model = models.train_debtor_risk(features, balances)
-    return (models.score_debtor_risk(model, features)
-                  .join(balances.select("member_id", "is_debtor"), "member_id", "left"))
+    features = models.run_features(billing_run_history(spark, root, first, last)).checkpoint()
+    model = models.train_debtor_risk(features)
+    return models.score_debtor_risk(model, features.where(F.col("run_date") == F.lit(last).cast("date")))

@@ -3,8 +3,8 @@
 Each micro-batch is validated with the charge loader against the static
 member table, folded to partial sums per member and item, and appended to a
 usage log under its batch id; rejected rows go to a quarantine log.  The
-running totals are the sums over the log, and the account summary is
-recomputed for the members a batch touched.
+running totals are the sums over the log, and the account summary is worked out
+from them when it is read.
 """
 
 from __future__ import annotations
@@ -26,13 +26,6 @@ USAGE_LOG_SCHEMA = T.StructType([
     T.StructField("member_id", T.StringType()), T.StructField("item", T.StringType()),
     T.StructField("qty", T.DecimalType(24, 12)), T.StructField("n_lines", T.LongType()),
 ])
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("member_id", T.StringType()), T.StructField("local_name", T.StringType()),
-    T.StructField("display_name", T.StringType()), T.StructField("is_employee", T.StringType()),
-    T.StructField("tier", T.StringType()), T.StructField("total_amount", T.DecimalType(24, 12)),
-    T.StructField("paid_amount", T.DecimalType(18, 2)),
-])
-
 
 def _sum_usage(rows: DataFrame) -> DataFrame:
     return rows.groupBy("member_id", "item").agg(
@@ -93,48 +86,19 @@ def summary_for(books: Books, totals: DataFrame, as_of) -> DataFrame:
 def stream_account_summary(spark: SparkSession, source: str, books: Books, state: str,
                            as_of, compact_every: int = COMPACT_EVERY,
                            **stream_options) -> DataFrame:
-    """Keep the account summary current while charge files land.
+    """The account summary over every charge file that has landed.
 
-    Before the first batch the summary without charges is written as the
-    baseline; each batch rewrites the rows of the members it touched.  The
-    current summary is each member's row from the latest batch.
+    Only usage totals are kept between runs; prices, dues, payments and members
+    are those of ``books``, so a change in them shows in the next summary.
     """
-    schema = stream_options.pop("schema", None) or landed_schema(spark, source, stream_options)
-    baseline_path = batch_path(f"{state}/summary", -1)
-    from clubtally.sources.publish import path_exists
-    if not path_exists(spark, baseline_path + "/_SUCCESS"):
-        empty = spark.createDataFrame([], USAGE_LOG_SCHEMA)
-        summary_for(books, empty, as_of).write.mode("overwrite").parquet(baseline_path)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        partial = _fold_charges(batch, batch_id, books.members, state, compact_every)
-        touched = partial.select("member_id").distinct()
-        log = read_compacted(spark, f"{state}/usage", USAGE_LOG_SCHEMA, upto=batch_id)
-        totals = _sum_usage(log.join(touched, "member_id", "left_semi"))
-        rows = summary_for(books, totals, as_of).join(touched, "member_id", "left_semi")
-        rows.write.mode("overwrite").parquet(batch_path(f"{state}/summary", batch_id))
-        maybe_compact(spark, f"{state}/summary", SUMMARY_SCHEMA, batch_id, _latest_rows,
-                      compact_every)
-
-    run_file_stream(spark, source, schema, process, state, **stream_options)
-    return current_summary(spark, state)
-
-
-def _latest_rows(rows: DataFrame) -> DataFrame:
-    """Each member's row from the latest batch (rows carry ``batch_id``)."""
-    latest = rows.groupBy("member_id").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, ["member_id", "batch_id"]).select(*SUMMARY_SCHEMA.fieldNames())
-
-
-def current_summary(spark: SparkSession, state: str) -> DataFrame:
-    """Each member's summary row from the latest batch that wrote one."""
-    return _latest_rows(read_compacted(spark, f"{state}/summary", SUMMARY_SCHEMA))
+    totals = stream_item_usage(spark, source, books.members, state, compact_every, **stream_options)
+    return summary_for(books, totals, as_of)
 
 
 def streaming_account_summary(spark: SparkSession, root: str, state: str | None = None,
                               as_of="2024-12-10") -> DataFrame:
     """The account summary maintained over the charge sheet read as a stream."""
     source = f"{root.rstrip('/')}/charge_sheet.parquet"
-    state = state or stream_location(spark, f"account_summary_{as_of}", source)
+    state = state or stream_location(spark, "account_summary", source)
     books = _static_books(spark, root)
     return stream_account_summary(spark, source, books, state, as_of)

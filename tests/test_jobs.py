@@ -58,13 +58,16 @@ def test_refresh_rerun_and_restart_give_identical_outputs(spark, scratch):
     assert set(first) == set(jobs.OUTPUT_ORDER)
     snapshot = {n: _sorted(jobs.read_books_output(spark, target, n)) for n in jobs.OUTPUT_ORDER
                 if n != "quarantine"}
-    # A stopped run of the same version leaves rows in the folder that isn't live.
-    version = publish.current_version(spark, f"{target}/members")
-    partial = f"{target}/expense_detail/v={version}{publish.SECOND}"
-    spark.range(3).write.parquet(partial)
+    # A stopped run leaves rows, but no mark of success, in the folder that isn't live.
+    partial = f"{target}/expense_detail/{publish.FOLDERS[1]}"
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(partial)
+    left = set(glob.glob(f"{partial}/*"))
+    untouched = publish._read_text(spark, f"{target}/members/_CURRENT")
     restarted = {r.output: r.rows for r in jobs.refresh_restart(
         spark, root, target, as_of="2023-12-10", labels=LABELS).collect()}
     assert restarted == first
+    assert left and not left & set(glob.glob(f"{partial}/*"))
+    assert publish._read_text(spark, f"{target}/members/_CURRENT") == untouched
     assert _refresh(spark, root, target) == first
     for name, rows in snapshot.items():
         assert _sorted(jobs.read_books_output(spark, target, name)) == rows

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clubtally.operators import models
 from clubtally.operators.loading import type_expenses
+from clubtally.plans import club
 from clubtally.sources.sheets import SHARED_EXPENSE_SCHEMA
 
 # Invented expense descriptions whose words point at a category.
@@ -60,20 +61,21 @@ def test_fill_prefers_known_and_near_names(spark):
     assert filled["Unknown"] in WORDS
 
 
-def test_debtor_risk_ranks_held_out_members(spark):
-    rng = random.Random(5)
-    rows = []
-    for i in range(400):
-        sessions = rng.randint(0, 60)
-        paid = rng.uniform(0, 20000)
-        owes = sessions * 300 - paid > 1000
-        rows.append((f"M{i}", float(sessions), float(sessions), float(sessions) * 2.0,
-                     float(rng.randint(0, 5)), paid, 0.0, 1.0, float(rng.randint(0, 400)), owes))
-    cols = ["member_id", *models.RISK_FEATURES, "is_debtor"]
-    df = spark.createDataFrame(rows, cols)
-    train, test = df.randomSplit([0.7, 0.3], seed=2)
-    model = models.train_debtor_risk(train.drop("is_debtor"), train.select("member_id", "is_debtor"))
-    scored = models.score_debtor_risk(model, test.drop("is_debtor")).join(
-        test.select("member_id", F.col("is_debtor").cast("double").alias("label")), "member_id")
-    auc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored)
-    assert auc > 0.8
+def test_debtor_risk_ranks_members_at_a_later_run(spark, data_dir):
+    history = club.billing_run_history(spark, f"{data_dir}/sf0.001").checkpoint()
+    known = models.run_features(history.where("run_date <= '2024-06-30'"))
+    model = models.train_debtor_risk(known)
+    scored = models.score_debtor_risk(model, known.where("run_date = '2024-06-30'"))
+    later = history.where("run_date = '2024-07-31'").select("member_id", F.col("is_debtor").cast("double").alias("label"))
+    judged = scored.join(later, "member_id")
+    assert judged.select("label").distinct().count() == 2
+    assert BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(judged) > 0.8
+
+
+def test_features_look_one_run_ahead(spark):
+    # Made-up runs: A owes again after a month without a bill, B stops owing.
+    rows = [("A", "2023-01-31", True, 5), ("A", "2023-03-31", True, 7), ("B", "2023-01-31", True, 5), ("B", "2023-02-28", False, 0), ("B", "2023-03-31", True, 3)]
+    history = spark.createDataFrame(rows, "member_id string, run_date string, is_debtor boolean, balance int").selectExpr(
+        "member_id", "CAST(run_date AS DATE) AS run_date", "is_debtor", "balance", "balance AS total_amount", "0 AS paid_amount", "'x' AS tier")
+    got = {(r.member_id, r.run_date.month): r.owes_next for r in models.run_features(history).collect()}
+    assert got == {("A", 1): False, ("A", 3): None, ("B", 1): False, ("B", 2): True, ("B", 3): None}

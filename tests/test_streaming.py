@@ -46,6 +46,10 @@ def test_account_summary_stream_equals_batch(spark, data_dir, scratch):
     lines = billing.priced_lines(full.members, full.attendance, full.dues, full.prices,
                                  full.charges, "2024-12-10")
     assert _rows(got) == _rows(billing.account_summary(lines, full.payments))
+    # Payments that come in later count in the next run, which finds no new charges.
+    books.payments = full.payments.unionAll(full.payments)
+    again = streamed_charges.stream_account_summary(spark, landing, books, state, "2024-12-10", schema=sheet.schema)
+    assert _rows(again) == _rows(billing.account_summary(lines, books.payments)) != _rows(got)
 
 
 def _versions_in_batches(spark, data_dir):
