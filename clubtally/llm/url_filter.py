@@ -9,10 +9,8 @@ of them teach it which other words keep their company.
 from __future__ import annotations
 
 import math
-import re
 import string
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,8 +18,6 @@ from pyspark.sql import functions as F
 
 from clubtally.llm.tables import ship_package
 
-# The most frequent words of the pages, which a task holds for splitting hosts.
-VOCABULARY = 50_000
 LONGEST_WORD = 24
 UNWANTED = ("ads", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "malware", "phishing",
             "pills", "poker", "porn", "sex", "slots", "spam", "viagra", "warez", "xxx")
@@ -49,56 +45,68 @@ def matching_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
     return found
 
 
-def word_counts(pages: DataFrame, size: int = VOCABULARY) -> dict[str, int]:
-    """The most frequent words of the pages' text; at most ``size`` reach the driver."""
+def word_counts(pages: DataFrame) -> DataFrame:
+    """``word, count`` of all words in the pages' text."""
     plain = F.regexp_replace(F.lower("html"), r"(?s)<script.*?</script>|<style.*?</style>|<[^>]*>", " ")
     words = pages.select(F.explode(F.regexp_extract_all(plain, F.lit(f"\\b[a-z]{{2,{LONGEST_WORD}}}\\b"), 0)).alias("word"))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
-    return {r["word"]: r["count"] for r in top.collect()}
+    return words.groupBy("word").count()
 
 
-def splitter(counts: dict[str, int]):
-    """A function that splits letters into the most likely words.
+def split_label(text: str, counts: dict[str, int], total: int) -> list[str]:
+    """The most likely words that make up ``text``; ``counts`` has those of ``total`` words that occur in it.
 
     Unknown words cost ten times as much for each letter.
     """
-    total = sum(counts.values()) + 1
-    cost = {w: math.log(total / n) for w, n in counts.items()}
-    unknown = math.log(10 * total)
-
-    @lru_cache(maxsize=100_000)
-    def split(text: str) -> tuple[str, ...]:
-        best = [(0.0, 0)]
-        for end in range(1, len(text) + 1):
-            best.append(min((best[start][0] + cost.get(text[start:end], unknown + math.log(10) * (end - start)), start)
-                            for start in range(max(0, end - LONGEST_WORD), end)))
-        words, end = [], len(text)
-        while end:
-            start = best[end][1]
-            words.append(text[start:end])
-            end = start
-        return tuple(reversed(words))
-
-    return split
-
-
-def url_words(pages: DataFrame, counts: dict[str, int]) -> DataFrame:
-    """``row, words`` from ``row, host, path``; a run of digits is the word ``0``."""
-    ship_package(pages.sparkSession)
-    known = {**{w: 1 for w in UNWANTED}, **counts}
-    shared = pages.sparkSession.sparkContext.broadcast(known)
+    whole = total + 1
+    cost = {w: math.log(whole / n) for w, n in counts.items()}
+    unknown = math.log(10 * whole)
+    best = [(0.0, 0)]
+    for end in range(1, len(text) + 1):
+        best.append(min((best[start][0] + cost.get(text[start:end], unknown + math.log(10) * (end - start)), start)
+                        for start in range(max(0, end - LONGEST_WORD), end)))
+    words, end = [], len(text)
+    while end:
+        start = best[end][1]
+        words.append(text[start:end])
+        end = start
+    return words[::-1]
+
+
+def split_labels(labels: DataFrame, counts: DataFrame) -> DataFrame:
+    """``part, words`` of every different ``part``.
+
+    Each label is given the counts of just the words that occur in it, so all words
+    of the pages take part, however many there are.
+    """
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = splitter(shared.value)
         for batch in batches:
-            found = []
-            for host, path in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True):
-                labels = re.findall(r"[^\W\d_]+|\d+", host)
-                found.append([w for x in labels for w in (("0",) if x.isdigit() else split(x))]
-                             + ["0" if x.isdigit() else x.lower() for x in re.findall(r"[^\W\d_]+|\d+", path)])
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.list_(pa.string()))], ["row", "words"])
+            found = [split_label(text, {w: 1 for w in UNWANTED} | dict(known or ()), total)
+                     for text, known in zip(batch.column("part").to_pylist(), batch.column("known").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("part"), pa.array(found, pa.list_(pa.string()))], ["part", "words"])
+
+    inside = F.expr(f"""array_distinct(flatten(transform(sequence(1, char_length(part)), a ->
+        transform(sequence(1, least({LONGEST_WORD}, char_length(part) - a + 1)), n -> substring(part, a, n)))))""")
+    known = (labels.select("part", F.explode(inside).alias("word")).join(counts, "word")
+             .groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("known")))
+    ship_package(labels.sparkSession)
+    return labels.join(known, "part", "left").select("part", "known").mapInArrow(run, "part string, words array<string>")
 
-    return pages.select("row", "host", "path").mapInArrow(run, "row bigint, words array<string>")
+
+def url_words(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """``row, words`` from ``row, host, path``; a run of digits is the word ``0``."""
+    runs = lambda c: F.regexp_extract_all(c, F.lit(r"(?U)[^\W\d_]+|\d+"), 0)
+    number = lambda c: c.rlike(r"^(?U)\d")
+    parts = rows.select("host").distinct().select("host", F.posexplode(runs(F.col("host"))).alias("at", "part"))
+    labels = parts.where(~number(F.col("part"))).select("part").distinct()
+    split = parts.join(split_labels(labels, counts), "part", "left").select(
+        "host", "at", F.coalesce("words", F.array(F.lit("0"))).alias("words"))
+    hosts = split.groupBy("host").agg(F.array_sort(F.collect_list(F.struct("at", "words"))).alias("parts")).select(
+        "host", F.flatten(F.transform("parts", lambda p: p["words"])).alias("host_words"))
+    own = F.transform(runs(F.col("path")), lambda w: F.when(number(w), F.lit("0")).otherwise(F.lower(w)))
+    return rows.join(hosts, "host", "left").select(
+        "row", F.concat(F.coalesce("host_words", F.array().cast("array<string>")), own).alias("words"))
 
 
 def unwanted_odds(words: DataFrame) -> DataFrame:
@@ -133,7 +141,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """
     host, path = host_and_path(F.col("url"))
     rows = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", host.alias("host"), path.alias("path")).checkpoint()
-    words = url_words(rows, word_counts(pages)).checkpoint()
+    words = url_words(rows, word_counts(pages).checkpoint()).checkpoint()
     rule = matching_rule(rules, F.col("host"), F.col("path"))
     by_rule = F.lit(None).cast("string")
     for name, verdict in rules.items():

@@ -1,6 +1,7 @@
 """Operators over documents against brute-force versions on made-up rows."""
 
 import hashlib
+import itertools
 import math
 import os
 import re
@@ -20,7 +21,7 @@ from clubtally.llm.packing import pack, piece_lengths
 from clubtally.llm.pseudonyms import Permutation, pseudonymise, replace_values
 from clubtally.llm.quality_classifier import fit, score_quality
 from clubtally.llm.sharding import assign_shards, smallest_capacity
-from clubtally.llm.url_filter import judge_urls
+from clubtally.llm.url_filter import judge_urls, split_label
 from tests.llm.rows import BLANK_WORD, PLAIN_WORD, documents, lower, pairs
 
 
@@ -184,6 +185,27 @@ def test_url_rules_and_words(spark):
     assert [(r.host, r.verdict) for r in got[4:6]] == [("", "allow")] * 2 and got[6].rule is None
 
 
+def test_labels_split_into_the_likeliest_words():
+    # Every way to cut the label, with word counts made up for the test.
+    counts, total = {"news": 9, "new": 30, "sport": 4, "port": 20, "s": 3, "today": 2, "to": 40, "day": 8}, 400
+    cost = lambda w: math.log((total + 1) / counts[w]) if w in counts else math.log(10 * (total + 1)) + math.log(10) * len(w)
+    for label in ("newsport", "newstoday", "xnewsq", "daytoday", "q"):
+        cuts = [[label[a:b] for a, b in zip([0, *at], [*at, len(label)])]
+                for n in range(len(label)) for at in itertools.combinations(range(1, len(label)), n)]
+        assert sum(map(cost, split_label(label, counts, total))) == pytest.approx(min(sum(map(cost, words)) for words in cuts))
+
+
+def test_rare_page_words_split_hosts(spark):
+    # Made-up pages with more words than any table of frequent ones would hold; the host's two occur once each.
+    letters = lambda i: "".join(chr(97 + i // 26**k % 26) for k in range(4))
+    many = " ".join(f"{letters(i)}x {letters(i)}x" for i in range(60_000))
+    pages = spark.createDataFrame([(1, "http://quokkazephyr-9.org/A_b7", f"<p>quokka zephyr {many}</p>", "h"), (None, None, None, None)],
+                                  "page_id bigint, url string, html string, host string")
+    got = {r.page_id: r for r in judge_urls(pages, {}).collect()}
+    assert got[1].words == ["quokka", "zephyr", "0", "org", "a", "b", "0"] and got[None].words == []
+    assert judge_urls(pages.where("false"), {}).count() == 0
+
+
 def test_quality_on_held_out_rows(spark):
     # Made-up texts: good ones are plain, bad ones full of symbols.
     rows = [(i, " ".join(f"w{i * j % 97}{'###' if i % 3 == 0 else ''}" for j in range(1, 40)), int(i % 3 > 0)) for i in range(300)]
