@@ -89,7 +89,7 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents as training sequences of at most 2048 tokens, without the ids."""
-    return pack(read(spark, root, "documents"), tokenizer_path(), with_ids=False).drop("ids")
+    return pack(read(spark, root, "documents"), tokenizer_path(), with_ids=False, keep_words=True).drop("ids")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

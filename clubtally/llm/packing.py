@@ -26,7 +26,7 @@ LONGEST = 2048
 END_OF_DOCUMENT = 1
 # Memory for the words whose ids a task remembers before it starts anew, and what one
 # takes besides its letters and ids.
-KNOWN_BYTES, WORD_BYTES = 96 << 20, 190
+KNOWN_BYTES, WORD_BYTES = 224 << 20, 190
 # An apostrophe may belong to a contraction, an angle bracket to a special token.
 _MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 
@@ -94,15 +94,16 @@ _encoders: dict[tuple[type, str], WordEncoder] = {}
 
 
 @contextmanager
-def task_encoder(path: str, kind: type[WordEncoder] = WordEncoder) -> Iterator[WordEncoder]:
-    """An encoder whose tokenizer is read once a Python worker; its words are forgotten when the task ends."""
+def task_encoder(path: str, kind: type[WordEncoder] = WordEncoder, keep_words: bool = False) -> Iterator[WordEncoder]:
+    """An encoder whose tokenizer is read once a Python worker; unless ``keep_words``, its words are forgotten when the task ends."""
     if (kind, path) not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _encoders[kind, path] = kind(path)
     try:
         yield _encoders[kind, path]
     finally:
-        _encoders[kind, path].forget()
+        if not keep_words:
+            _encoders[kind, path].forget()
 
 
 def piece_lengths(n: int, longest: int = LONGEST) -> list[int]:
@@ -127,7 +128,7 @@ def text_groups(texts: list[bytes], most: int = 1 << 20) -> Iterator[tuple[int,
 
 
 def pack(docs: DataFrame, tokenizer: str, longest: int = LONGEST, end: int = END_OF_DOCUMENT,
-         with_ids: bool = True) -> DataFrame:
+         with_ids: bool = True, keep_words: bool = False) -> DataFrame:
     """One row for each piece of each row of ``docs``.
 
     The columns are those of ``SCHEMA`` with ``sequence_id`` and ``offset``; the
@@ -136,12 +137,13 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = LONGEST, end: int = END
 
     ``tokenizer`` is the path of a tokenizer file that every task can open.
     ``bucket`` is the binary logarithm of ``length``.  ``ids`` is null unless
-    ``with_ids``.  A null or empty text is the end mark alone.  Repeated rows
+    ``with_ids``.  With ``keep_words`` later tasks find the words of earlier ones, which is
+    faster but takes memory from whatever runs next.  A null or empty text is the end mark alone.  Repeated rows
     are packed each.  There is no shuffle: a lost task is simply run again, and
     ``sequence_id`` follows from the row's place in the input.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with task_encoder(tokenizer) as encoder:
+        with task_encoder(tokenizer, keep_words=keep_words) as encoder:
             for batch in batches:
                 for first, texts in text_groups([t or b"" for t in batch.column("text").to_pylist()]):
                     yield _pieces(batch.column("doc_id"), first, encoder.encode(texts))
