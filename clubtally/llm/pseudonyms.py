@@ -198,6 +198,8 @@ _PATTERNS = {kind: (re.compile(rf"(?<![\w+])(?:{pattern})(?!\w)", re.ASCII), cha
              for kind, (pattern, change) in _NUMBERS.items()}
 # Kinds whose numbers may be written in groups, so that a neighbour can look like one more group.
 _GROUPED = ("account", "card")
+# More characters than such a number and what its pattern looks at behind it can have.
+_GROUPED_REACH = 64
 _USUAL_CARD = re.compile(r"(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\w)", re.ASCII)
 _EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])")
 _FOUND = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -227,24 +229,34 @@ def replace_values(text: str, permutation: Permutation, back: bool = False) -> t
     """The text with pseudonyms, and ``(kind, start, end)`` of each in the new text."""
     turn = lambda value, count, tweak: permutation.apply(value, count, tweak, back)
     found: list[tuple[int, int, str, str]] = []
+    # Ranges that earlier kinds took, in order.
     taken: list[tuple[int, int]] = []
 
-    def first(kind: str, pattern: re.Pattern, change: Callable, text: str, at: int) -> tuple[int, int, str] | None:
+    def is_free(start: int, end: int) -> bool:
+        before = bisect_left(taken, (end,)) - 1
+        return before < 0 or taken[before][1] <= start
+
+    def first(kind: str, pattern: re.Pattern, change: Callable, text: str, at: int, shift: int = 0) -> tuple[int, int, str] | None:
+        """The first value from ``at`` on; its range starts ``shift`` characters further on than in ``text``."""
         for m in _readings(kind, pattern, text, at):
-            if all(m.end() <= a or m.start() >= b for a, b in taken) and (new := change(m[0], turn)) is not None:
-                return m.start(), m.end(), new
+            if is_free(m.start() + shift, m.end() + shift) and (new := change(m[0], turn)) is not None:
+                return m.start() + shift, m.end() + shift, new
         return None
 
     def take(kind: str, pattern: re.Pattern, change: Callable) -> None:
-        at = 0
+        at, own = 0, []
         while value := first(kind, pattern, change, text, at):
             start, end, new = value
-            # A pseudonym that would be read together with its neighbours could not be restored; the next one is taken.
-            while kind in _GROUPED and first(kind, pattern, change, text[:start] + new + text[end:], at)[:2] != (start, end):
-                new = change(new, turn)
-            found.append((start, end, kind, new))
-            taken.append((start, end))
+            if kind in _GROUPED:
+                # A pseudonym that would be read together with its neighbours could not be restored; the next one is taken.
+                low = max(at - 1, 0)
+                before, after = text[low:start], text[end : end + _GROUPED_REACH]
+                while first(kind, pattern, change, before + new + after, at - low, low)[:2] != (start, end):
+                    new = change(new, turn)
+            own.append((start, end, kind, new))
             at = end
+        found.extend(own)
+        taken[:] = sorted(taken + [x[:2] for x in own])
 
     if "@" in text:
         take("email", _EMAIL, _email)
@@ -265,6 +277,7 @@ def pseudonymise(docs: DataFrame, key: bytes, *columns: str, back: bool = False)
 
     ``found`` lists kind and range, in characters of the new text, of each
     pseudonym.  A null text stays null and an empty one empty, without any.
+    The time for a text grows with its length, however many values it has.
     Values that fail their check are left as they are.  With ``back`` and the
     same key, pseudonyms turn into the values they stand for.
     """
