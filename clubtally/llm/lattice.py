@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from clubtally.llm.tables import with_text
 from clubtally.llm.words import BLANK_SEPARATED_LOWER, mix, word_blocks
 
-# Most frequent words whose values every task holds; the others are joined.
+# Up to so many of the most frequent words have their values in every task; the others are joined.
 SHARED_WORDS = 500_000
+# Counts are told apart in so many steps for each doubling when the frequent words are chosen.
+COUNT_STEPS = 8
 _U = np.uint64
 _BASE = _U(0x2545F4914F6CDD1D)
 
@@ -172,6 +174,18 @@ def _score_texts(shared):
     return run
 
 
+def frequent_words(values: DataFrame, most: int = SHARED_WORDS) -> DataFrame:
+    """The words above some count, chosen so that they are at most ``most``."""
+    step = F.floor(F.log2(F.col("count") + 1) * COUNT_STEPS)
+    room, lowest = most, None
+    for at, words in values.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        room -= words
+        if room < 0:
+            break
+        lowest = at
+    return values.where(F.lit(False) if lowest is None else step >= lowest)
+
+
 def score_texts(docs: DataFrame, held_out: Column, vocabulary: str) -> DataFrame:
     """Log10 probabilities of every row of ``docs`` under both models.
 
@@ -204,7 +218,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str) -> DataFrame
     scale = float(np.log10(total + distinct + 1))
     values = (words.mapInArrow(_score_words(Lattice(table)), "word bigint, count bigint, log_lattice double")
               .withColumn("log_word", F.log10(F.col("count") + 1) - F.lit(scale)).checkpoint())
-    top = values.orderBy(F.desc("count"), "word").limit(SHARED_WORDS).toArrow()
+    top = frequent_words(values).toArrow()
     keys = top["word"].to_numpy().view(_U)
     order = np.argsort(keys)
     shared = spark.sparkContext.broadcast((keys[order], [

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clubtally.llm.decontamination import benchmark_hits
-from clubtally.llm.lattice import Lattice, Pieces, score_texts
+from clubtally.llm.lattice import Lattice, Pieces, frequent_words, score_texts
 from clubtally.llm.license_scan import scan_licenses
 from clubtally.llm.line_frequency import frequent_lines
 from clubtally.llm.near_duplicates import near_duplicate_groups, signatures
@@ -151,6 +151,15 @@ def test_long_pieces_count_in_the_lattice(spark):
     assert row.score >= 2 * math.log10(2 / (len(Pieces(path).texts) + 3)) - 1e-9
 
 
+def test_frequent_words_stay_within_their_number(spark):
+    words = spark.createDataFrame([(i, c) for i, c in enumerate([900, 500, 40, 2, 2, 2, 0])], "word int, count bigint")
+    chosen = lambda most: sorted(r["count"] for r in frequent_words(words, most).collect())
+    assert chosen(7) == [0, 2, 2, 2, 40, 500, 900]
+    assert chosen(5) == chosen(3) == [40, 500, 900]
+    assert chosen(0) == []
+    assert frequent_words(words.limit(0), 5).count() == 0
+
+
 def test_word_model_matches_its_formula(docs):
     held_out = F.coalesce(F.col("doc_id") % 4 == 0, F.lit(False))
     counts, ends = Counter(), 0
@@ -247,6 +256,15 @@ def test_numbers_beside_short_neighbours_are_replaced():
             assert value == account or text[0] != "{" or new.replace(" ", "").startswith(alone)
 
 
+def test_long_texts_with_very_many_values():
+    # Addresses and card numbers made up for the test.
+    text = " ".join(f"user{i}@mail.example, 4111 1111 1111 1111; 10.0.{i % 256}.1" for i in range(10_000))
+    got, found = replace_values(text, Permutation(b"k"))
+    assert Counter(kind for kind, _, _ in found) == {"email": 10_000, "card": 10_000, "address": 10_000}
+    assert len({got[a:b] for kind, a, b in found if kind == "card"}) == 1
+    assert replace_values(got, Permutation(b"k"), back=True)[0] == text
+
+
 def test_dates_keep_their_written_format():
     # Made-up dates.
     forms = {"12/25/1987": r"(0\d|1[0-2])/(1[3-9]|[23]\d)/\d{4}", "25/12/1987": r"\d\d/\d\d/\d{4}", "3/7/1987": r"\d/\d/\d{4}",
