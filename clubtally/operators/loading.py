@@ -301,8 +301,9 @@ REPAYMENT_TYPE = T.ArrayType(T.StructType([
 def latest_versions(raw: DataFrame) -> DataFrame:
     """One landed row per expense_id: the version with the greatest updated_at.
 
-    A single hash aggregation with map-side combining, so an expense with
-    many versions never gathers them in one place.
+    A single aggregation with map-side combining, so an expense with many
+    versions never gathers them in one place.  Finding the newest times first
+    and joining them back sends every row through the shuffle, and takes longer.
     """
     payload = F.struct(*[F.col(c) for c in raw.columns if c != "expense_id"])
     return (raw.groupBy("expense_id")

@@ -36,7 +36,9 @@ def merge_expense_batch(spark: SparkSession, batch: DataFrame, target: str,
             .withColumn("bucket", _bucket(buckets))
     # Materialise before writing: the merged rows must not be read lazily
     # from the buckets that the write replaces.
-    merged = incoming.checkpoint(eager=True)
+    # Each bucket then goes to few tasks, large ones to several, so that no
+    # task writes a small file into every bucket.
+    merged = incoming.checkpoint(eager=True).hint("rebalance", F.col("bucket"))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("bucket").parquet(target))
 

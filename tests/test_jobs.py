@@ -12,7 +12,7 @@ from clubtally.operators import loading
 from clubtally.operators.snapshots import merge_expense_batch, read_snapshot
 from clubtally.plans import jobs
 from clubtally.sources import publish
-from clubtally.sources.jdbc import transfer_table
+from clubtally.sources.jdbc import read_ranges, transfer_table
 from clubtally.sources.sheets import read_table
 from clubtally.streaming.runner import stream_location
 from tests.expense_rows import expense_frame
@@ -132,6 +132,16 @@ def test_database_round_trip(spark):
     assert transfer_table(df.limit(1), url, "charges_test") == (1, 1)
 
 
+def test_database_tables_are_read_back_in_ranges(spark):
+    url = "jdbc:derby:memory:clubtally_ranges;create=true"
+    day = F.when(F.col("id") % 10 > 0, F.date_add(F.lit("2024-01-01"), F.col("id").cast("int")))
+    dated = spark.range(100).select(F.col("id").cast("string").alias("name"), day.alias("d"))
+    for df in (dated, dated.select("name"), dated.limit(0), spark.range(50), spark.range(3).selectExpr("id / 7.0 AS share")):
+        n = df.count()
+        assert transfer_table(df, url, "ranges_test") == (n, n)
+    assert read_ranges(dated, 4) == {"partitionColumn": "d", "lowerBound": "2024-01-02", "upperBound": "2024-04-09", "numPartitions": "4"}
+
+
 def test_snapshot_merge_is_order_free_and_idempotent(spark, scratch):
     newer = {1: dt.datetime(2023, 8, 1)}
     v1 = expense_frame(spark)
