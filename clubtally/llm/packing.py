@@ -27,6 +27,8 @@ END_OF_DOCUMENT = 1
 # Memory for the words whose ids a task remembers before it starts anew, and what one
 # takes besides its letters and ids.
 KNOWN_BYTES, WORD_BYTES = 224 << 20, 190
+# New words are encoded so many at a time, with this mark between them.
+TOGETHER, BETWEEN = 256, b"~"
 # An apostrophe may belong to a contraction, an angle bracket to a special token.
 _MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 
@@ -86,8 +88,22 @@ class WordEncoder:
         return marks
 
     def encode_whole(self, words: list[bytes]) -> dict[bytes, bytes]:
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return {w: array("I", c.ids).tobytes() for w, c in zip(words, coded, strict=True)}
+        """Many words as one text, a mark between any two; words that have the mark themselves are encoded alone."""
+        plain, other = [], []
+        for word in words:
+            (other if BETWEEN in word else plain).append(word)
+        mark, = self.tokenizer.encode(BETWEEN.decode(), add_special_tokens=False).ids
+        groups = [plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
+        joined = [(b" " + BETWEEN + b" ").join(g).decode() for g in groups]
+        found = {}
+        for group, coded in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
+            ids = np.array(coded.ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for word, end in zip(group, [*(4 * np.flatnonzero(ids == mark)).tolist(), len(data)], strict=True):
+                found[word] = data[start:end]
+                start = end + 4
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
+        return found | {w: array("I", c.ids).tobytes() for w, c in zip(other, coded, strict=True)}
 
 
 _encoders: dict[tuple[type, str], WordEncoder] = {}
