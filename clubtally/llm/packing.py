@@ -10,9 +10,10 @@ padded and attention never spans two documents.  Batches draw from one
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -27,8 +28,12 @@ END_OF_DOCUMENT = 1
 # Memory for the words whose ids a task remembers before it starts anew, and what one
 # takes besides its letters and ids.
 KNOWN_BYTES, WORD_BYTES = 224 << 20, 190
-# An apostrophe may belong to a contraction, an angle bracket to a special token.
-_MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
+# Letters and numbers up to U+00FF, and words of characters up to there.
+_LETTERS, _NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾"
+_PLAIN = re.compile(r"[!-~¡-ÿ]+")
+# How the tokenizer cuts words before it encodes each part.
+_PARTS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[{_NUMBERS}]|[^{_LETTERS}{_NUMBERS}]+")
+_BEYOND = re.compile(rb"[\xc4-\xff]")
 
 
 class WordEncoder:
@@ -40,9 +45,12 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # The same model without the steps that look for special tokens, capitals and parts.
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.forget()
 
     def forget(self) -> None:
@@ -51,42 +59,46 @@ class WordEncoder:
 
     def words(self, text: bytes) -> list[bytes]:
         """Parts of a text whose ids don't depend on each other."""
-        # The tokenizer reads capitals as small letters, but marks special
-        # tokens before that.
-        return (text.lower() if text.isascii() and b"<|" not in text else text).split()
+        # The tokenizer reads capitals as small letters, but marks special tokens before
+        # that.  Beyond U+00FF it may also join letters and accents before.
+        if b"<|" not in text:
+            if text.isascii():
+                text = text.lower()
+            elif not _BEYOND.search(text):
+                text = text.decode().lower().encode()
+        return text.split()
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [self.words(t) for t in texts]
         if self.room < 0:
             self.forget()
-        if unknown := set().union(*split) - self.known.keys():
-            new = self.encode_words(unknown)
-            self.known.update(new)
-            self.room -= sum(map(len, new)) + sum(map(len, new.values())) + WORD_BYTES * len(new)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
+        split = [self.words(t) for t in texts]
+        # Looking words up takes most of the time, so each is looked up once.
+        coded = [[*map(self.known.get, words)] for words in split]
+        new = self.encode_words({w for words, ids in zip(split, coded, strict=True) for w, i in zip(words, ids, strict=True) if i is None})
+        self.known.update(new)
+        self.room -= sum(map(len, new)) + sum(map(len, new.values())) + WORD_BYTES * len(new)
+        return [np.frombuffer(b"".join([new[w] if i is None else i for w, i in zip(words, ids, strict=True)]), "<u4")
+                for words, ids in zip(split, coded, strict=True)]
 
     def encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of words not remembered; marks behind a letter or digit are encoded apart from it."""
-        whole, marked = set(), []
-        for word in words:
-            core = word.rstrip(_MARKS)
-            if len(core) < len(word) and core[-1:].isalnum():
-                marks = self.inner(word[len(core):])
-                marked.append((word, core, marks))
-                whole.update(p for p in (core, marks) if p not in self.known)
-            else:
-                whole.add(word)
-        found = self.encode_whole(list(whole))
-        for word, core, marks in marked:
-            found[word] = (found.get(core) or self.known[core]) + (found.get(marks) or self.known[marks])
+        """Ids of words not remembered, and of their parts; only new parts are encoded."""
+        cut = {w: self.parts(w) for w in words}
+        new = {p for parts in cut.values() for p in parts if p not in self.known}
+        found = self._ids(self.model, new) | self._ids(self.tokenizer, [w for w, parts in cut.items() if not parts])
+        for word, parts in cut.items():
+            if word not in found:
+                found[word] = b"".join([found.get(p) or self.known[p] for p in parts])
         return found
 
-    def inner(self, marks: bytes) -> bytes:
-        """How marks are remembered that follow a letter."""
-        return marks
+    def parts(self, word: bytes) -> list[bytes]:
+        """What the tokenizer encodes apart, each part as a word; nothing if the whole tokenizer has to look at the word."""
+        if word.isalpha() and word.islower():
+            return [word]
+        text = word.decode()
+        return [p.encode() for p in _PARTS.findall(text.lower())] if _PLAIN.fullmatch(text) and "<|" not in text else []
 
-    def encode_whole(self, words: list[bytes]) -> dict[bytes, bytes]:
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+    def _ids(self, tokenizer, words: Iterable[bytes]) -> dict[bytes, bytes]:
+        coded = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         return {w: array("I", c.ids).tobytes() for w, c in zip(words, coded, strict=True)}
 
 

@@ -51,6 +51,8 @@ _BARE = b"\xff"
 # White space, or letters that may be some, or a special token.
 _ODD = re.compile(rb"[\x00-\x20]|<\||" + _WIDE.pattern)
 _JOINED = 64
+# An apostrophe may belong to a contraction, an angle bracket to a special token.
+_MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 
 
 class ByteLevelEncoder(WordEncoder):
@@ -68,8 +70,21 @@ class ByteLevelEncoder(WordEncoder):
         parts = [p.encode() for p in _CUTS.split(text.decode())]
         return [p[1:] if p[:1] == b" " and p[1:].strip() == p[1:] != b"" else _BARE + p for p in parts]
 
-    def inner(self, marks: bytes) -> bytes:
-        return _BARE + marks
+    def encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of words not remembered; marks behind a letter or digit are encoded apart from it."""
+        whole, marked = set(), []
+        for word in words:
+            core = word.rstrip(_MARKS)
+            if len(core) < len(word) and core[-1:].isalnum():
+                marks = _BARE + word[len(core):]
+                marked.append((word, core, marks))
+                whole.update(p for p in (core, marks) if p not in self.known)
+            else:
+                whole.add(word)
+        found = self.encode_whole(list(whole))
+        for word, core, marks in marked:
+            found[word] = (found.get(core) or self.known[core]) + (found.get(marks) or self.known[marks])
+        return found
 
     def encode_whole(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Encodes words that hold no white space many at a time, a line break between each two."""
