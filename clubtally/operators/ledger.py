@@ -22,6 +22,7 @@ from clubtally.config import (
 from clubtally.functions.dates import _date, parse_service_time, split_timestamp, trailing_month_bounds
 from clubtally.functions.text import map_category, split_description
 
+LEG_NAMES = ("_from_name", "_to_name")
 EXPENSE_ATTRS = ("cost", "cost_text", "expense_time", "description", "category_name")
 
 
@@ -38,26 +39,29 @@ def trailing_month_expenses(expenses: DataFrame, as_of) -> DataFrame:
         "expense_id", "expense_time", start.alias("window_start"), end.alias("window_end"))
 
 
-def repayment_legs(expenses: DataFrame, keep_attrs: bool = False) -> DataFrame:
-    """Usable repayments with their list position, one row per repayment."""
+def repayment_legs(expenses: DataFrame, keep_attrs: bool = False, named: bool = False) -> DataFrame:
+    """Usable repayments with their list position, one row per repayment.
+
+    With ``named``, the repayments carry both users' names (``_with_names``).
+    """
     attrs = list(EXPENSE_ATTRS) if keep_attrs else ["cost"]
     legs = expenses.select("expense_id", *attrs, F.posexplode("repayments").alias("pos", "_r"))
     return legs.select(
         "expense_id", *attrs, F.col("pos").cast("int").alias("pos"),
         F.col("_r.from_user").alias("from_user"), F.col("_r.to_user").alias("to_user"),
-        F.col("_r.amount").alias("amount"),
+        F.col("_r.amount").alias("amount"), *[F.col(f"_r.{c}").alias(c) for c in LEG_NAMES if named],
     ).where(F.col("from_user").isNotNull() & F.col("to_user").isNotNull()
             & F.col("amount").isNotNull())
 
 
-def relevant_repayments(expenses: DataFrame, user_id=None, keep_attrs: bool = False) -> DataFrame:
+def relevant_repayments(expenses: DataFrame, user_id=None, keep_attrs: bool = False, named: bool = False) -> DataFrame:
     """Legs that concern each user, dropping a leg received for the whole cost.
 
     One row per expense, position and user named by the repayment (a
     repayment from a user to themself gives one row).  ``user_id`` restricts
     the result to one user.
     """
-    legs = repayment_legs(expenses, keep_attrs)
+    legs = repayment_legs(expenses, keep_attrs, named)
     parties = F.array_distinct(F.array(F.col("from_user"), F.col("to_user")))
     exploded = legs.withColumn("user_id", F.explode(parties))
     if user_id is not None:
@@ -65,7 +69,7 @@ def relevant_repayments(expenses: DataFrame, user_id=None, keep_attrs: bool = Fa
     whole_cost = (F.col("to_user") == F.col("user_id")) & F.coalesce(
         F.col("amount") == F.col("cost"), F.lit(False))
     kept = exploded.where(~whole_cost)
-    extra = list(EXPENSE_ATTRS) if keep_attrs else []
+    extra = [*(EXPENSE_ATTRS if keep_attrs else ()), *(LEG_NAMES if named else ())]
     return kept.select("expense_id", "pos", "user_id", "from_user", "to_user", "amount", *extra)
 
 
@@ -104,22 +108,26 @@ def user_names(users: DataFrame) -> DataFrame:
     return users.groupBy("user_id").agg(F.first("first_name", ignorenulls=True).alias("first_name"))
 
 
-def named_shares(expenses: DataFrame, users: DataFrame, user_id=None) -> DataFrame:
-    """Shares with the payer's and debtors' display names.
+def _with_names(expenses: DataFrame, users: DataFrame) -> DataFrame:
+    """Expenses whose repayments carry the names of both users; a missing name is the id.
 
-    Names are looked up on the legs (two joins to the user table), so the
-    fold collects them in list order; a missing name renders as the id.
+    Only the ids of an expense's users are sent to the user table, and their
+    names come back to the expense, so its texts stay where they are.
     """
-    legs = relevant_repayments(expenses, user_id, keep_attrs=True)
-    names = user_names(users)
-    src = names.select(F.col("user_id").alias("_fid"), F.col("first_name").alias("_fn"))
-    dst = names.select(F.col("user_id").alias("_tid"), F.col("first_name").alias("_tn"))
-    legs = (legs.join(src, legs["from_user"] == src["_fid"], "left")
-                .join(dst, legs["to_user"] == dst["_tid"], "left")
-                .withColumn("_from_name", F.coalesce(F.col("_fn"), F.col("from_user").cast("string")))
-                .withColumn("_to_name", F.coalesce(F.col("_tn"), F.col("to_user").cast("string")))
-                .drop("_fid", "_fn", "_tid", "_tn"))
-    return _fold_legs(legs, named=True)
+    parties = F.array_distinct(F.flatten(F.transform("repayments", lambda r: F.array(r["from_user"], r["to_user"]))))
+    found = (expenses.select("expense_id", F.explode(parties).alias("user_id")).join(user_names(users), "user_id")
+             .where(F.col("first_name").isNotNull()).groupBy("expense_id")
+             .agg(F.map_from_entries(F.collect_set(F.struct("user_id", "first_name"))).alias("_names")))
+    name = lambda user: F.coalesce(F.try_element_at(F.col("_names"), user), user.cast("string"))
+    named = F.transform("repayments", lambda r: r.withField("_from_name", name(r["from_user"])).withField("_to_name", name(r["to_user"])))
+    return expenses.join(found, "expense_id", "left").withColumn("repayments", named).drop("_names")
+
+
+def named_shares(expenses: DataFrame, users: DataFrame, user_id=None) -> DataFrame:
+    """Shares with the payer's and debtors' display names, in list order."""
+    if user_id is not None:
+        expenses = expenses.where(F.exists("repayments", lambda r: (r["from_user"] == F.lit(user_id)) | (r["to_user"] == F.lit(user_id))))
+    return _fold_legs(relevant_repayments(_with_names(expenses, users), user_id, keep_attrs=True, named=True), named=True)
 
 
 def ledger_layout(shares: DataFrame, settings: LedgerSettings = DEFAULT_LEDGER,
