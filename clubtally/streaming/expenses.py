@@ -9,8 +9,8 @@ with the state after it:
 
 * pair debts: the pair nets of the new versions minus those of the old
   ones are appended as deltas; the current nets are the sums of deltas;
-* ledgers: the ledger rows of the new versions are appended, tagged with
-  their version, and the CSV exports of every month the old or new
+* ledgers: the ledger rows of the new versions are appended, in place of
+  those that earlier batches logged for them, and the CSV exports of every month the old or new
   versions fall in are rewritten from the current rows.
 """
 
@@ -42,7 +42,8 @@ def _newest(rows: DataFrame) -> DataFrame:
 
 
 def _log_versions(batch: DataFrame, batch_id: int, state: str, compact_every: int) -> DataFrame:
-    typed = loading.type_expenses(loading.latest_versions(batch))
+    """Log the newest versions within the batch; they stay cached until the batch is done."""
+    typed = loading.type_expenses(loading.latest_versions(batch)).persist()
     typed.write.mode("overwrite").parquet(batch_path(f"{state}/versions", batch_id))
     maybe_compact(batch.sparkSession, f"{state}/versions", typed.schema, batch_id, _newest,
                   compact_every)
@@ -57,10 +58,12 @@ def current_versions(spark: SparkSession, state: str, upto: int | None = None,
     return _newest(read_compacted(spark, f"{state}/versions", schema, bound))
 
 
-def _before_after(spark: SparkSession, state: str, batch_id: int, touched: DataFrame):
-    after = current_versions(spark, state, upto=batch_id).join(touched, "expense_id", "left_semi")
-    before = current_versions(spark, state, below=batch_id).join(touched, "expense_id", "left_semi")
-    return before, after
+def _before_after(spark: SparkSession, state: str, batch_id: int, typed: DataFrame):
+    """State of the batch's expenses before and after it; the first batch finds none."""
+    if batch_id == 0:
+        return typed.limit(0), typed
+    before = current_versions(spark, state, below=batch_id).join(typed.select("expense_id"), "expense_id", "left_semi")
+    return before, _newest(before.unionByName(typed))
 
 
 def _sum_pairs(rows: DataFrame) -> DataFrame:
@@ -75,7 +78,7 @@ def stream_pair_debts(spark: SparkSession, source: str, state: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         typed = _log_versions(batch, batch_id, state, compact_every)
-        before, after = _before_after(spark, state, batch_id, typed.select("expense_id"))
+        before, after = _before_after(spark, state, batch_id, typed)
         new = settlement.pairwise_debts(after)
         old = settlement.pairwise_debts(before).select(
             "user_a", "user_b", (-F.col("net")).alias("net"), (-F.col("n")).alias("n"))
@@ -85,6 +88,7 @@ def stream_pair_debts(spark: SparkSession, source: str, state: str,
         delta.write.mode("overwrite").parquet(batch_path(f"{state}/pair_deltas", batch_id))
         maybe_compact(spark, f"{state}/pair_deltas", PAIR_SCHEMA, batch_id, _sum_pairs,
                       compact_every)
+        typed.unpersist()
 
     run_file_stream(spark, source, schema, process, state, **stream_options)
     return current_pair_debts(spark, state)
@@ -112,32 +116,38 @@ def stream_ledgers(spark: SparkSession, source: str, users: DataFrame, state: st
 
     def process(batch: DataFrame, batch_id: int) -> None:
         typed = _log_versions(batch, batch_id, state, compact_every)
-        before, after = _before_after(spark, state, batch_id, typed.select("expense_id"))
+        before, after = _before_after(spark, state, batch_id, typed)
         rows = ledger.ledger_backfill(after, users, first, last, settings)
-        versions = after.select("expense_id", F.col("updated_at").alias("version"))
-        tagged = rows.join(versions, "expense_id")
-        tagged.write.mode("overwrite").parquet(batch_path(f"{state}/ledger", batch_id))
-        maybe_compact(spark, f"{state}/ledger", tagged.schema, batch_id,
+        rows.write.mode("overwrite").parquet(batch_path(f"{state}/ledger", batch_id))
+        maybe_compact(spark, f"{state}/ledger", rows.schema, batch_id,
                       lambda log: _current_rows(spark, state, log, batch_id), compact_every)
         months = (before.unionByName(after)
                         .select(F.last_day(F.to_date("expense_time")).alias("export_date"))
                         .where(F.col("export_date").isNotNull()).distinct())
-        changed = current_ledgers(spark, state, upto=batch_id).join(months, "export_date", "left_semi")
+        changed = current_ledgers(spark, state, upto=batch_id).join(F.broadcast(months), "export_date", "left_semi")
         changed = changed.checkpoint(eager=True)
         # The touched months of one batch are bounded by the calendar.
         write_ledger(changed, exports, ("export_date",), headers,
-                     [row.export_date for row in months.collect()])
+                     [row.export_date for row in months.collect()], compression="gzip")
+        typed.unpersist()
 
     run_file_stream(spark, source, schema, process, state, **stream_options)
     return current_ledgers(spark, state)
 
 
 def _current_rows(spark: SparkSession, state: str, rows: DataFrame, upto) -> DataFrame:
-    """Logged ledger rows that belong to each expense's newest version."""
-    versions = current_versions(spark, state, upto).select(
-        "expense_id", F.col("updated_at").alias("version"))
-    return (rows.drop("batch_id").join(versions, ["expense_id", "version"])
-                .dropDuplicates(["user_id", "expense_id"]))
+    """Logged ledger rows from the last batch that held a version of their expense.
+
+    Each batch logs the rows of all its expenses anew, so those of the newest
+    batch are current as they are, and only older ones are looked up.
+    """
+    logged = spark.read.parquet(f"{state}/versions").select("expense_id", "batch_id")
+    if upto is not None:
+        logged = logged.where(F.col("batch_id") <= upto)
+    newest = logged.agg(F.max("batch_id")).first()[0] or 0
+    last = logged.groupBy("expense_id").agg(F.max("batch_id").alias("last_batch"))
+    older = rows.where(F.col("batch_id") < newest).join(last, "expense_id").where(F.col("batch_id") >= F.col("last_batch"))
+    return rows.where(F.col("batch_id") >= newest).unionByName(older.drop("last_batch")).drop("batch_id")
 
 
 def current_ledgers(spark: SparkSession, state: str, upto: int | None = None) -> DataFrame:

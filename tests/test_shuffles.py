@@ -3,6 +3,7 @@
 import glob
 
 from clubtally.plans import jobs
+from clubtally.streaming import expenses as streamed_expenses
 from tests.expense_rows import expense_frame, users_frame
 
 
@@ -11,7 +12,8 @@ def test_ledgers_of_all_users_are_compressed(spark, scratch):
     expense_frame(spark).coalesce(1).write.parquet(f"{root}/shared_expenses.parquet")
     users_frame(spark).coalesce(1).write.parquet(f"{root}/split_users.parquet")
     rows = jobs.export_ledger_backfill(spark, root, f"{scratch}/all", "2023-04-30", "2023-06-30")
-    assert rows.count() > 0
-    for folder in ("all",):
+    streamed = streamed_expenses.streaming_ledger(spark, root, f"{scratch}/state", f"{scratch}/streamed", "2023-04-30", "2023-06-30")
+    assert rows.count() == streamed.count() > 0
+    for folder in ("all", "streamed"):
         assert glob.glob(f"{scratch}/{folder}/*/*.csv.gz") and not glob.glob(f"{scratch}/{folder}/*/*.csv")
         assert spark.read.options(header="true", escape='"', multiLine="true").csv(f"{scratch}/{folder}").count() == rows.count()
