@@ -298,17 +298,18 @@ REPAYMENT_TYPE = T.ArrayType(T.StructType([
 ]))
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
+def latest_versions(raw: DataFrame, keys=("expense_id",)) -> DataFrame:
     """One landed row per expense_id: the version with the greatest updated_at.
 
     A single aggregation with map-side combining, so an expense with many
     versions never gathers them in one place.  Finding the newest times first
     and joining them back sends every row through the shuffle, and takes longer.
+    ``keys`` may name columns that follow from the id, by which rows are already grouped.
     """
-    payload = F.struct(*[F.col(c) for c in raw.columns if c != "expense_id"])
-    return (raw.groupBy("expense_id")
+    payload = F.struct(*[F.col(c) for c in raw.columns if c not in keys])
+    return (raw.groupBy(*keys)
                .agg(F.max_by(payload, F.col("updated_at")).alias("_v"))
-               .select("expense_id", "_v.*"))
+               .select(*keys, "_v.*"))
 
 
 def type_expenses(rows: DataFrame) -> DataFrame:

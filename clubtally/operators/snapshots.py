@@ -18,6 +18,7 @@ from clubtally.operators.loading import latest_versions, type_expenses
 from clubtally.sources.publish import path_exists
 
 DEFAULT_BUCKETS = 64
+TASKS_PER_BUCKET = 4
 
 
 def _bucket(n: int):
@@ -28,17 +29,19 @@ def merge_expense_batch(spark: SparkSession, batch: DataFrame, target: str,
                         buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert landed expense rows into the current-state table at ``target``."""
     checkpoint_root(spark)
-    incoming = type_expenses(latest_versions(batch)).withColumn("bucket", _bucket(buckets))
+    rows = type_expenses(batch).withColumn("bucket", _bucket(buckets))
     if path_exists(spark, target):
-        touched = incoming.select("bucket").distinct()
+        touched = rows.select("bucket").distinct()
         stored = spark.read.parquet(target).join(F.broadcast(touched), "bucket", "left_semi")
-        incoming = latest_versions(stored.unionByName(incoming).drop("bucket")) \
-            .withColumn("bucket", _bucket(buckets))
+        rows = stored.unionByName(rows)
+    # One shuffle both finds the newest versions and gathers each bucket in few
+    # tasks, so that no task writes a small file into every bucket.
+    part = F.pmod(F.xxhash64("expense_id", F.lit("part")), F.lit(TASKS_PER_BUCKET))
+    keys = ("bucket", "part", "expense_id")
+    newest = latest_versions(rows.withColumn("part", part).repartition(*keys[:2]), keys).drop("part")
     # Materialise before writing: the merged rows must not be read lazily
     # from the buckets that the write replaces.
-    # Each bucket then goes to few tasks, large ones to several, so that no
-    # task writes a small file into every bucket.
-    merged = incoming.checkpoint(eager=True).hint("rebalance", F.col("bucket"))
+    merged = newest.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("bucket").parquet(target))
 

@@ -2,11 +2,27 @@
 
 import glob
 
+from pyspark.sql import functions as F
+
+from clubtally.operators import loading
 from clubtally.plans import jobs
 from clubtally.streaming import expenses as streamed_expenses
 from tests.expense_rows import expense_frame, users_frame
 
 
+def steps(df) -> list[str]:
+    """The plan's steps, last one first."""
+    lines = df._jdf.queryExecution().sparkPlan().toString() + df._jdf.queryExecution().executedPlan().toString()
+    return [line.strip(" :+-*").split(" ")[0].split("(")[0] for line in lines[lines.index("AdaptiveSparkPlan"):].splitlines()]
+
+
+def test_newest_versions_stay_where_their_bucket_was_gathered(spark):
+    rows = expense_frame(spark).withColumn("bucket", F.col("expense_id") % 2).repartition("bucket")
+    newest = loading.latest_versions(rows, ("bucket", "expense_id"))
+    assert steps(newest).count("Exchange") == 1
+    assert newest.count() == rows.select("expense_id").distinct().count()
+
+
 def test_ledgers_of_all_users_are_compressed(spark, scratch):
     root = f"{scratch}/service"
     expense_frame(spark).coalesce(1).write.parquet(f"{root}/shared_expenses.parquet")
