@@ -252,9 +252,13 @@ def negative_practice_lines(lines: DataFrame) -> DataFrame:
 
 
 def repeated_charge_rows(charges: DataFrame) -> DataFrame:
-    """Charge rows that occur two or more times, with their copy count."""
+    """Charge rows that occur two or more times, with their copy count.
+
+    Most rows occur once, so they are counted after the shuffle alone: a count
+    before it would hold all rows of a large file in one task's memory.
+    """
     cols = ("local_name", "member_id", "item", "qty", "update_date")
-    return (charges.groupBy(*cols).agg(F.count("*").alias("copies"))
+    return (charges.repartition(*cols).groupBy(*cols).agg(F.count("*").alias("copies"))
                    .where(F.col("copies") >= 2))
 
 

@@ -194,7 +194,11 @@ def lapsed_members(spark: SparkSession, root: str, as_of=BILLING_AS_OF) -> DataF
 
 
 def repeated_charge_rows(spark: SparkSession, root: str) -> DataFrame:
-    return billing.repeated_charge_rows(_books(spark, root).charges)
+    """Charge rows entered more than once; only these are checked against the members."""
+    b = _books(spark, root)
+    repeated = billing.repeated_charge_rows(b.unchecked("charges"))
+    members = b.members.select(F.col("member_id").alias("_known"))
+    return repeated.join(members, F.col("member_id") == F.col("_known"), "left").where("member_id IS NULL OR _known IS NOT NULL").drop("_known")
 
 
 # Receivables -------------------------------------------------------------

@@ -1,10 +1,11 @@
 """How much the jobs on large tables move between tasks and hold in one."""
 
+import datetime as dt
 import glob
 
 from pyspark.sql import functions as F
 
-from clubtally.operators import loading
+from clubtally.operators import billing, loading
 from clubtally.plans import jobs
 from clubtally.streaming import expenses as streamed_expenses
 from tests.expense_rows import expense_frame, users_frame
@@ -16,6 +17,15 @@ def steps(df) -> list[str]:
     return [line.strip(" :+-*").split(" ")[0].split("(")[0] for line in lines[lines.index("AdaptiveSparkPlan"):].splitlines()]
 
 
+def test_charge_rows_are_counted_after_the_shuffle(spark):
+    row = ("Ada", "M1", "tea", 1, dt.date(2024, 1, 1))
+    charges = spark.createDataFrame([row, row, (None, None, "ink", 2, None)], "local_name string, member_id string, item string, qty int, update_date date")
+    repeated = billing.repeated_charge_rows(charges)
+    assert [tuple(r) for r in repeated.collect()] == [(*row, 2)]
+    plan = steps(billing.repeated_charge_rows(charges))
+    assert "HashAggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_newest_versions_stay_where_their_bucket_was_gathered(spark):
     rows = expense_frame(spark).withColumn("bucket", F.col("expense_id") % 2).repartition("bucket")
     newest = loading.latest_versions(rows, ("bucket", "expense_id"))
