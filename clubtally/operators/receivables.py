@@ -28,12 +28,11 @@ def item_prices(prices: DataFrame, labels: BillingLabels = DEFAULT_LABELS) -> Da
         F.sum(F.when(F.col("tier") == tier[t], F.col("amount"))).cast("decimal(12,0)").alias(f"{t}_price") for t in TIERS])
 
 
-def _dated_usage(charges: DataFrame, attendance: DataFrame, bucket, labels: BillingLabels) -> DataFrame:
-    """``member_id, item, bucket, qty, rows, values, attended``: charges and sessions by ``bucket`` of their date."""
-    charged = (charges.where(F.col("member_id").isNotNull() & F.col("item").isNotNull())
-               .groupBy("member_id", "item", bucket(F.col("update_date")).alias("bucket"))
-               .agg(F.sum("qty").cast(QTY_TYPE).alias("qty"), F.count("*").alias("rows"), F.count("qty").alias("values"))
-               .withColumn("attended", F.lit(False)))
+def _usage_rows(charges: DataFrame, attendance: DataFrame, bucket, labels: BillingLabels) -> DataFrame:
+    """``member_id, item, bucket, qty, rows, values, attended``: every charge, and sessions by ``bucket`` of their date."""
+    charged = charges.where(F.col("member_id").isNotNull() & F.col("item").isNotNull()).select(
+        "member_id", "item", bucket(F.col("update_date")).alias("bucket"), "qty", F.lit(1).cast("bigint").alias("rows"),
+        F.col("qty").isNotNull().cast("bigint").alias("values"), F.lit(False).alias("attended"))
     attended = (attendance.groupBy("member_id", bucket(F.col("practice_date")).alias("bucket"))
                 .agg(F.count_distinct("practice_date").alias("rows"))
                 .select("member_id", F.lit(labels.practice_item).alias("item"), "bucket", F.col("rows").cast(QTY_TYPE).alias("qty"),
@@ -59,7 +58,7 @@ def billing_run_history(members: DataFrame, attendance: DataFrame, dues: DataFra
     """
     ends = month_ends(first, last)
     run_of = lambda date: _run_of(date, ends[0], ends[-1])
-    usage = _dated_usage(charges, attendance, run_of, labels).join(item_prices(prices, labels), "item")
+    usage = _usage_rows(charges, attendance, run_of, labels).join(item_prices(prices, labels), "item")
     practice = F.col("item") == labels.practice_item
     sums = {}
     for t in TIERS:
@@ -78,12 +77,16 @@ def billing_run_history(members: DataFrame, attendance: DataFrame, dues: DataFra
 
     months = used.unionByName(paid, allowMissingColumns=True).unionByName(joined, allowMissingColumns=True).where("run_date IS NOT NULL")
     facts = [c for c in months.columns if c not in ("member_id", "run_date")]
-    months = months.groupBy("member_id", "run_date").agg(*[F.max(c).alias(c) for c in facts])
-    runs = members.select("member_id", "is_employee", F.explode(F.array(*[F.lit(d) for d in ends])).alias("run_date"))
-    so_far = Window.partitionBy("member_id").orderBy("run_date")
-    this_year = Window.partitionBy("member_id", F.year("run_date")).orderBy("run_date")
-    grown = runs.join(months, ["member_id", "run_date"], "left").withColumns(
-        {c: (F.max(c) if c.endswith("_practice") else F.sum(c)).over(this_year if c == "dues_now" else so_far) for c in facts})
+    # All rows of a member meet in one shuffle; there the member's own row becomes one for each run.
+    people = members.select("member_id", "is_employee", F.lit(True).alias("known"))
+    runs = F.when(F.col("known"), F.array(*[F.lit(d) for d in ends])).otherwise(F.array("run_date"))
+    rows = (months.unionByName(people, allowMissingColumns=True).repartition("member_id")
+            .withColumn("run_date", F.explode(runs)).withColumn("year", F.year("run_date")))
+    # Running sums take in all rows of the same date.  Both windows need the same order, so the rows are sorted once.
+    so_far = Window.partitionBy("member_id").orderBy("year", "run_date")
+    this_year = Window.partitionBy("member_id", "year").orderBy("run_date")
+    grown = rows.withColumns(
+        {c: (F.max(c) if c.endswith("_practice") else F.sum(c)).over(this_year if c == "dues_now" else so_far) for c in facts}).where("known")
 
     tier = F.when(F.col("dues_now") > 0, labels.member).when(F.col("dues").isNull(), labels.non_member)
     own = lambda what: F.when(F.col("tier") == labels.member, F.col(f"member_{what}")).otherwise(F.col(f"guest_{what}"))
@@ -110,19 +113,22 @@ def receivables_rollforward(history: DataFrame, first: str, last: str) -> DataFr
     ends = month_ends(first, last)
     rows = history.select("run_date", "member_id", "tier", F.coalesce(F.col("total_amount").cast(PART_TYPE), zero).alias("total"),
                           F.coalesce(F.col("paid_amount").cast(PART_TYPE), zero).alias("money"), F.col("balance").cast(PART_TYPE))
-    before = rows.where(F.col("run_date") < F.lit(ends[-1])).select(
-        F.last_day(F.date_add("run_date", 1)).alias("run_date"), "member_id",
-        *[F.col(c).alias(f"old_{c}") for c in ("tier", "total", "money", "balance")])
-    both = rows.join(before, ["run_date", "member_id"], "full")
-    new, gone = F.col("old_balance").isNull(), F.col("balance").isNull()
+    own = Window.partitionBy("member_id").orderBy("run_date")
+    following = F.last_day(F.date_add("run_date", 1))
+    steps = rows.withColumns({"following": following, "stays": F.coalesce(F.lead("run_date").over(own) == following, F.lit(False)),
+                              **{f"old_{c}": F.lag(c).over(own) for c in ("run_date", "tier", "total", "money")}})
+    new = F.col("old_run_date").isNull() | (F.last_day(F.date_add("old_run_date", 1)) != F.col("run_date"))
     same = F.col("tier") == F.col("old_tier")
     change = F.col("total") - F.col("old_total")
-    parts = {"opening": F.col("old_balance"), "joined": F.when(new, F.col("balance")), "dropped": F.when(gone, -F.col("old_balance")),
-             "retiered": F.when(~new & ~gone & ~same, change), "usage": F.when(~new & ~gone & same, change),
-             "paid": F.when(~new & ~gone, F.col("old_money") - F.col("money")), "closing": F.col("balance")}
-    sums = both.groupBy("run_date").agg(*[F.sum(v).alias(k) for k, v in parts.items()])
+    here = {"joined": F.when(new, F.col("balance")), "retiered": F.when(~new & ~same, change), "usage": F.when(~new & same, change),
+            "paid": F.when(~new, F.col("old_money") - F.col("money")), "closing": F.col("balance")}
+    # What a run closes with, and whom it has last, count in the run after it.
+    later = {"opening": F.col("balance"), "dropped": F.when(~F.col("stays"), -F.col("balance"))}
+    sums = steps.groupBy("run_date", "following").agg(*[F.sum(v).alias(k) for k, v in (here | later).items()]).checkpoint()
+    both = sums.select("run_date", *here).unionByName(sums.select(F.col("following").alias("run_date"), *later), allowMissingColumns=True)
     runs = history.sparkSession.createDataFrame([(d,) for d in ends], "run_date date")
-    return runs.join(sums, "run_date", "left").select("run_date", *[F.coalesce(F.col(c), zero).cast(BALANCE_TYPE).alias(c) for c in parts])
+    parts = ("opening", "joined", "dropped", "retiered", "usage", "paid", "closing")
+    return runs.join(both, "run_date", "left").groupBy("run_date").agg(*[F.coalesce(F.sum(c), zero).cast(BALANCE_TYPE).alias(c) for c in parts])
 
 
 def receivables_aging(debtors: DataFrame, attendance: DataFrame, charges: DataFrame, prices: DataFrame, as_of,
@@ -134,7 +140,7 @@ def receivables_aging(debtors: DataFrame, attendance: DataFrame, charges: DataFr
     """
     day = F.lit(str(as_of)).cast("date")
     band = lambda date: F.when(date >= F.date_sub(day, 30), 30).when(date >= F.date_sub(day, 90), 90)
-    recent = _dated_usage(charges, attendance, band, labels).where("bucket IS NOT NULL").join(item_prices(prices, labels), "item")
+    recent = _usage_rows(charges, attendance, band, labels).where("bucket IS NOT NULL").join(item_prices(prices, labels), "item")
     worth = {f"{t}_{b}": F.sum(F.when(F.col("bucket") == b, F.col("qty") * F.col(f"{t}_price"))) for t in TIERS for b in (30, 90)}
     used = recent.groupBy("member_id").agg(*[v.alias(k) for k, v in worth.items()])
     zero = F.lit(0).cast(PART_TYPE)

@@ -213,8 +213,7 @@ def billing_run_history(spark: SparkSession, root: str, first=HISTORY_FIRST, las
 
 def receivables_rollforward(spark: SparkSession, root: str, first=HISTORY_FIRST, last=HISTORY_LAST) -> DataFrame:
     """How the total owed moved from one month-end run to the next."""
-    history = billing_run_history(spark, root, first, last).checkpoint()
-    return receivables.receivables_rollforward(history, first, last)
+    return receivables.receivables_rollforward(billing_run_history(spark, root, first, last), first, last)
 
 
 def receivables_aging(spark: SparkSession, root: str, as_of=BILLING_AS_OF) -> DataFrame:

@@ -5,10 +5,12 @@ import glob
 
 from pyspark.sql import functions as F
 
-from clubtally.operators import billing, loading
+from clubtally.operators import billing, loading, receivables
 from clubtally.plans import jobs
+from clubtally.plans.books import load_books
 from clubtally.streaming import expenses as streamed_expenses
 from tests.expense_rows import expense_frame, users_frame
+from tests.sheets import LABELS, club_sheets
 
 
 def steps(df) -> list[str]:
@@ -43,3 +45,10 @@ def test_ledgers_of_all_users_are_compressed(spark, scratch):
     for folder in ("all", "streamed"):
         assert glob.glob(f"{scratch}/{folder}/*/*.csv.gz") and not glob.glob(f"{scratch}/{folder}/*/*.csv")
         assert spark.read.options(header="true", escape='"', multiLine="true").csv(f"{scratch}/{folder}").count() == rows.count()
+
+
+def test_a_members_runs_are_worked_out_where_its_rows_meet(spark):
+    b = load_books(club_sheets(spark))
+    plan = steps(receivables.billing_run_history(b.members, b.attendance, b.dues, b.prices, b.charges, b.payments, "2023-01-31", "2023-12-31", LABELS))
+    after = plan[plan.index("Window"):plan.index("Union")]
+    assert after.count("Exchange") == 1 and not any("Join" in step for step in after)
