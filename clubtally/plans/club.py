@@ -305,6 +305,7 @@ def debtor_risk_model(spark: SparkSession, root: str, first=HISTORY_FIRST, last=
     Learned from how earlier month-end runs turned out one run later.
     """
     from clubtally.operators import models
-    features = models.run_features(billing_run_history(spark, root, first, last)).checkpoint()
+    # The features read the history twice.
+    features = models.run_features(billing_run_history(spark, root, first, last).checkpoint()).checkpoint()
     model = models.train_debtor_risk(features)
     return models.score_debtor_risk(model, features.where(F.col("run_date") == F.lit(last).cast("date")))

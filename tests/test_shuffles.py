@@ -5,8 +5,8 @@ import glob
 
 from pyspark.sql import functions as F
 
-from clubtally.operators import billing, loading, receivables
-from clubtally.plans import jobs
+from clubtally.operators import billing, loading, models, receivables
+from clubtally.plans import club, jobs
 from clubtally.plans.books import load_books
 from clubtally.streaming import expenses as streamed_expenses
 from tests.expense_rows import expense_frame, users_frame
@@ -52,3 +52,10 @@ def test_a_members_runs_are_worked_out_where_its_rows_meet(spark):
     plan = steps(receivables.billing_run_history(b.members, b.attendance, b.dues, b.prices, b.charges, b.payments, "2023-01-31", "2023-12-31", LABELS))
     after = plan[plan.index("Window"):plan.index("Union")]
     assert after.count("Exchange") == 1 and not any("Join" in step for step in after)
+
+
+def test_risk_features_read_a_finished_history(spark, data_dir, monkeypatch):
+    seen, own = [], models.run_features
+    monkeypatch.setattr(models, "run_features", lambda history: seen.append(history) or own(history))
+    assert not club.debtor_risk_model(spark, f"{data_dir}/odd").isEmpty()
+    assert "Exchange" not in seen[0]._jdf.queryExecution().executedPlan().toString()
