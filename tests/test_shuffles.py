@@ -5,6 +5,7 @@ import glob
 
 from pyspark.sql import functions as F
 
+from clubtally.functions.parsing import parse_date
 from clubtally.operators import billing, loading, models, receivables
 from clubtally.plans import club, jobs
 from clubtally.plans.books import load_books
@@ -59,3 +60,11 @@ def test_risk_features_read_a_finished_history(spark, data_dir, monkeypatch):
     monkeypatch.setattr(models, "run_features", lambda history: seen.append(history) or own(history))
     assert not club.debtor_risk_model(spark, f"{data_dir}/odd").isEmpty()
     assert "Exchange" not in seen[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_date_takes_one_pattern_match(spark):
+    # Made-up cells: two real days, and texts that are none.
+    cells = ["2023/1-5", " 2024-02-29\n", "2023-02-29", "2023", "2023-01-05T00:00", "2023-01-05 x", ""]
+    dates = spark.createDataFrame([(c,) for c in cells], "cell string").select(parse_date("cell").alias("day"))
+    assert [r[0] for r in dates.collect()] == [dt.date(2023, 1, 5), dt.date(2024, 2, 29), *[None] * 5]
+    assert dates._jdf.queryExecution().optimizedPlan().toString().count("[-/]") == 2
