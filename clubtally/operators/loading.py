@@ -25,7 +25,7 @@ from clubtally.config import (
 )
 from clubtally.functions.dates import parse_service_time
 from clubtally.functions.parsing import (
-    DECIMAL_PATTERN, MONEY_PATTERN, char_length_sql, na_to_null, na_to_null_sql, normalize_birthday,
+    DECIMAL_PATTERN, MONEY_PATTERN, NA_SQL, char_length_sql, na_to_null, na_to_null_sql, normalize_birthday,
     parse_date, parse_decimal, parse_integer, quoted,
 )
 from clubtally.functions.text import raw_cells
@@ -88,11 +88,10 @@ def _with_raw(df: DataFrame, columns) -> DataFrame:
 def _known_members(df: DataFrame, member_col: Column, members: DataFrame) -> DataFrame:
     """Add ``_known``: whether the non-null member id is a loaded member.
 
-    A left join against the member keys; Spark broadcasts the key side when
-    its runtime size is under the broadcast threshold and otherwise uses a
-    shuffled join whose skewed partitions adaptive execution splits.
+    One member can have a large share of all rows, so a task holds its member
+    keys alone and lets the rows pass; a sort would hold the rows.
     """
-    keys = members.select(F.col("member_id").alias("_mk")).withColumn("_known", F.lit(True))
+    keys = members.select(F.col("member_id").alias("_mk")).withColumn("_known", F.lit(True)).hint("shuffle_hash")
     return (df.join(keys, member_col == keys["_mk"], "left")
               .withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
               .drop("_mk"))
@@ -165,18 +164,43 @@ def grid_cells(grid: DataFrame, na_marks_absent: bool = True) -> DataFrame:
         F.expr(f"element_at(array({dates}), _pos + 1)").alias("practice_date"), "mark")
 
 
+def marked_sessions(grid: DataFrame) -> DataFrame:
+    """Each grid row with a member_id as ``member_id, raw_member_id`` and the sessions that it marks.
+
+    Session number ``i`` is bit ``i % 64`` of the column ``_marks<i // 64>``.
+    """
+    names = [quoted(name) for name, _ in session_columns(grid)]
+    bit = f"(m, i) -> CASE WHEN m IS NULL OR m IN ({NA_SQL}) THEN 0L ELSE shiftleft(1L, i) END"
+    marks = []
+    for at in range(0, max(len(names), 1), 64):
+        cells = ", ".join(f"CAST({c} AS STRING)" for c in names[at : at + 64])
+        marks.append(f"aggregate(transform(CAST(array({cells}) AS ARRAY<STRING>), {bit}), 0L, (a, b) -> a | b) AS _marks{at // 64}")
+    rows = grid.selectExpr("CAST(member_id AS STRING) AS raw_member_id", *marks)
+    return rows.withColumn("member_id", na_to_null("raw_member_id")).where(F.col("member_id").isNotNull())
+
+
+def session_rows(rows: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """A row with its ``practice_date`` for each session marked in ``rows``, in place of the marks."""
+    marks = [c for c in rows.columns if c.startswith("_marks")]
+    days = ", ".join(f"DATE'{d.isoformat()}'" for d in dates)
+    others = [c for c in rows.columns if c not in marks]
+    long = rows.selectExpr(*rows.columns, f"posexplode(CAST(array({days}) AS ARRAY<DATE>)) AS (_pos, practice_date)")
+    return long.where(f"getbit(element_at(array({', '.join(marks)}), shiftright(_pos, 6) + 1), _pos % 64) = 1").select(*others, "practice_date")
+
+
 def unpivot_attendance(grid: DataFrame, members: DataFrame, materialize=_same) -> Loaded:
     """Wide attendance grid to ``attendance(member_id, practice_date)``.
 
     Any mark that is not an NA token counts as present.  Rows without a
     member_id are dropped; pairs of unknown members are rejected; repeated
-    pairs count once.
+    pairs count once.  A member's grid rows are merged before they become one
+    row per session, so no task gathers pairs.
     """
-    cells = grid_cells(grid).where(F.col("member_id").isNotNull())
-    flagged = materialize(_known_members(cells, F.col("member_id"), members))
-    attendance = (flagged.where(F.col("_known"))
-                         .select("member_id", "practice_date").distinct())
-    orphans = flagged.where(~F.col("_known")).select(
+    dates = [date for _, date in session_columns(grid)]
+    flagged = materialize(_known_members(marked_sessions(grid), F.col("member_id"), members))
+    marks = [c for c in flagged.columns if c.startswith("_marks")]
+    merged = flagged.where(F.col("_known")).groupBy("member_id").agg(*[F.bit_or(c).alias(c) for c in marks])
+    orphans = session_rows(flagged.where(~F.col("_known")), dates).select(
         F.lit("attendance_grid").alias("sheet"), F.lit("orphan").alias("reason"),
         F.col("raw_member_id").alias("member_id"),
         F.create_map(
@@ -184,7 +208,7 @@ def unpivot_attendance(grid: DataFrame, members: DataFrame, materialize=_same) -
             F.lit("practice_date"), F.date_format("practice_date", "yyyy-MM-dd"),
         ).alias("cells"),
     )
-    return Loaded(attendance, orphans)
+    return Loaded(session_rows(merged, dates), orphans)
 
 
 def load_dues(sheet: DataFrame, members: DataFrame, materialize=_same) -> Loaded:

@@ -101,6 +101,18 @@ def test_attendance_marks_and_orphans(spark):
         "member_id": "M9", "practice_date": "2023-03-04"}
 
 
+def test_attendance_of_more_sessions_than_a_number_has_bits(spark):
+    days = [dt.date(2023, 1, 1) + dt.timedelta(i) for i in range(130)]
+    columns = ["member_id", *(f"day_{d:%Y_%m_%d}" for d in days)]
+    # Made-up rows: the second repeats some of the first one's marks.
+    rows = [("M1", *("v" if i in (0, 63, 64, 129) else None for i in range(130))),
+            ("M1", *("x" if i in (63, 127, 128) else "" for i in range(130)))]
+    loaded = loading.unpivot_attendance(spark.createDataFrame(rows, columns), _members(spark))
+    assert sorted(r.practice_date for r in loaded.table.collect()) == [days[i] for i in (0, 63, 64, 127, 128, 129)]
+    none = loading.unpivot_attendance(spark.createDataFrame([("M1",)], "member_id string"), _members(spark))
+    assert none.table.isEmpty() and none.rejected.isEmpty() and dict(none.table.dtypes)["practice_date"] == "date"
+
+
 def test_checks_report_each_bad_input(spark):
     s = club_sheets(
         spark,

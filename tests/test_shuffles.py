@@ -68,3 +68,13 @@ def test_a_date_takes_one_pattern_match(spark):
     dates = spark.createDataFrame([(c,) for c in cells], "cell string").select(parse_date("cell").alias("day"))
     assert [r[0] for r in dates.collect()] == [dt.date(2023, 1, 5), dt.date(2024, 2, 29), *[None] * 5]
     assert dates._jdf.queryExecution().optimizedPlan().toString().count("[-/]") == 2
+
+
+def test_books_are_loaded_without_holding_rows(spark):
+    b = load_books(club_sheets(spark))
+    # The plan's last step comes first: members are looked up and their grid rows merged before sessions get rows.
+    attendance = steps(b.attendance)
+    assert "Generate" in attendance and "HashAggregate" not in attendance[:attendance.index("Generate")]
+    for table in (b.attendance, b.dues, b.charges, b.payments):
+        plan = steps(table)
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
