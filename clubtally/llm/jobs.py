@@ -134,6 +134,6 @@ def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Writes all documents' token ids to a store in the output folder and describes what is read back."""
     folder = f"{output_root(spark)}/token_ids"
-    write_token_store(read(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE), folder)
+    write_token_store(read(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE), folder, keep_words=True)
     # The next run replaces the store.
     return read_token_store(spark, folder, with_ids=False).drop("ids").checkpoint()

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubtally.llm.packing import WordEncoder, task_encoder, text_groups
+from clubtally.llm.packing import WORD_BYTES, WordEncoder, task_encoder, text_groups
 from clubtally.llm.tables import with_text
 
 END_OF_DOCUMENT = 0
@@ -46,11 +46,11 @@ _BLOCKS = ("part int, start bigint, first_doc bigint, last_doc bigint, tokens bi
 _RUNS = (b"  ", b"\n\n", b" \n", b"\n ", b"\t", b"\r", b"\v", b"\f")
 _WIDE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 _CUTS = re.compile(r"(?=[ \n]\S)|(?<=\n)(?=\S)")
-# This byte is in no UTF-8 text.
-_BARE = b"\xff"
 # White space, or letters that may be some, or a special token.
 _ODD = re.compile(rb"[\x00-\x20]|<\||" + _WIDE.pattern)
 _JOINED = 64
+# Bytes of text whose words are looked up together.
+_TOGETHER = 4 << 20
 # An apostrophe may belong to a contraction, an angle bracket to a special token.
 _MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 
@@ -58,17 +58,47 @@ _MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 class ByteLevelEncoder(WordEncoder):
     """For tokenizers that keep white space and put a single blank before the word behind it.
 
-    A word stands for itself and the blank before it; one that follows a line
-    break has the break instead, and any other part of a text starts with ``_BARE``.
+    A word is a stretch of text with the blank before it, so a text is its words
+    one behind the other.
     """
 
-    def words(self, text: bytes) -> list[bytes]:
+    def words(self, text: bytes) -> list[bytes] | None:
+        """The words of a text with special tokens or unusual white space; none for others, which are cut at blanks and line breaks."""
         if b"<|" in text:
-            return [_BARE + text]
+            return [text]
         if not any(run in text for run in _RUNS) and (text.isascii() or not _WIDE.search(text)):
-            return (_BARE + text.replace(b"\n", b" \n")).split(b" ")
-        parts = [p.encode() for p in _CUTS.split(text.decode())]
-        return [p[1:] if p[:1] == b" " and p[1:].strip() == p[1:] != b"" else _BARE + p for p in parts]
+            return None
+        return [p.encode() for p in _CUTS.split(text.decode()) if p]
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Looks up each distinct word of all ``texts`` once."""
+        if self.room < 0:
+            self.forget()
+        data = b"".join(texts)
+        letters, firsts = np.frombuffer(data, np.uint8), np.cumsum([0, *map(len, texts)])
+        cut = (letters == 32) | (letters == 10)
+        cut[1:] |= (letters[:-1] == 10) & (letters[1:] > 32)
+        cut[firsts[firsts < len(data)]] = True
+        for text, first in zip(texts, firsts.tolist(), strict=False):
+            if words := self.words(text):
+                cut[first : first + len(text)] = False
+                cut[first + np.cumsum([0, *map(len, words[:-1])])] = True
+        starts = np.flatnonzero(cut)
+        ends = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+        words = pa.Array.from_buffers(pa.binary(), len(starts), [None, ends, pa.py_buffer(data)]).dictionary_encode()
+        # Far faster than a list made by Arrow.
+        _, ends, letters = words.dictionary.buffers()
+        ends, letters = np.frombuffer(ends, np.int32)[: len(words.dictionary) + 1].tolist(), letters.to_pybytes() if letters else b""
+        distinct = [letters[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+        ids = [*map(self.known.get, distinct)]
+        new = self.encode_words({w for w, i in zip(distinct, ids, strict=True) if i is None})
+        self.known.update(new)
+        self.room -= sum(map(len, new)) + sum(map(len, new.values())) + WORD_BYTES * len(new)
+        ids = [new[w] if i is None else i for w, i in zip(distinct, ids, strict=True)]
+        sizes = np.append(0, np.cumsum(np.array([*map(len, ids)], np.int64)[words.indices.to_numpy()])) // 4
+        found = np.frombuffer(pa.array(ids, pa.binary()).take(words.indices).buffers()[2] or b"", "<u4")
+        at = sizes[np.searchsorted(starts, firsts)].tolist()
+        return [found[a:b] for a, b in zip(at, at[1:], strict=False)]
 
     def encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Ids of words not remembered; marks behind a letter or digit are encoded apart from it."""
@@ -76,7 +106,7 @@ class ByteLevelEncoder(WordEncoder):
         for word in words:
             core = word.rstrip(_MARKS)
             if len(core) < len(word) and core[-1:].isalnum():
-                marks = _BARE + word[len(core):]
+                marks = word[len(core):]
                 marked.append((word, core, marks))
                 whole.update(p for p in (core, marks) if p not in self.known)
             else:
@@ -87,19 +117,17 @@ class ByteLevelEncoder(WordEncoder):
         return found
 
     def encode_whole(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Encodes words that hold no white space many at a time, a line break between each two."""
-        plain = [w for w in words if w and w != _BARE and not _ODD.search(w)]
-        texts = [w[1:] if w[:1] == _BARE else b" " + w for w in plain]
+        """Encodes words without white space but the blank before them many at a time, a line break between each two."""
+        plain = [w for w in words if w != b" " and not _ODD.search(w, w[:1] == b" ")]
         coded = self.tokenizer.encode_batch_fast(
-            [b"\n".join([*texts[i : i + _JOINED], b""]).decode() for i in range(0, len(texts), _JOINED)], add_special_tokens=False)
+            [b"\n".join([*plain[i : i + _JOINED], b""]).decode() for i in range(0, len(plain), _JOINED)], add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(c.ids for c in coded), np.uint32)
         line_break = self.tokenizer.token_to_id("\u010a")
         ends = (4 * np.flatnonzero(ids == line_break)).tolist()
         data = ids.tobytes()
         found = {w: data[a:b] for w, a, b in zip(plain, [0, *(e + 4 for e in ends[:-1])], ends, strict=True)} if plain else {}
         rest = [w for w in words if w not in found]
-        whole = [w[1:] if w[:1] == _BARE else w if w[:1] == b"\n" else b" " + w for w in rest]
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in whole], add_special_tokens=False)
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
         return found | {w: np.array(c.ids, np.uint32).tobytes() for w, c in zip(rest, coded, strict=True)}
 
 
@@ -142,7 +170,7 @@ def _hash(dictionary: bytes) -> str:
     return hashlib.sha256(dictionary).hexdigest()
 
 
-def _write_blocks(tokenizer: str, dictionary: bytes, end: int):
+def _write_blocks(tokenizer: str, dictionary: bytes, end: int, keep_words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=LEVEL, **_codec(dictionary)).compress
         part, start = TaskContext.get().partitionId(), 0
@@ -157,11 +185,11 @@ def _write_blocks(tokenizer: str, dictionary: bytes, end: int):
                      "offsets": pa.list_(pa.int64()), "dictionary": pa.string(), "frames": pa.binary()}
             return pa.RecordBatch.from_arrays([pa.array([v], kinds.get(k, pa.int64())) for k, v in row.items()], list(row))
 
-        with task_encoder(tokenizer, ByteLevelEncoder) as encoder:
+        with task_encoder(tokenizer, ByteLevelEncoder, keep_words) as encoder:
             width = _width(encoder)
             for batch in batches:
                 ids = batch.column("doc_id").to_pylist()
-                for first, texts in text_groups([t or b"" for t in batch.column("text").to_pylist()]):
+                for first, texts in text_groups([t or b"" for t in batch.column("text").to_pylist()], _TOGETHER):
                     for i, data in enumerate(_serialised(encoder, texts, end), first):
                         doc_ids.append(ids[i])
                         sizes.append(len(data) // width)
@@ -176,18 +204,20 @@ def _write_blocks(tokenizer: str, dictionary: bytes, end: int):
     return run
 
 
-def write_token_store(docs: DataFrame, tokenizer: str, folder: str, end: int = END_OF_DOCUMENT) -> None:
+def write_token_store(docs: DataFrame, tokenizer: str, folder: str, end: int = END_OF_DOCUMENT, keep_words: bool = False) -> None:
     """Encodes every row of ``docs`` and replaces the store in ``folder``.
 
     ``tokenizer`` is the path of a byte-level tokenizer file that every task can
     open; ``end`` follows each document.  Null and empty texts are that id alone.
-    Repeated rows are kept; rows without a ``doc_id`` come first.
+    Repeated rows are kept; rows without a ``doc_id`` come first.  With
+    ``keep_words`` later tasks find the words of earlier ones, which is faster but
+    takes memory from whatever runs next.
     """
     spark = docs.sparkSession
     dictionary = train_dictionary(docs, tokenizer, end)
     ordered = (with_text(docs.repartitionByRange("doc_id", F.xxhash64("text")), "doc_id")
                .sortWithinPartitions("doc_id", F.xxhash64("text")))
-    ordered.mapInArrow(_write_blocks(tokenizer, dictionary, end), _BLOCKS).write.mode("overwrite").parquet(f"{folder}/blocks")
+    ordered.mapInArrow(_write_blocks(tokenizer, dictionary, end, keep_words), _BLOCKS).write.mode("overwrite").parquet(f"{folder}/blocks")
     # A row for each task that wrote.
     totals = spark.read.parquet(f"{folder}/blocks").groupBy("part").agg(F.sum("tokens")).orderBy("part").collect()
     before = np.cumsum([0, *(n for _, n in totals)]).tolist()

@@ -51,3 +51,21 @@ def test_documents_come_back_in_order(spark, tmp_path, path, monkeypatch):
 def test_empty_table(spark, tmp_path, path):
     write_token_store(documents(spark).where("false"), path, f"{tmp_path}/none")
     assert read_token_store(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_a_repeated_word_is_looked_up_once(path):
+    class Asked(dict):
+        times = 0
+
+        def get(self, word):
+            self.times += 1
+            return super().get(word)
+
+    encoder, tokenizer = ByteLevelEncoder(path), Tokenizer.from_file(path)
+    encoder.known = Asked()
+    texts = ["tea tea tea", "", " tea tea", "tea\ntea", "", "tea  tea\n", ""]
+    for text, ids in zip(texts, encoder.encode([t.encode() for t in texts]), strict=True):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    # With and without a blank before it, the line break, and what is around the two blanks.
+    assert encoder.known.times <= 6
+    assert [ids.tolist() for ids in encoder.encode([b"", b""])] == [[], []]
